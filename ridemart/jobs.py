@@ -13,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ridemart.operators import conform
-from ridemart.plans import reports, spending
+from ridemart.plans import quality, refresh, reports, spending
 from ridemart.plans.star import read_feeds, star_from_feeds, type_feeds
+from ridemart.session import new_run_folder
 
 
 # ---------------------------------------------------------------- typing
@@ -170,3 +171,80 @@ def member_spend_vs_ride_rate(spark: SparkSession, feeds_dir: str) -> DataFrame:
 def member_spend_vs_monthly_minutes(spark: SparkSession, feeds_dir: str) -> DataFrame:
     silver = type_feeds(read_feeds(spark, feeds_dir))
     return spending.member_spend_vs_monthly_minutes(silver.trips, silver.payments, silver.riders)
+
+
+# ---------------------------------------------------------------- refreshes (write under a new run folder)
+
+def _warehouse_root(spark: SparkSession) -> str:
+    return new_run_folder(spark, "warehouse")
+
+
+def bronze_load(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return refresh.bronze_load(read_feeds(spark, feeds_dir), _warehouse_root(spark))
+
+
+def silver_refresh(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return refresh.silver_refresh(read_feeds(spark, feeds_dir), _warehouse_root(spark))
+
+
+def gold_refresh(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    root = _warehouse_root(spark)
+    refresh.silver_refresh(read_feeds(spark, feeds_dir), root)
+    return refresh.gold_refresh(refresh.read_layer(spark, root, "silver"), root)
+
+
+def warehouse_refresh(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return refresh.warehouse_refresh(read_feeds(spark, feeds_dir), _warehouse_root(spark))
+
+
+def _stored_star(spark: SparkSession, feeds_dir: str):
+    root = _warehouse_root(spark)
+    refresh.warehouse_refresh(read_feeds(spark, feeds_dir), root)
+    return root, refresh.load_star(spark, root)
+
+
+# ---------------------------------------------------------------- checks
+
+def check_gold_schemas(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    _, star = _stored_star(spark, feeds_dir)
+    return quality.check_gold_schemas(spark, star.tables())
+
+
+def check_report_row_counts(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    _, star = _stored_star(spark, feeds_dir)
+    return quality.check_report_row_counts(star)
+
+
+def check_start_hours_below_24(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    _, star = _stored_star(spark, feeds_dir)
+    return quality.check_start_hours_below_24(star)
+
+
+def check_age_bounds(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    _, star = _stored_star(spark, feeds_dir)
+    return quality.check_age_bounds(star)
+
+
+def check_quarterly_total(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    _, star = _stored_star(spark, feeds_dir)
+    return quality.check_quarterly_total(star)
+
+
+def warehouse_checks(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    _, star = _stored_star(spark, feeds_dir)
+    return quality.warehouse_checks(spark, star)
+
+
+def check_layer_row_counts(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    root, star = _stored_star(spark, feeds_dir)
+    return quality.check_layer_row_counts(read_feeds(spark, feeds_dir), refresh.read_layer(spark, root, "silver"),
+                                          star.fact_payments)
+
+
+def check_duplicate_rider_ids(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return quality.check_duplicate_rider_ids(type_feeds(read_feeds(spark, feeds_dir)).riders)
+
+
+def orphan_trip_references(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    silver = type_feeds(read_feeds(spark, feeds_dir))
+    return quality.orphan_trip_references(silver.trips, silver.riders, silver.stations)
