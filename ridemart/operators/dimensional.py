@@ -89,6 +89,42 @@ def filter_by_dimension(fact: DataFrame, dim: DataFrame, key: str, predicate: Co
     return fact.join(dim.where(predicate).select(key), key, "inner")
 
 
+def observed_values(trips: DataFrame, payments: DataFrame) -> DataFrame:
+    """Every value the numbered dimensions need, from one scan of each table.
+
+    Rows ``(kind, text, date)``: kind ``bike`` carries a bike type in ``text``,
+    ``time`` an ``HH:mm`` minute in ``text`` and ``date`` a calendar date. The
+    set is distinct and small; partial aggregation reduces each input split to
+    its own distinct values before the shuffle.
+    """
+    def tagged(kind: str, text: Column | None, date: Column | None) -> Column:
+        return F.struct(F.lit(kind).alias("kind"),
+                        (text if text is not None else F.lit(None)).cast(T.StringType()).alias("text"),
+                        (date if date is not None else F.lit(None)).cast(T.DateType()).alias("date"))
+
+    from_trips = trips.select(F.inline(F.array(
+        tagged("bike", F.col("rideable_type"), None),
+        tagged("date", None, date_of("started_at")),
+        tagged("date", None, date_of("ended_at")),
+        tagged("time", minute_of_day("started_at"), None),
+        tagged("time", minute_of_day("ended_at"), None),
+    )))
+    from_payments = payments.select(F.inline(F.array(tagged("date", None, F.col("date")))))
+    return from_trips.unionByName(from_payments).distinct()
+
+
+def dimensions_from_values(values: DataFrame) -> dict[str, DataFrame]:
+    """dim_bikes, dim_dates and dim_times numbered from an ``observed_values`` set."""
+    def of(kind: str, column: Column, name: str) -> DataFrame:
+        return values.where(F.col("kind") == kind).select(column.alias(name))
+
+    return {
+        "dim_bikes": surrogate_keys(of("bike", F.col("text"), "rideable_type"), "rideable_type", "bike_id"),
+        "dim_dates": surrogate_keys(of("date", F.col("date"), "date"), "date", "date_id"),
+        "dim_times": surrogate_keys(of("time", F.col("text"), "time"), "time", "time_id"),
+    }
+
+
 def dim_bikes(trips: DataFrame) -> DataFrame:
     """Bike type dimension: each distinct ``rideable_type`` text, exact, numbered."""
     return surrogate_keys(distinct_values(trips, "rideable_type"), "rideable_type", "bike_id")

@@ -1,8 +1,9 @@
 """Warehouse refreshes: raw feeds to bronze, bronze to silver, silver to gold.
 
 Every table is fully overwritten, after a schema check, under a warehouse
-root. Gold dimensions are written first and read back; the facts are then
-built against the stored dimensions, so every fact key refers to a stored
+root; independent tables of one layer are written by concurrent jobs. Gold
+dimensions are written first and read back; the facts are then built
+against the stored dimensions, so every fact key refers to a stored
 dimension id of the same run and no dimension is recomputed per fact. A rerun
 over the same input rewrites identical tables. A failed run is rerun from the
 start; a reader who needs one consistent view refreshes into a new root.
@@ -14,21 +15,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridemart.model import DIMENSIONS, FEEDS, GOLD_TABLES, LAYERS, SCHEMAS
 from ridemart.operators import conform, dimensional
-from ridemart.plans.star import Feeds, Star, facts, numbered_dimensions
-from ridemart.sources.tables import row_counts, table_overwrite, table_reset, table_scan
+from ridemart.plans.star import Feeds, Star, facts, materialized_dimensions
+from ridemart.sources.tables import empty_table, overwrite_all, row_counts, table_scan
 
 
 def warehouse_reset(spark: SparkSession, root: str, fmt: str = "parquet") -> None:
     """Create or empty all fifteen tables with their declared schemas."""
-    for layer in LAYERS:
-        for name in SCHEMAS[layer]:
-            table_reset(spark, root, layer, name, fmt=fmt)
+    writes = [(empty_table(spark, SCHEMAS[layer][name]), layer, name) for layer in LAYERS for name in SCHEMAS[layer]]
+    overwrite_all(writes, root, fmt)
 
 
 def bronze_load(raw: Feeds, root: str, fmt: str = "parquet") -> DataFrame:
     """Store the four feeds unchanged as text; returns ``(table_name, row_count)``."""
-    for name, df in raw.items():
-        table_overwrite(df, root, "bronze", name, fmt=fmt)
+    overwrite_all([(df, "bronze", name) for name, df in raw.items()], root, fmt)
     return row_counts(raw.trips.sparkSession, root, [("bronze", n) for n in FEEDS], fmt)
 
 
@@ -39,22 +38,20 @@ def read_layer(spark: SparkSession, root: str, layer: str, fmt: str = "parquet")
 
 def silver_refresh(bronze: Feeds, root: str, fmt: str = "parquet") -> DataFrame:
     """Type the four bronze tables and store them; returns ``(table_name, row_count)``."""
-    for name, df in bronze.items():
-        table_overwrite(conform.SILVER_TYPERS[name](df), root, "silver", name, fmt=fmt)
+    overwrite_all([(conform.SILVER_TYPERS[name](df), "silver", name) for name, df in bronze.items()], root, fmt)
     return row_counts(bronze.trips.sparkSession, root, [("silver", n) for n in FEEDS], fmt)
 
 
 def gold_refresh(silver: Feeds, root: str, fmt: str = "parquet") -> DataFrame:
     """Build and store the star; dimensions first, facts against the stored dimensions."""
     spark = silver.trips.sparkSession
-    for name, df in numbered_dimensions(silver).items():
-        table_overwrite(df, root, "gold", name, fmt=fmt)
-    table_overwrite(dimensional.dim_riders(silver.riders), root, "gold", "dim_riders", fmt=fmt)
-    table_overwrite(dimensional.dim_stations(silver.stations), root, "gold", "dim_stations", fmt=fmt)
-    stored = {name: table_scan(spark, root, "gold", name, fmt) for name in ("dim_bikes", "dim_dates", "dim_times")}
-    sizes = {name: df.count() for name, df in stored.items()}
-    for name, df in facts(silver, stored, sizes).items():
-        table_overwrite(df, root, "gold", name, fmt=fmt)
+    dims, sizes = materialized_dimensions(silver)
+    writes = [(df, "gold", name) for name, df in dims.items()]
+    writes += [(dimensional.dim_riders(silver.riders), "gold", "dim_riders"),
+               (dimensional.dim_stations(silver.stations), "gold", "dim_stations")]
+    overwrite_all(writes, root, fmt)
+    stored = {name: table_scan(spark, root, "gold", name, fmt) for name in dims}
+    overwrite_all([(df, "gold", name) for name, df in facts(silver, stored, sizes).items()], root, fmt)
     return row_counts(spark, root, [("gold", n) for n in GOLD_TABLES], fmt)
 
 

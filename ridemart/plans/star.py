@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, fields
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ridemart.model import FEEDS
 from ridemart.operators import conform, dimensional
@@ -49,10 +49,24 @@ class Star:
         return {f.name: getattr(self, f.name) for f in fields(self) if f.name != "dim_rows"}
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a feed held in fewer input splits than the cluster has cores.
+
+    Typing parses every timestamp and number, which is CPU work done in the
+    scan's tasks. A feed stored as one large row group would be typed by one
+    task; a round-robin repartition lets every core share it. A feed already
+    read in many splits, as any large feed is, is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def read_feeds(spark: SparkSession, feeds_dir: str) -> Feeds:
-    """The four raw feeds from ``<feeds_dir>/<feed>.parquet``."""
+    """The four raw feeds from ``<feeds_dir>/<feed>.parquet``; trips and payments spread over the cores."""
     configure(spark)
-    return Feeds(*[spark.read.parquet(f"{feeds_dir.rstrip('/')}/{name}.parquet") for name in FEEDS])
+    tables = {name: spark.read.parquet(f"{feeds_dir.rstrip('/')}/{name}.parquet") for name in FEEDS}
+    return Feeds(trips=spread(tables["trips"]), payments=spread(tables["payments"]),
+                 riders=tables["riders"], stations=tables["stations"])
 
 
 def type_feeds(raw: Feeds) -> Feeds:
@@ -66,12 +80,16 @@ def type_feeds(raw: Feeds) -> Feeds:
 
 
 def numbered_dimensions(silver: Feeds) -> dict[str, DataFrame]:
-    """dim_bikes, dim_dates and dim_times as lazy DataFrames."""
-    return {
-        "dim_bikes": dimensional.dim_bikes(silver.trips),
-        "dim_dates": dimensional.dim_dates(silver.trips, silver.payments),
-        "dim_times": dimensional.dim_times(silver.trips),
-    }
+    """dim_bikes, dim_dates and dim_times as lazy DataFrames over one scan of the facts' sources."""
+    return dimensional.dimensions_from_values(dimensional.observed_values(silver.trips, silver.payments))
+
+
+def materialized_dimensions(silver: Feeds) -> tuple[dict[str, DataFrame], dict[str, int]]:
+    """The numbered dimensions over a checkpointed value set, and their row counts."""
+    values = dimensional.observed_values(silver.trips, silver.payments).checkpoint(eager=True)
+    sizes = {row["kind"]: row["n"] for row in values.groupBy("kind").agg(F.count(F.lit(1)).alias("n")).collect()}
+    rows = {"dim_bikes": sizes.get("bike", 0), "dim_dates": sizes.get("date", 0), "dim_times": sizes.get("time", 0)}
+    return dimensional.dimensions_from_values(values), rows
 
 
 def facts(silver: Feeds, dims: dict[str, DataFrame], dim_rows: dict | None = None) -> dict[str, DataFrame]:
@@ -88,8 +106,7 @@ def build_star(silver: Feeds) -> Star:
     """All seven gold tables from the typed feeds, dimensions checkpointed."""
     spark = silver.trips.sparkSession
     checkpoint_root(spark)
-    dims = {name: df.checkpoint(eager=True) for name, df in numbered_dimensions(silver).items()}
-    rows = {name: df.count() for name, df in dims.items()}
+    dims, rows = materialized_dimensions(silver)
     fact = facts(silver, dims, rows)
     return Star(
         fact_trips=fact["fact_trips"],

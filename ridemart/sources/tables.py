@@ -6,7 +6,8 @@ accept different columns. A refused write leaves the stored table untouched.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
@@ -52,11 +53,38 @@ def table_overwrite(df: DataFrame, root: str, layer: str, name: str,
     return path
 
 
+def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """A DataFrame with no rows and one partition."""
+    return spark.createDataFrame([], schema).coalesce(1)
+
+
 def table_reset(spark: SparkSession, root: str, layer: str, name: str,
                 schema: T.StructType | None = None, fmt: str = "parquet") -> str:
     """Create a typed table with no rows, or empty an existing one."""
     schema = schema if schema is not None else declared(layer, name)
-    return table_overwrite(spark.createDataFrame([], schema), root, layer, name, schema, fmt)
+    return table_overwrite(empty_table(spark, schema), root, layer, name, schema, fmt)
+
+
+def overwrite_all(writes: Sequence[tuple[DataFrame, str, str]], root: str, fmt: str = "parquet",
+                  schemas: Mapping[tuple[str, str], T.StructType] | None = None) -> list[str]:
+    """Overwrite several independent tables, each ``(df, layer, name)``.
+
+    Every schema is checked before any table is written; the writes then run
+    as concurrent Spark jobs, so small tables do not leave the cluster idle
+    while they are written one after another.
+    """
+    schemas = dict(schemas or {})
+    for df, layer, name in writes:
+        expected = schemas.get((layer, name), declared(layer, name))
+        problem = schema_mismatch(df.schema, expected)
+        if problem:
+            raise SchemaMismatch(f"{layer}.{name}: {problem}")
+    if len(writes) <= 1:
+        return [table_overwrite(df, root, layer, name, schemas.get((layer, name)), fmt) for df, layer, name in writes]
+    with ThreadPoolExecutor(max_workers=min(len(writes), 8)) as pool:
+        futures = [pool.submit(table_overwrite, df, root, layer, name, schemas.get((layer, name)), fmt)
+                   for df, layer, name in writes]
+        return [f.result() for f in futures]
 
 
 def row_counts(spark: SparkSession, root: str, tables: Iterable[tuple[str, str]], fmt: str = "parquet",
