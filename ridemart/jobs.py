@@ -12,10 +12,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ridemart.model import BRONZE
 from ridemart.operators import conform
-from ridemart.plans import quality, refresh, reports, spending
+from ridemart.plans import ingest, quality, refresh, reports, spending
 from ridemart.plans.star import read_feeds, star_from_feeds, type_feeds
-from ridemart.session import new_run_folder
+from ridemart.session import configure, new_run_folder
+from ridemart.sources import archives
+from ridemart.streaming import archives as stream_archives, trips as stream_trips
 
 
 # ---------------------------------------------------------------- typing
@@ -248,3 +251,33 @@ def check_duplicate_rider_ids(spark: SparkSession, feeds_dir: str) -> DataFrame:
 def orphan_trip_references(spark: SparkSession, feeds_dir: str) -> DataFrame:
     silver = type_feeds(read_feeds(spark, feeds_dir))
     return quality.orphan_trip_references(silver.trips, silver.riders, silver.stations)
+
+
+# ---------------------------------------------------------------- archives and streams
+
+def _archives(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    configure(spark)
+    return spark.read.parquet(f"{feeds_dir.rstrip('/')}/feed_archives.parquet")
+
+
+def zip_csv_ingest(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return archives.zip_csv_ingest(_archives(spark, feeds_dir), "trips", BRONZE["trips"].fieldNames())
+
+
+def archive_bronze_load(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return ingest.archive_bronze_load(_archives(spark, feeds_dir), _warehouse_root(spark))
+
+
+def trip_feed_stream_ingest(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    configure(spark)
+    root = new_run_folder(spark, "trip-stream")
+    return stream_trips.ingest_available_trips(spark, feeds_dir, f"{root}/silver/trips", f"{root}/_checkpoint",
+                                               file_glob="trips.parquet")
+
+
+def archive_stream_ingest(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    configure(spark)
+    root = new_run_folder(spark, "archive-stream")
+    uploads = stream_archives.archive_upload_stream(spark, feeds_dir, file_glob="feed_archives.parquet")
+    stream_archives.start_archive_loading(uploads, root, f"{root}/_checkpoint").awaitTermination()
+    return stream_archives.bronze_feed_counts(spark, root)
