@@ -18,6 +18,11 @@ def _text(name: str) -> str:
     return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8").strip().rstrip(";")
 
 
+def prelude_sql() -> str:
+    """The typing and star-schema common table expressions, without ``WITH``."""
+    return _text(PRELUDE)
+
+
 def available() -> list[str]:
     """Names of the queries that have reference SQL."""
     return sorted(p.name[:-4] for p in resources.files(__package__).iterdir()

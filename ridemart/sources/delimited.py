@@ -37,7 +37,8 @@ def csv_scan(spark: SparkSession, path: str | Sequence[str], columns: Sequence[s
 
 
 def csv_write(df: DataFrame, path: str) -> str:
-    """Write rows as headerless CSV in the same quoting; NULL becomes an empty field."""
+    """Write rows as headerless CSV in the same quoting; NULL becomes an empty field, spaces are kept."""
     (df.write.mode("overwrite").option("header", "false").option("quote", '"').option("escape", '"')
-     .option("nullValue", "").csv(path))
+     .option("nullValue", "").option("ignoreLeadingWhiteSpace", "false")
+     .option("ignoreTrailingWhiteSpace", "false").csv(path))
     return path
