@@ -87,7 +87,7 @@ def archive_upload_stream(spark: SparkSession, landing_dir: str, file_glob: str
         reader = reader.option("pathGlobFilter", file_glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
-    return reader.parquet(landing_dir)
+    return reader.parquet(landing_dir).select(*ARCHIVE_SCHEMA.fieldNames())
 
 
 def start_archive_loading(uploads: DataFrame, root: str, checkpoint_path: str,

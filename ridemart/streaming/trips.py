@@ -29,7 +29,7 @@ def trip_feed_stream(spark: SparkSession, source_dir: str, file_glob: str | None
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
     if fmt == "csv":
         reader = reader.options(**CSV_OPTIONS)
-    return reader.format(fmt).load(source_dir)
+    return reader.format(fmt).load(source_dir).select(*BRONZE["trips"].fieldNames())
 
 
 def start_trip_typing(raw_stream: DataFrame, silver_path: str, checkpoint_path: str,
