@@ -18,6 +18,7 @@ from ridemart.plans import ingest, quality, refresh, reports, spending
 from ridemart.plans.star import read_feeds, star_from_feeds, type_feeds
 from ridemart.session import configure, new_run_folder
 from ridemart.sources import archives
+from ridemart.sources.tables import table_scan
 from ridemart.streaming import archives as stream_archives, trips as stream_trips
 
 
@@ -201,8 +202,9 @@ def warehouse_refresh(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def _stored_star(spark: SparkSession, feeds_dir: str):
+    """Gold tables refreshed from the typed feeds into a new folder, read back."""
     root = _warehouse_root(spark)
-    refresh.warehouse_refresh(read_feeds(spark, feeds_dir), root)
+    refresh.gold_refresh(type_feeds(read_feeds(spark, feeds_dir)), root)
     return root, refresh.load_star(spark, root)
 
 
@@ -239,9 +241,10 @@ def warehouse_checks(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def check_layer_row_counts(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    root, star = _stored_star(spark, feeds_dir)
+    root = _warehouse_root(spark)
+    refresh.warehouse_refresh(read_feeds(spark, feeds_dir), root)
     return quality.check_layer_row_counts(read_feeds(spark, feeds_dir), refresh.read_layer(spark, root, "silver"),
-                                          star.fact_payments)
+                                          table_scan(spark, root, "gold", "fact_payments"))
 
 
 def check_duplicate_rider_ids(spark: SparkSession, feeds_dir: str) -> DataFrame:
