@@ -25,6 +25,21 @@ from ridemart.functions.calendar import age_by_days, date_of, elapsed_minutes, m
 # Largest dimension (in rows) that a lookup broadcasts to every task.
 BROADCAST_ROW_LIMIT = 500_000
 
+# Number of distinct join keys over which fact rows with a NULL key are spread.
+NULL_KEY_SPREAD = 4096
+
+
+def spread_null_key(key: Column, spread_by: Column) -> Column:
+    """A 64-bit join key equal to an int ``key``, with NULL keys spread out.
+
+    A NULL key never matches, yet a hash join would still send every such row
+    to one task. Here each NULL becomes one of ``NULL_KEY_SPREAD`` values above
+    the 32-bit range, chosen by a hash of ``spread_by``: the rows stay
+    unmatched but are shared by many tasks.
+    """
+    salt = F.pmod(F.xxhash64(spread_by), F.lit(NULL_KEY_SPREAD))
+    return F.coalesce(key.cast(T.LongType()), F.lit(1 << 32) + salt)
+
 
 def distinct_values(df: DataFrame, column: str) -> DataFrame:
     """The distinct values of one column; NULL is kept once."""
@@ -166,7 +181,9 @@ def fact_trips(trips: DataFrame, bikes: DataFrame, dates: DataFrame, times: Data
 
     A trip appears once per rider row with its rider id (once if none match).
     The three small dimensions are looked up by broadcast when their sizes are
-    known; the rider lookup is a plain join that Spark plans by size.
+    known; the rider lookup is a plain join that Spark plans by size, with
+    trips of unknown riders spread over many join keys instead of one, and a
+    very frequent rider left to adaptive execution's skew-join splitting.
     """
     rows = dict(dim_rows or {})
     base = trips.select(
@@ -182,8 +199,10 @@ def fact_trips(trips: DataFrame, bikes: DataFrame, dates: DataFrame, times: Data
                          {"started_date_id": "__start_date", "ended_date_id": "__end_date"}, rows.get("dim_dates"))
     keyed = lookup_roles(keyed, times, "time", "time_id",
                          {"started_time_id": "__start_time", "ended_time_id": "__end_time"}, rows.get("dim_times"))
-    births = riders.select(F.col("rider_id").alias("__rider"), F.col("birthday").alias("__birthday"))
-    with_riders = keyed.join(births, F.col("rider_id") == F.col("__rider"), "left")
+    births = riders.select(F.col("rider_id").cast(T.LongType()).alias("__rider"),
+                           F.col("birthday").alias("__birthday"))
+    rider_key = spread_null_key(F.col("rider_id"), F.col("trip_id"))
+    with_riders = keyed.join(births, rider_key == F.col("__rider"), "left")
     return with_riders.select(
         "trip_id", "rider_id", "bike_id", "start_station_id", "end_station_id",
         "started_date_id", "started_time_id", "ended_date_id", "ended_time_id", "trip_duration",
