@@ -34,10 +34,10 @@ def spread_null_key(key: Column, spread_by: Column) -> Column:
 
     A NULL key never matches, yet a hash join would still send every such row
     to one task. Here each NULL becomes one of ``NULL_KEY_SPREAD`` values above
-    the 32-bit range, chosen by a hash of ``spread_by``: the rows stay
-    unmatched but are shared by many tasks.
+    the 32-bit range, chosen by ``spread_by`` (a 64-bit hash of columns the
+    plan reads anyway): the rows stay unmatched but are shared by many tasks.
     """
-    salt = F.pmod(F.xxhash64(spread_by), F.lit(NULL_KEY_SPREAD))
+    salt = F.pmod(spread_by, F.lit(NULL_KEY_SPREAD))
     return F.coalesce(key.cast(T.LongType()), F.lit(1 << 32) + salt)
 
 
@@ -201,7 +201,8 @@ def fact_trips(trips: DataFrame, bikes: DataFrame, dates: DataFrame, times: Data
                          {"started_time_id": "__start_time", "ended_time_id": "__end_time"}, rows.get("dim_times"))
     births = riders.select(F.col("rider_id").cast(T.LongType()).alias("__rider"),
                            F.col("birthday").alias("__birthday"))
-    rider_key = spread_null_key(F.col("rider_id"), F.col("trip_id"))
+    spread_by = F.xxhash64("__start_date", "__start_time", "__end_time", "trip_duration")
+    rider_key = spread_null_key(F.col("rider_id"), spread_by)
     with_riders = keyed.join(births, rider_key == F.col("__rider"), "left")
     return with_riders.select(
         "trip_id", "rider_id", "bike_id", "start_station_id", "end_station_id",

@@ -1,9 +1,9 @@
 """Data checks over the warehouse, gathered into one report.
 
-The report-level checks hold the targets of the original project: the row
-counts of its reports on its own data and its control total of quarterly
-payments. On other data they are expected to fail, and they say so in the
-report instead of stopping the run.
+The report-level checks hold fixed targets: the row counts the business
+reports are expected to have on the production feeds and the control total
+of quarterly payments. On other feeds they are expected to fail, and they say
+so in the report instead of stopping the run. Both are parameters.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from ridemart.operators.checks import (
 from ridemart.plans import reports
 from ridemart.plans.star import Feeds, Star
 
-# Row counts of the business reports on the original project's data.
+# Expected row counts of the business reports on the production feeds.
 REPORT_ROW_TARGETS = {
     "duration_by_weekday": 7,
     "duration_by_start_station": 74,
@@ -33,7 +33,7 @@ REPORT_ROW_TARGETS = {
     "member_spend_by_minutes": 116,
 }
 
-# Control total of the quarterly payment figures on the original project's data.
+# Control total of the quarterly payment figures on the production feeds.
 QUARTERLY_CONTROL_TOTAL = "2140702.72"
 
 

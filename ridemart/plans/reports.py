@@ -7,7 +7,7 @@ the final aggregation handle one row per distinct key instead of one row per
 ride. Results are sorted by their first column, NULL first, as text where the
 label is text (so weekdays sort Fri, Mon, Sat, ...).
 
-The member reports keep the arithmetic of the original business questions:
+The member reports keep the arithmetic the business has always reported:
 rides are counted per member and month and multiplied by the member's
 lifetime payments, computed from per-rider aggregates rather than by pairing
 every ride with every payment.
