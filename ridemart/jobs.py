@@ -284,3 +284,13 @@ def archive_stream_ingest(spark: SparkSession, feeds_dir: str) -> DataFrame:
     uploads = stream_archives.archive_upload_stream(spark, feeds_dir, file_glob="feed_archives.parquet")
     stream_archives.start_archive_loading(uploads, root, f"{root}/_checkpoint").awaitTermination()
     return stream_archives.bronze_feed_counts(spark, root)
+
+
+# ---------------------------------------------------------------- further reports
+
+def duration_by_weekday_and_hour(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return reports.duration_by_weekday_and_hour(star_from_feeds(spark, feeds_dir))
+
+
+def station_daily_rides(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return spending.station_daily_rides(type_feeds(read_feeds(spark, feeds_dir)).trips)

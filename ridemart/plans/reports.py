@@ -175,3 +175,22 @@ def member_spend_by_minutes(star: Star) -> DataFrame:
     return sort_by(out.select("rider_id", "month", _double(F.col("amount")).alias("total_amount"),
                               F.col("trip_duration").cast(T.LongType())),
                    "rider_id", "month", "total_amount")
+
+
+def duration_by_weekday_and_hour(star: Star) -> DataFrame:
+    """Rides and mean ride minutes per weekday and start hour together (the weekly busy-hour grid)."""
+    sums = star.fact_trips.groupBy("started_date_id", "started_time_id").agg(
+        F.count(F.lit(1)).alias("rides"), F.sum("trip_duration").alias("total"), F.count("trip_duration").alias("n"))
+    dates = broadcast_if_small(star.dim_dates.select(F.col("date_id").alias("__date_id"),
+                                                     calendar_label("date", "E").alias("day_of_week")),
+                               star.dim_rows.get("dim_dates"))
+    times = broadcast_if_small(star.dim_times.select(F.col("time_id").alias("__time_id"),
+                                                     text_prefix("time", 2).alias("trip_start_time")),
+                               star.dim_rows.get("dim_times"))
+    labelled = (sums.join(dates, F.col("started_date_id") == F.col("__date_id"), "left")
+                .join(times, F.col("started_time_id") == F.col("__time_id"), "left"))
+    grid = labelled.groupBy("day_of_week", "trip_start_time").agg(
+        F.sum("rides").alias("rides"), F.sum("total").alias("total"), F.sum("n").alias("n"))
+    return sort_by(grid.select("day_of_week", "trip_start_time", F.col("rides").cast(T.LongType()),
+                               half_up_ratio("total", "n").alias("avg_trip_duration")),
+                   "day_of_week", "trip_start_time")

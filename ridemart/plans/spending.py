@@ -109,3 +109,22 @@ def member_spend_vs_monthly_minutes(trips: DataFrame, payments: DataFrame, rider
         F.coalesce(F.col("minutes"), F.lit(0)).cast(T.LongType()).alias("minutes"),
         _double(F.coalesce(F.col("amount"), F.lit(0).cast(T.DecimalType(18, 2)))).alias("amount"),
     ), "rider_id", "year", "month")
+
+
+def station_daily_rides(trips: DataFrame) -> DataFrame:
+    """Rides started and ended per station id and calendar day, from the typed trips.
+
+    Each ride contributes a start event and an end event; both are counted in
+    one aggregation, combined map-side, so a hub station is not one hot task.
+    Events without a station id or a valid time are left out.
+    """
+    events = trips.select(F.inline(F.array(
+        F.struct(F.col("start_station_id").alias("station_id"), F.to_date("started_at").alias("date"),
+                 F.lit(True).alias("is_start")),
+        F.struct(F.col("end_station_id").alias("station_id"), F.to_date("ended_at").alias("date"),
+                 F.lit(False).alias("is_start")),
+    )))
+    counted = events.where(F.col("station_id").isNotNull() & F.col("date").isNotNull()).groupBy(
+        "station_id", "date").agg(F.count_if(F.col("is_start")).alias("rides_started"),
+                                  F.count_if(~F.col("is_start")).alias("rides_ended"))
+    return sort_by(counted, "station_id", "date")
