@@ -175,8 +175,13 @@ def fact_payments(payments: DataFrame, dates: DataFrame, date_rows: int | None =
     return keyed.select("payment_id", "rider_id", "date_id", "amount")
 
 
+FACT_TRIPS_COLUMNS = ("trip_id", "rider_id", "bike_id", "start_station_id", "end_station_id", "started_date_id",
+                      "started_time_id", "ended_date_id", "ended_time_id", "trip_duration", "rider_age")
+
+
 def fact_trips(trips: DataFrame, bikes: DataFrame, dates: DataFrame, times: DataFrame, riders: DataFrame,
-               dim_rows: Mapping[str, int | None] | None = None) -> DataFrame:
+               dim_rows: Mapping[str, int | None] | None = None,
+               columns: Sequence[str] = FACT_TRIPS_COLUMNS) -> DataFrame:
     """Trip fact: bike, date and time keys, duration in minutes and the rider's age.
 
     A trip appears once per rider row with its rider id (once if none match).
@@ -184,7 +189,14 @@ def fact_trips(trips: DataFrame, bikes: DataFrame, dates: DataFrame, times: Data
     known; the rider lookup is a plain join that Spark plans by size, with
     trips of unknown riders spread over many join keys instead of one, and a
     very frequent rider left to adaptive execution's skew-join splitting.
+
+    ``columns`` selects the fact columns to build: only the dimension lookups
+    they need are planned. Catalyst cannot drop an unused left join to a
+    dimension whose keys it does not know to be unique, so a report that
+    needs one key should not pay for five. The rider lookup is always kept,
+    because rider rows that share an id multiply fact rows.
     """
+    wanted = list(columns)
     rows = dict(dim_rows or {})
     base = trips.select(
         "trip_id", "rider_id", "rideable_type", "start_station_id", "end_station_id",
@@ -194,18 +206,20 @@ def fact_trips(trips: DataFrame, bikes: DataFrame, dates: DataFrame, times: Data
         minute_of_day("ended_at").alias("__end_time"),
         elapsed_minutes("started_at", "ended_at").alias("trip_duration"),
     )
-    keyed = lookup_on(base, bikes, "rideable_type", "rideable_type", {"bike_id": "bike_id"}, rows.get("dim_bikes"))
-    keyed = lookup_roles(keyed, dates, "date", "date_id",
-                         {"started_date_id": "__start_date", "ended_date_id": "__end_date"}, rows.get("dim_dates"))
-    keyed = lookup_roles(keyed, times, "time", "time_id",
-                         {"started_time_id": "__start_time", "ended_time_id": "__end_time"}, rows.get("dim_times"))
+    keyed = base
+    if "bike_id" in wanted:
+        keyed = lookup_on(keyed, bikes, "rideable_type", "rideable_type", {"bike_id": "bike_id"},
+                          rows.get("dim_bikes"))
+    date_roles = {k: v for k, v in (("started_date_id", "__start_date"), ("ended_date_id", "__end_date"))
+                  if k in wanted}
+    keyed = lookup_roles(keyed, dates, "date", "date_id", date_roles, rows.get("dim_dates"))
+    time_roles = {k: v for k, v in (("started_time_id", "__start_time"), ("ended_time_id", "__end_time"))
+                  if k in wanted}
+    keyed = lookup_roles(keyed, times, "time", "time_id", time_roles, rows.get("dim_times"))
     births = riders.select(F.col("rider_id").cast(T.LongType()).alias("__rider"),
                            F.col("birthday").alias("__birthday"))
     spread_by = F.xxhash64("__start_date", "__start_time", "__end_time", "trip_duration")
     rider_key = spread_null_key(F.col("rider_id"), spread_by)
     with_riders = keyed.join(births, rider_key == F.col("__rider"), "left")
-    return with_riders.select(
-        "trip_id", "rider_id", "bike_id", "start_station_id", "end_station_id",
-        "started_date_id", "started_time_id", "ended_date_id", "ended_time_id", "trip_duration",
-        age_by_days("__start_date", "__birthday").alias("rider_age"),
-    )
+    derived = {"rider_age": age_by_days("__start_date", "__birthday").alias("rider_age")}
+    return with_riders.select(*[derived.get(c, F.col(c)) for c in wanted])

@@ -34,44 +34,44 @@ def _double(c) -> F.Column:
 
 def duration_by_weekday(star: Star) -> DataFrame:
     """Mean ride minutes by three-letter weekday of the start date."""
-    return mean_by_label(star.fact_trips, "started_date_id", "trip_duration",
+    return mean_by_label(star.trips("started_date_id", "trip_duration"), "started_date_id", "trip_duration",
                          calendar_label("date", "E"), "day_of_week",
                          star.dim_dates, "date_id", star.dim_rows.get("dim_dates"))
 
 
 def duration_by_hour(star: Star) -> DataFrame:
     """Mean ride minutes by start hour, ``00`` to ``23``."""
-    return mean_by_label(star.fact_trips, "started_time_id", "trip_duration",
+    return mean_by_label(star.trips("started_time_id", "trip_duration"), "started_time_id", "trip_duration",
                          text_prefix("time", 2), "trip_start_time",
                          star.dim_times, "time_id", star.dim_rows.get("dim_times"))
 
 
 def duration_by_start_station(star: Star) -> DataFrame:
     """Mean ride minutes by start station name; ids sharing a name merge."""
-    return mean_by_label(star.fact_trips, "start_station_id", "trip_duration",
+    return mean_by_label(star.trips("start_station_id", "trip_duration"), "start_station_id", "trip_duration",
                          F.col("name"), "trip_start_station", star.dim_stations, "station_id")
 
 
 def duration_by_end_station(star: Star) -> DataFrame:
     """Mean ride minutes by end station name; ids sharing a name merge."""
-    return mean_by_label(star.fact_trips, "end_station_id", "trip_duration",
+    return mean_by_label(star.trips("end_station_id", "trip_duration"), "end_station_id", "trip_duration",
                          F.col("name"), "trip_end_station", star.dim_stations, "station_id")
 
 
 def duration_by_rider_age(star: Star) -> DataFrame:
     """Mean ride minutes by the rider's age on the ride date."""
-    return mean_by_label(star.fact_trips, "rider_age", "trip_duration", F.col("__key"), "rider_age")
+    return mean_by_label(star.trips("rider_age", "trip_duration"), "rider_age", "trip_duration", F.col("__key"), "rider_age")
 
 
 def duration_by_membership(star: Star) -> DataFrame:
     """Mean ride minutes by the rider's current membership flag (NULL, false, true)."""
-    return mean_by_label(star.fact_trips, "rider_id", "trip_duration",
+    return mean_by_label(star.trips("rider_id", "trip_duration"), "rider_id", "trip_duration",
                          F.col("is_member"), "is_member", star.dim_riders, "rider_id")
 
 
 def duration_by_bike_type(star: Star) -> DataFrame:
     """Mean ride minutes by exact bike type text."""
-    return mean_by_label(star.fact_trips, "bike_id", "trip_duration",
+    return mean_by_label(star.trips("bike_id", "trip_duration"), "bike_id", "trip_duration",
                          F.col("rideable_type"), "rideable_type",
                          star.dim_bikes, "bike_id", star.dim_rows.get("dim_bikes"))
 
@@ -142,7 +142,7 @@ def _member_ride_counts(star: Star, with_duration: bool) -> DataFrame:
     """Member rides counted per rider, start month name and optionally duration, with their amount."""
     dates = broadcast_if_small(star.dim_dates.select(F.col("date_id").alias("__id"), "date"),
                                star.dim_rows.get("dim_dates"))
-    rides = star.fact_trips.where(F.col("rider_id").isNotNull())
+    rides = star.trips("rider_id", "started_date_id", "trip_duration").where(F.col("rider_id").isNotNull())
     rides = rides.join(dates, F.col("started_date_id") == F.col("__id"), "left")
     keys = [F.col("rider_id"), calendar_label("date", "MMMM").alias("month")]
     if with_duration:
@@ -179,7 +179,8 @@ def member_spend_by_minutes(star: Star) -> DataFrame:
 
 def duration_by_weekday_and_hour(star: Star) -> DataFrame:
     """Rides and mean ride minutes per weekday and start hour together (the weekly busy-hour grid)."""
-    sums = star.fact_trips.groupBy("started_date_id", "started_time_id").agg(
+    sums = star.trips("started_date_id", "started_time_id", "trip_duration").groupBy(
+        "started_date_id", "started_time_id").agg(
         F.count(F.lit(1)).alias("rides"), F.sum("trip_duration").alias("total"), F.count("trip_duration").alias("n"))
     dates = broadcast_if_small(star.dim_dates.select(F.col("date_id").alias("__date_id"),
                                                      calendar_label("date", "E").alias("day_of_week")),

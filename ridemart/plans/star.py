@@ -10,7 +10,8 @@ broadcast them.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field, fields
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -44,9 +45,16 @@ class Star:
     dim_dates: DataFrame
     dim_times: DataFrame
     dim_rows: dict
+    trip_builder: Callable[[Sequence[str]], DataFrame] | None = field(default=None, repr=False)
 
     def tables(self) -> dict[str, DataFrame]:
-        return {f.name: getattr(self, f.name) for f in fields(self) if f.name != "dim_rows"}
+        return {f.name: getattr(self, f.name) for f in fields(self) if f.name not in ("dim_rows", "trip_builder")}
+
+    def trips(self, *columns: str) -> DataFrame:
+        """The trip fact restricted to ``columns``; when built from feeds, only the lookups they need run."""
+        if self.trip_builder is None:
+            return self.fact_trips.select(*columns)
+        return self.trip_builder(list(columns))
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -108,6 +116,11 @@ def build_star(silver: Feeds) -> Star:
     checkpoint_root(spark)
     dims, rows = materialized_dimensions(silver)
     fact = facts(silver, dims, rows)
+
+    def trip_builder(columns: Sequence[str]) -> DataFrame:
+        return dimensional.fact_trips(silver.trips, dims["dim_bikes"], dims["dim_dates"], dims["dim_times"],
+                                      silver.riders, rows, columns)
+
     return Star(
         fact_trips=fact["fact_trips"],
         fact_payments=fact["fact_payments"],
@@ -117,6 +130,7 @@ def build_star(silver: Feeds) -> Star:
         dim_dates=dims["dim_dates"],
         dim_times=dims["dim_times"],
         dim_rows=rows,
+        trip_builder=trip_builder,
     )
 
 
