@@ -191,7 +191,9 @@ def fact_trips(trips: DataFrame, bikes: DataFrame, dates: DataFrame, times: Data
     very frequent rider left to adaptive execution's skew-join splitting.
 
     ``columns`` selects the fact columns to build: only the dimension lookups
-    they need are planned. Catalyst cannot drop an unused left join to a
+    they need are planned. Besides the fact columns it may name the natural
+    values ``start_date``, ``end_date``, ``start_time``, ``end_time`` and
+    ``rideable_type``, which need no lookup. Catalyst cannot drop an unused left join to a
     dimension whose keys it does not know to be unique, so a report that
     needs one key should not pay for five. The rider lookup is always kept,
     because rider rows that share an id multiply fact rows.
@@ -221,5 +223,11 @@ def fact_trips(trips: DataFrame, bikes: DataFrame, dates: DataFrame, times: Data
     spread_by = F.xxhash64("__start_date", "__start_time", "__end_time", "trip_duration")
     rider_key = spread_null_key(F.col("rider_id"), spread_by)
     with_riders = keyed.join(births, rider_key == F.col("__rider"), "left")
-    derived = {"rider_age": age_by_days("__start_date", "__birthday").alias("rider_age")}
+    derived = {
+        "rider_age": age_by_days("__start_date", "__birthday").alias("rider_age"),
+        "start_date": F.col("__start_date").alias("start_date"),
+        "end_date": F.col("__end_date").alias("end_date"),
+        "start_time": F.col("__start_time").alias("start_time"),
+        "end_time": F.col("__end_time").alias("end_time"),
+    }
     return with_riders.select(*[derived.get(c, F.col(c)) for c in wanted])

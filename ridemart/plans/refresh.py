@@ -59,7 +59,7 @@ def load_star(spark: SparkSession, root: str, fmt: str = "parquet") -> Star:
     """The stored gold tables, with the row counts of the numbered dimensions."""
     tables = {name: table_scan(spark, root, "gold", name, fmt) for name in GOLD_TABLES}
     rows = {name: tables[name].count() for name in ("dim_bikes", "dim_dates", "dim_times")}
-    return Star(**tables, dim_rows=rows)
+    return Star(tables=tables, dim_rows=rows)
 
 
 def warehouse_refresh(raw: Feeds, root: str, fmt: str = "parquet") -> DataFrame:

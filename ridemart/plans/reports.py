@@ -7,6 +7,9 @@ the final aggregation handle one row per distinct key instead of one row per
 ride. Results are sorted by their first column, NULL first, as text where the
 label is text (so weekdays sort Fri, Mon, Sat, ...).
 
+Reports name the fact columns and natural values they use (see ``Star``),
+so a report built from the feeds skips the dimension lookups it does not need.
+
 The member reports keep the arithmetic the business has always reported:
 rides are counted per member and month and multiplied by the member's
 lifetime payments, computed from per-rider aggregates rather than by pairing
@@ -20,7 +23,6 @@ from pyspark.sql import DataFrame, functions as F, types as T
 from ridemart.functions.calendar import age_by_year, calendar_label, range_bucket, text_prefix
 from ridemart.functions.numeric import half_up_ratio
 from ridemart.operators.aggregates import avg_of_totals_cents, mean_by_label, sort_by
-from ridemart.operators.dimensional import broadcast_if_small
 from ridemart.plans.star import Star
 
 MONEY_WIDE = T.DecimalType(38, 2)
@@ -34,16 +36,14 @@ def _double(c) -> F.Column:
 
 def duration_by_weekday(star: Star) -> DataFrame:
     """Mean ride minutes by three-letter weekday of the start date."""
-    return mean_by_label(star.trips("started_date_id", "trip_duration"), "started_date_id", "trip_duration",
-                         calendar_label("date", "E"), "day_of_week",
-                         star.dim_dates, "date_id", star.dim_rows.get("dim_dates"))
+    return mean_by_label(star.trips("start_date", "trip_duration"), "start_date", "trip_duration",
+                         calendar_label("__key", "E"), "day_of_week")
 
 
 def duration_by_hour(star: Star) -> DataFrame:
     """Mean ride minutes by start hour, ``00`` to ``23``."""
-    return mean_by_label(star.trips("started_time_id", "trip_duration"), "started_time_id", "trip_duration",
-                         text_prefix("time", 2), "trip_start_time",
-                         star.dim_times, "time_id", star.dim_rows.get("dim_times"))
+    return mean_by_label(star.trips("start_time", "trip_duration"), "start_time", "trip_duration",
+                         text_prefix("__key", 2), "trip_start_time")
 
 
 def duration_by_start_station(star: Star) -> DataFrame:
@@ -71,19 +71,15 @@ def duration_by_membership(star: Star) -> DataFrame:
 
 def duration_by_bike_type(star: Star) -> DataFrame:
     """Mean ride minutes by exact bike type text."""
-    return mean_by_label(star.trips("bike_id", "trip_duration"), "bike_id", "trip_duration",
-                         F.col("rideable_type"), "rideable_type",
-                         star.dim_bikes, "bike_id", star.dim_rows.get("dim_bikes"))
+    return mean_by_label(star.trips("rideable_type", "trip_duration"), "rideable_type", "trip_duration",
+                         F.col("__key"), "rideable_type")
 
 
 # ---------------------------------------------------------------- spending
 
 def _payments_by_date(star: Star) -> DataFrame:
-    """Payment totals per date key, labelled with the date: ``(date, total)``."""
-    sums = star.fact_payments.groupBy("date_id").agg(F.sum("amount").alias("total"))
-    dates = broadcast_if_small(star.dim_dates.select(F.col("date_id").alias("__id"), "date"),
-                               star.dim_rows.get("dim_dates"))
-    return sums.join(dates, F.col("date_id") == F.col("__id"), "left").select("date", "total")
+    """Payment totals per payment date: ``(date, total)``."""
+    return star.payments("date", "amount").groupBy("date").agg(F.sum("amount").alias("total"))
 
 
 def _seasonal_month_cents(star: Star) -> DataFrame:
@@ -116,7 +112,7 @@ def spend_by_year(star: Star) -> DataFrame:
 
 def spend_by_signup_age(star: Star) -> DataFrame:
     """Total payments by the rider's age in calendar years at account start, all riders."""
-    sums = star.fact_payments.groupBy("rider_id").agg(F.sum("amount").alias("total"))
+    sums = star.payments("rider_id", "amount").groupBy("rider_id").agg(F.sum("amount").alias("total"))
     ages = star.dim_riders.select(F.col("rider_id").alias("__rider"),
                                   age_by_year("account_start", "birthday").alias("age_at_creation"))
     paired = sums.join(ages, F.col("rider_id") == F.col("__rider"), "left")
@@ -134,17 +130,14 @@ def _member_counts(star: Star) -> DataFrame:
 
 def _lifetime_payments(star: Star) -> DataFrame:
     """``(rider_id, lifetime)``: the sum of all payment amounts per rider id."""
-    return star.fact_payments.where(F.col("rider_id").isNotNull()).groupBy("rider_id").agg(
+    return star.payments("rider_id", "amount").where(F.col("rider_id").isNotNull()).groupBy("rider_id").agg(
         F.sum("amount").alias("lifetime"))
 
 
 def _member_ride_counts(star: Star, with_duration: bool) -> DataFrame:
     """Member rides counted per rider, start month name and optionally duration, with their amount."""
-    dates = broadcast_if_small(star.dim_dates.select(F.col("date_id").alias("__id"), "date"),
-                               star.dim_rows.get("dim_dates"))
-    rides = star.trips("rider_id", "started_date_id", "trip_duration").where(F.col("rider_id").isNotNull())
-    rides = rides.join(dates, F.col("started_date_id") == F.col("__id"), "left")
-    keys = [F.col("rider_id"), calendar_label("date", "MMMM").alias("month")]
+    rides = star.trips("rider_id", "start_date", "trip_duration").where(F.col("rider_id").isNotNull())
+    keys = [F.col("rider_id"), calendar_label("start_date", "MMMM").alias("month")]
     if with_duration:
         keys.append(F.col("trip_duration"))
     counts = rides.groupBy(*keys).agg(F.count(F.lit(1)).alias("rides"))
@@ -179,17 +172,10 @@ def member_spend_by_minutes(star: Star) -> DataFrame:
 
 def duration_by_weekday_and_hour(star: Star) -> DataFrame:
     """Rides and mean ride minutes per weekday and start hour together (the weekly busy-hour grid)."""
-    sums = star.trips("started_date_id", "started_time_id", "trip_duration").groupBy(
-        "started_date_id", "started_time_id").agg(
+    sums = star.trips("start_date", "start_time", "trip_duration").groupBy("start_date", "start_time").agg(
         F.count(F.lit(1)).alias("rides"), F.sum("trip_duration").alias("total"), F.count("trip_duration").alias("n"))
-    dates = broadcast_if_small(star.dim_dates.select(F.col("date_id").alias("__date_id"),
-                                                     calendar_label("date", "E").alias("day_of_week")),
-                               star.dim_rows.get("dim_dates"))
-    times = broadcast_if_small(star.dim_times.select(F.col("time_id").alias("__time_id"),
-                                                     text_prefix("time", 2).alias("trip_start_time")),
-                               star.dim_rows.get("dim_times"))
-    labelled = (sums.join(dates, F.col("started_date_id") == F.col("__date_id"), "left")
-                .join(times, F.col("started_time_id") == F.col("__time_id"), "left"))
+    labelled = sums.select(calendar_label("start_date", "E").alias("day_of_week"),
+                           text_prefix("start_time", 2).alias("trip_start_time"), "rides", "total", "n")
     grid = labelled.groupBy("day_of_week", "trip_start_time").agg(
         F.sum("rides").alias("rides"), F.sum("total").alias("total"), F.sum("n").alias("n"))
     return sort_by(grid.select("day_of_week", "trip_start_time", F.col("rides").cast(T.LongType()),

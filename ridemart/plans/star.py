@@ -1,21 +1,20 @@
 """The star schema as DataFrames: two facts and five dimensions.
 
 ``build_star`` turns the four typed feeds into the gold tables without
-writing them. The three numbered dimensions are materialised first with a
-reliable checkpoint (in the session's checkpoint folder): that cuts their
-lineage, lets each fact reuse them instead of recomputing a distinct over the
-trips, and gives their exact row counts, which decide whether a lookup may
-broadcast them.
+writing them. The three numbered dimensions are materialised, when first
+needed, with a reliable checkpoint (in the session's checkpoint folder): that
+cuts their lineage, lets each fact reuse them instead of recomputing a
+distinct over the trips, and gives their exact row counts, which decide
+whether a lookup may broadcast them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field, fields
+from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ridemart.model import FEEDS
+from ridemart.model import FEEDS, GOLD_TABLES
 from ridemart.operators import conform, dimensional
 from ridemart.session import checkpoint_root, configure
 
@@ -33,28 +32,106 @@ class Feeds:
         return [(f.name, getattr(self, f.name)) for f in fields(self)]
 
 
-@dataclass
+# Natural values a report may ask of the trip fact, and the dimension each one is numbered in.
+TRIP_VALUES = {
+    "start_date": ("started_date_id", "dim_dates", "date_id", "date"),
+    "end_date": ("ended_date_id", "dim_dates", "date_id", "date"),
+    "start_time": ("started_time_id", "dim_times", "time_id", "time"),
+    "end_time": ("ended_time_id", "dim_times", "time_id", "time"),
+    "rideable_type": ("bike_id", "dim_bikes", "bike_id", "rideable_type"),
+}
+
+
 class Star:
-    """The gold tables and the row counts known for the numbered dimensions."""
-
-    fact_trips: DataFrame
-    fact_payments: DataFrame
-    dim_riders: DataFrame
-    dim_stations: DataFrame
-    dim_bikes: DataFrame
-    dim_dates: DataFrame
-    dim_times: DataFrame
-    dim_rows: dict
-    trip_builder: Callable[[Sequence[str]], DataFrame] | None = field(default=None, repr=False)
+    """The seven gold tables, stored or built lazily from the typed feeds.
+
+    Reports read facts through ``trips`` and ``payments``, naming the columns
+    they use. Besides the fact columns they may name natural values
+    (``start_date``, ``start_time``, ``rideable_type``, ``date`` of a payment
+    and so on). Over stored tables those come from the fact's keys through
+    the dimension; over a star built from the feeds they are taken from the
+    typed rows directly, which gives the same values because each numbered
+    dimension is a one-to-one numbering of the observed values. The numbered
+    dimensions of such a star are only materialised when a key is needed.
+    """
+
+    def __init__(self, tables: dict[str, DataFrame] | None = None, dim_rows: dict | None = None,
+                 silver: Feeds | None = None):
+        self._tables = dict(tables or {})
+        self._dim_rows = dict(dim_rows or {})
+        self._silver = silver
+
+    # -- gold tables
+    def _numbered(self) -> None:
+        if self._silver is not None and "dim_dates" not in self._tables:
+            dims, rows = materialized_dimensions(self._silver)
+            self._tables.update(dims)
+            self._dim_rows.update(rows)
+
+    def table(self, name: str) -> DataFrame:
+        if name not in self._tables:
+            silver = self._silver
+            if name == "dim_riders":
+                self._tables[name] = dimensional.dim_riders(silver.riders)
+            elif name == "dim_stations":
+                self._tables[name] = dimensional.dim_stations(silver.stations)
+            else:
+                self._numbered()
+                if name in FACT_NAMES:
+                    self._tables.update(facts(silver, self._tables, self._dim_rows))
+        return self._tables[name]
+
+    @property
+    def dim_rows(self) -> dict:
+        self._numbered()
+        return self._dim_rows
+
+    fact_trips = property(lambda self: self.table("fact_trips"))
+    fact_payments = property(lambda self: self.table("fact_payments"))
+    dim_riders = property(lambda self: self.table("dim_riders"))
+    dim_stations = property(lambda self: self.table("dim_stations"))
+    dim_bikes = property(lambda self: self.table("dim_bikes"))
+    dim_dates = property(lambda self: self.table("dim_dates"))
+    dim_times = property(lambda self: self.table("dim_times"))
 
     def tables(self) -> dict[str, DataFrame]:
-        return {f.name: getattr(self, f.name) for f in fields(self) if f.name not in ("dim_rows", "trip_builder")}
+        return {name: self.table(name) for name in GOLD_TABLES}
 
+    # -- fact views for reports
     def trips(self, *columns: str) -> DataFrame:
-        """The trip fact restricted to ``columns``; when built from feeds, only the lookups they need run."""
-        if self.trip_builder is None:
-            return self.fact_trips.select(*columns)
-        return self.trip_builder(list(columns))
+        """Trip fact rows restricted to ``columns`` (fact columns or natural values)."""
+        if self._silver is not None:
+            needs_keys = any(c.endswith("_id") and c not in ("rider_id", "start_station_id", "end_station_id")
+                             for c in columns)
+            if needs_keys:
+                self._numbered()
+            return dimensional.fact_trips(self._silver.trips, self._tables.get("dim_bikes"),
+                                          self._tables.get("dim_dates"), self._tables.get("dim_times"),
+                                          self._silver.riders, self._dim_rows, columns)
+        fact = self.fact_trips
+        out = []
+        for c in columns:
+            if c in TRIP_VALUES:
+                key, dim_name, dim_key, value = TRIP_VALUES[c]
+                side = self.table(dim_name).select(F.col(dim_key).alias(f"__{c}_id"), F.col(value).alias(c))
+                rows = self._dim_rows.get(dim_name)
+                fact = fact.join(dimensional.broadcast_if_small(side, rows), F.col(key) == F.col(f"__{c}_id"), "left")
+            out.append(c)
+        return fact.select(*out)
+
+    def payments(self, *columns: str) -> DataFrame:
+        """Payment fact rows restricted to ``columns``; ``date`` is the payment's date."""
+        if self._silver is not None and "date_id" not in columns:
+            return self._silver.payments.select(*columns)
+        fact = self.fact_payments
+        if "date" in columns:
+            side = self.dim_dates.select(F.col("date_id").alias("__date_key"), "date")
+            fact = fact.join(dimensional.broadcast_if_small(side, self._dim_rows.get("dim_dates")),
+                             F.col("date_id") == F.col("__date_key"), "left")
+        return fact.select(*columns)
+
+
+FACT_NAMES = ("fact_trips", "fact_payments")
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -111,27 +188,9 @@ def facts(silver: Feeds, dims: dict[str, DataFrame], dim_rows: dict | None = Non
 
 
 def build_star(silver: Feeds) -> Star:
-    """All seven gold tables from the typed feeds, dimensions checkpointed."""
-    spark = silver.trips.sparkSession
-    checkpoint_root(spark)
-    dims, rows = materialized_dimensions(silver)
-    fact = facts(silver, dims, rows)
-
-    def trip_builder(columns: Sequence[str]) -> DataFrame:
-        return dimensional.fact_trips(silver.trips, dims["dim_bikes"], dims["dim_dates"], dims["dim_times"],
-                                      silver.riders, rows, columns)
-
-    return Star(
-        fact_trips=fact["fact_trips"],
-        fact_payments=fact["fact_payments"],
-        dim_riders=dimensional.dim_riders(silver.riders),
-        dim_stations=dimensional.dim_stations(silver.stations),
-        dim_bikes=dims["dim_bikes"],
-        dim_dates=dims["dim_dates"],
-        dim_times=dims["dim_times"],
-        dim_rows=rows,
-        trip_builder=trip_builder,
-    )
+    """All seven gold tables from the typed feeds; dimensions are checkpointed when first needed."""
+    checkpoint_root(silver.trips.sparkSession)
+    return Star(silver=silver)
 
 
 def star_from_feeds(spark: SparkSession, feeds_dir: str) -> Star:

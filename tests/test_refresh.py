@@ -38,3 +38,27 @@ def test_bronze_keeps_text_as_delivered(spark, scratch):
     refresh.bronze_load(raw, scratch).collect()
     back = Counter(tuple(r) for r in table_scan(spark, scratch, "bronze", "trips").collect())
     assert back == Counter(tuple(r) for r in raw.trips.collect())
+
+
+REPORTS = [
+    "duration_by_weekday", "duration_by_hour", "duration_by_start_station", "duration_by_end_station",
+    "duration_by_rider_age", "duration_by_membership", "duration_by_bike_type", "spend_by_month",
+    "spend_by_quarter", "spend_by_year", "spend_by_signup_age", "member_spend_by_ride_month",
+    "member_spend_by_duration", "member_spend_by_minutes", "duration_by_weekday_and_hour",
+]
+
+
+def test_reports_agree_over_stored_and_feed_built_stars(spark, scratch):
+    from ridemart.plans import reports
+    from ridemart.plans.star import build_star, read_feeds, type_feeds
+
+    from .conftest import feeds_dir
+
+    silver = type_feeds(read_feeds(spark, feeds_dir("odd")))
+    refresh.gold_refresh(silver, scratch)
+    stored = refresh.load_star(spark, scratch)
+    built = build_star(silver)
+    for name in REPORTS:
+        a = [tuple(r) for r in getattr(reports, name)(stored).collect()]
+        b = [tuple(r) for r in getattr(reports, name)(built).collect()]
+        assert Counter(a) == Counter(b), name
