@@ -25,18 +25,22 @@ from ridemart.streaming import archives as stream_archives, trips as stream_trip
 # ---------------------------------------------------------------- typing
 
 def silver_trips(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Typed trips feed: day-first start and end times, integer rider id; every row kept."""
     return conform.silver_trips(read_feeds(spark, feeds_dir).trips)
 
 
 def silver_payments(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Typed payments feed: integer ids, ISO payment date, amount as decimal(18,2); every row kept."""
     return conform.silver_payments(read_feeds(spark, feeds_dir).payments)
 
 
 def silver_riders(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Typed riders feed: integer id, three ISO dates, membership flag; every row kept."""
     return conform.silver_riders(read_feeds(spark, feeds_dir).riders)
 
 
 def silver_stations(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Typed stations feed: coordinates as 32-bit floats; every row kept."""
     return conform.silver_stations(read_feeds(spark, feeds_dir).stations)
 
 
@@ -48,10 +52,12 @@ RIDER_TYPES = {
 
 
 def silver_riders_by_name(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Typed riders feed, converting columns named in a type mapping instead of by position."""
     return conform.cast_by_name(read_feeds(spark, feeds_dir).riders, RIDER_TYPES)
 
 
 def trip_parse_rejects(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Raw trip values that typing turns into NULL, one row per row and column, for fixing the feed."""
     return conform.parse_rejects(read_feeds(spark, feeds_dir).trips, "trips",
                                  ["started_at", "ended_at", "rider_id"], "trip_id")
 
@@ -59,120 +65,148 @@ def trip_parse_rejects(spark: SparkSession, feeds_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- star schema
 
 def dim_bikes(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Bike type dimension: the distinct exact bike type texts, numbered with NULL first."""
     return star_from_feeds(spark, feeds_dir).dim_bikes
 
 
 def dim_dates(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Date dimension: every date of a trip start, trip end or payment, numbered with NULL first."""
     return star_from_feeds(spark, feeds_dir).dim_dates
 
 
 def dim_times(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Minute-of-day dimension: every HH:mm of a trip start or end, numbered with NULL first."""
     return star_from_feeds(spark, feeds_dir).dim_times
 
 
 def dim_riders(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Rider dimension: the typed riders as delivered."""
     return type_feeds(read_feeds(spark, feeds_dir)).riders
 
 
 def dim_stations(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Station dimension: the typed stations as delivered."""
     return type_feeds(read_feeds(spark, feeds_dir)).stations
 
 
 def fact_trips(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Trip fact with bike, date and time keys, ride minutes and the rider's age."""
     return star_from_feeds(spark, feeds_dir).fact_trips
 
 
 def fact_payments(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Payment fact with the payment date replaced by its date key."""
     return star_from_feeds(spark, feeds_dir).fact_payments
 
 
 # ---------------------------------------------------------------- reports over the star
 
 def duration_by_weekday(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Mean ride minutes by weekday of the start date."""
     return reports.duration_by_weekday(star_from_feeds(spark, feeds_dir))
 
 
 def duration_by_hour(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Mean ride minutes by start hour."""
     return reports.duration_by_hour(star_from_feeds(spark, feeds_dir))
 
 
 def duration_by_start_station(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Mean ride minutes by start station name."""
     return reports.duration_by_start_station(star_from_feeds(spark, feeds_dir))
 
 
 def duration_by_end_station(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Mean ride minutes by end station name."""
     return reports.duration_by_end_station(star_from_feeds(spark, feeds_dir))
 
 
 def duration_by_rider_age(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Mean ride minutes by the rider's age on the ride date."""
     return reports.duration_by_rider_age(star_from_feeds(spark, feeds_dir))
 
 
 def duration_by_membership(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Mean ride minutes by the rider's current membership flag."""
     return reports.duration_by_membership(star_from_feeds(spark, feeds_dir))
 
 
 def duration_by_bike_type(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Mean ride minutes by bike type."""
     return reports.duration_by_bike_type(star_from_feeds(spark, feeds_dir))
 
 
 def spend_by_month(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Seasonal mean of monthly payment totals per calendar month."""
     return reports.spend_by_month(star_from_feeds(spark, feeds_dir))
 
 
 def spend_by_quarter(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Sum of the rounded seasonal monthly means per quarter."""
     return reports.spend_by_quarter(star_from_feeds(spark, feeds_dir))
 
 
 def spend_by_year(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Total payments per year."""
     return reports.spend_by_year(star_from_feeds(spark, feeds_dir))
 
 
 def spend_by_signup_age(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Total payments by the rider's age in calendar years at account start."""
     return reports.spend_by_signup_age(star_from_feeds(spark, feeds_dir))
 
 
 def member_spend_by_ride_month(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Per member and start month name: rides times lifetime payments."""
     return reports.member_spend_by_ride_month(star_from_feeds(spark, feeds_dir))
 
 
 def member_spend_by_duration(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Per member, month name and ride length: rides times lifetime payments."""
     return reports.member_spend_by_duration(star_from_feeds(spark, feeds_dir))
 
 
 def member_spend_by_minutes(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """member_spend_by_duration regrouped by amount, summing the distinct ride lengths."""
     return reports.member_spend_by_minutes(star_from_feeds(spark, feeds_dir))
 
 
 # ---------------------------------------------------------------- reports over the typed feeds
 
 def payments_grand_total(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Control total: payment rows and the sum of all amounts."""
     return spending.payments_grand_total(type_feeds(read_feeds(spark, feeds_dir)).payments)
 
 
 def rider_lifetime_spend(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Per rider id: payment rows and lifetime amount."""
     return spending.rider_lifetime_spend(type_feeds(read_feeds(spark, feeds_dir)).payments)
 
 
 def spend_by_calendar_month(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Actual payment total per calendar year and month."""
     return spending.spend_by_calendar_month(type_feeds(read_feeds(spark, feeds_dir)).payments)
 
 
 def spend_by_calendar_quarter(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Actual payment total per calendar year and quarter."""
     return spending.spend_by_calendar_quarter(type_feeds(read_feeds(spark, feeds_dir)).payments)
 
 
 def spend_per_member_by_signup_age(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Paying members, their payments and the mean per member by age at account start."""
     silver = type_feeds(read_feeds(spark, feeds_dir))
     return spending.spend_per_member_by_signup_age(silver.payments, silver.riders)
 
 
 def member_spend_vs_ride_rate(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Per member: rides, active months, rides per month and lifetime payments."""
     silver = type_feeds(read_feeds(spark, feeds_dir))
     return spending.member_spend_vs_ride_rate(silver.trips, silver.payments, silver.riders)
 
 
 def member_spend_vs_monthly_minutes(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Per member and calendar month: minutes ridden and amount paid."""
     silver = type_feeds(read_feeds(spark, feeds_dir))
     return spending.member_spend_vs_monthly_minutes(silver.trips, silver.payments, silver.riders)
 
@@ -184,20 +218,24 @@ def _warehouse_root(spark: SparkSession) -> str:
 
 
 def bronze_load(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Store the four feeds unchanged as bronze tables; returns the row count of each."""
     return refresh.bronze_load(read_feeds(spark, feeds_dir), _warehouse_root(spark))
 
 
 def silver_refresh(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Type the four feeds into silver tables; returns the row count of each."""
     return refresh.silver_refresh(read_feeds(spark, feeds_dir), _warehouse_root(spark))
 
 
 def gold_refresh(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Build and store the seven gold tables from the typed feeds; returns their row counts."""
     root = _warehouse_root(spark)
     refresh.silver_refresh(read_feeds(spark, feeds_dir), root)
     return refresh.gold_refresh(refresh.read_layer(spark, root, "silver"), root)
 
 
 def warehouse_refresh(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Reset all fifteen tables, then write bronze, silver and gold; returns every table's row count."""
     return refresh.warehouse_refresh(read_feeds(spark, feeds_dir), _warehouse_root(spark))
 
 
@@ -211,36 +249,43 @@ def _stored_star(spark: SparkSession, feeds_dir: str):
 # ---------------------------------------------------------------- checks
 
 def check_gold_schemas(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Schema check of each stored gold table against its declaration."""
     _, star = _stored_star(spark, feeds_dir)
     return quality.check_gold_schemas(spark, star.tables())
 
 
 def check_report_row_counts(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Row count of each business report against its expected count."""
     _, star = _stored_star(spark, feeds_dir)
     return quality.check_report_row_counts(star)
 
 
 def check_start_hours_below_24(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Every start hour of the by-hour report is a whole number below 24."""
     _, star = _stored_star(spark, feeds_dir)
     return quality.check_start_hours_below_24(star)
 
 
 def check_age_bounds(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """No ride age below 5 and no age at account start above 150."""
     _, star = _stored_star(spark, feeds_dir)
     return quality.check_age_bounds(star)
 
 
 def check_quarterly_total(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The quarterly payment figures add up to the control total."""
     _, star = _stored_star(spark, feeds_dir)
     return quality.check_quarterly_total(star)
 
 
 def warehouse_checks(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """All gold and report checks in one table; every failure is reported."""
     _, star = _stored_star(spark, feeds_dir)
     return quality.warehouse_checks(spark, star)
 
 
 def check_layer_row_counts(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Typing kept every row: silver tables and the payment fact match their feeds."""
     root = _warehouse_root(spark)
     refresh.warehouse_refresh(read_feeds(spark, feeds_dir), root)
     return quality.check_layer_row_counts(read_feeds(spark, feeds_dir), refresh.read_layer(spark, root, "silver"),
@@ -248,10 +293,12 @@ def check_layer_row_counts(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def check_duplicate_rider_ids(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Rider ids held by several rider rows, with copies and distinct versions."""
     return quality.check_duplicate_rider_ids(type_feeds(read_feeds(spark, feeds_dir)).riders)
 
 
 def orphan_trip_references(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Trips whose rider or station reference is missing or unknown, per reference."""
     silver = type_feeds(read_feeds(spark, feeds_dir))
     return quality.orphan_trip_references(silver.trips, silver.riders, silver.stations)
 
@@ -264,14 +311,17 @@ def _archives(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def zip_csv_ingest(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """CSV records of every readable uploaded trips archive, as text columns."""
     return archives.zip_csv_ingest(_archives(spark, feeds_dir), "trips", BRONZE["trips"].fieldNames())
 
 
 def archive_bronze_load(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Unpack every uploaded archive into the bronze table of its feed; returns row counts."""
     return ingest.archive_bronze_load(_archives(spark, feeds_dir), _warehouse_root(spark))
 
 
 def trip_feed_stream_ingest(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Type the trips feed as a stream into a silver table and return the table."""
     configure(spark)
     root = new_run_folder(spark, "trip-stream")
     return stream_trips.ingest_available_trips(spark, feeds_dir, f"{root}/silver/trips", f"{root}/_checkpoint",
@@ -279,6 +329,7 @@ def trip_feed_stream_ingest(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def archive_stream_ingest(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Load uploaded archives as a stream into bronze, each once; returns row counts."""
     configure(spark)
     root = new_run_folder(spark, "archive-stream")
     uploads = stream_archives.archive_upload_stream(spark, feeds_dir, file_glob="feed_archives.parquet")
@@ -289,8 +340,10 @@ def archive_stream_ingest(spark: SparkSession, feeds_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- further reports
 
 def duration_by_weekday_and_hour(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Rides and mean ride minutes per weekday and start hour."""
     return reports.duration_by_weekday_and_hour(star_from_feeds(spark, feeds_dir))
 
 
 def station_daily_rides(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Rides started and ended per station id and calendar day."""
     return spending.station_daily_rides(type_feeds(read_feeds(spark, feeds_dir)).trips)
