@@ -80,7 +80,7 @@ def avg_of_totals_cents(df: DataFrame, fine: Sequence[Column], coarse: Column, c
     return coarse_totals.select(coarse_name, F.when(F.col("__n") > 0, signed).cast(T.LongType()).alias("cents"))
 
 
-def count_rows(df: DataFrame, predicate: Column | None = None) -> Column:
+def count_rows(predicate: Column | None = None) -> Column:
     """Aggregate expression: all rows, or rows where ``predicate`` is true."""
     return F.count(F.lit(1)) if predicate is None else F.count_if(predicate)
 

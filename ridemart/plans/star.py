@@ -164,11 +164,6 @@ def type_feeds(raw: Feeds) -> Feeds:
     )
 
 
-def numbered_dimensions(silver: Feeds) -> dict[str, DataFrame]:
-    """dim_bikes, dim_dates and dim_times as lazy DataFrames over one scan of the facts' sources."""
-    return dimensional.dimensions_from_values(dimensional.observed_values(silver.trips, silver.payments))
-
-
 def materialized_dimensions(silver: Feeds) -> tuple[dict[str, DataFrame], dict[str, int]]:
     """The numbered dimensions over a checkpointed value set, and their row counts."""
     values = dimensional.observed_values(silver.trips, silver.payments).checkpoint(eager=True)
