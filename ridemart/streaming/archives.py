@@ -8,14 +8,15 @@ into a ``load_batch`` partition with dynamic partition overwrite, and every
 loaded archive is recorded in a ledger table the same way: when a batch is
 replayed after a failure it rewrites its own partitions instead of adding
 copies. Archives already in the ledger from an earlier batch are skipped, so
-a re-uploaded name is not loaded twice. Unreadable archives are recorded in
+a re-uploaded name is not loaded twice; within one batch the earliest upload
+of a name wins. Unreadable archives are recorded in
 the ledger with ``readable`` false and are not retried.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ridemart.model import FEEDS
@@ -62,7 +63,9 @@ def load_archive_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     """Load one micro-batch of uploads into bronze and record them in the ledger."""
     spark = batch.sparkSession
     ledger_path = table_path(root, *LEDGER)
-    uploads = batch.dropDuplicates(["archive_name"])
+    first = Window.partitionBy("archive_name").orderBy(F.col("modified").asc_nulls_last(),
+                                                       F.col("entry_name").asc_nulls_last())
+    uploads = batch.withColumn("__upload", F.row_number().over(first)).where(F.col("__upload") == 1).drop("__upload")
     ledger = read_ledger(spark, root)
     if ledger is not None:
         earlier = ledger.where(F.col("load_batch") < batch_id).select("archive_name")
