@@ -83,7 +83,7 @@ def member_spend_vs_ride_rate(trips: DataFrame, payments: DataFrame, riders: Dat
     """Per member with dated rides: rides, active months, rides per month and lifetime amount."""
     members = member_ids(riders)
     rides = _distinct_trips(trips).groupBy("rider_id").agg(
-        F.count(F.lit(1)).alias("rides"),
+        F.count_distinct("trip_id").alias("rides"),
         F.count_distinct(F.col("year"), F.col("month")).alias("active_months"),
     )
     paid = _distinct_payments(payments).groupBy("rider_id").agg(F.sum("amount").alias("total"))
