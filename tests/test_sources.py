@@ -17,6 +17,7 @@ COLUMNS = BRONZE["trips"].fieldNames()
 
 def test_csv_scan_binds_by_position(spark, scratch):
     path = os.path.join(scratch, "trips.csv")
+    # Made-up rides, one per edge case of the file format.
     with open(path, "w", encoding="utf-8", newline="") as fh:
         fh.write('T1,classic,"01/03/2021, 08:05",x,S1,S2,1\n')      # quoted comma
         fh.write('T2,"say ""hi""",a,b,S1,S2,2\n')                 # doubled quotes
@@ -34,7 +35,7 @@ def test_csv_scan_binds_by_position(spark, scratch):
 
 
 def test_csv_write_then_scan_round_trips(spark, scratch):
-    rows = [("T1", 'a,"b"', " x ", None, "S1", "", "7"), ("T2", None, None, None, None, None, None)]
+    rows = [("T1", 'a,"b"', " x ", None, "S1", "", "7"), ("T2", None, None, None, None, None, None)]  # made up
     df = spark.createDataFrame(rows, BRONZE["trips"])
     back = sorted(tuple(r) for r in csv_scan(spark, csv_write(df, os.path.join(scratch, "out")), COLUMNS).collect())
     assert back == [("T1", 'a,"b"', " x ", None, "S1", None, "7"), ("T2",) + (None,) * 6]
