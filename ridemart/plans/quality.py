@@ -102,27 +102,38 @@ def check_duplicate_rider_ids(riders: DataFrame) -> DataFrame:
         "rider_id", F.col("copies").cast(T.LongType()), F.col("versions").cast(T.LongType())).orderBy("rider_id")
 
 
-def _orphans(trips: DataFrame, column: str, known: DataFrame, known_key: str) -> DataFrame:
-    values = trips.groupBy(F.col(column).alias("__value")).agg(F.count(F.lit(1)).alias("__rows"))
-    keys = known.where(F.col(known_key).isNotNull()).select(F.col(known_key).alias("__known")).distinct()
-    paired = values.join(keys, F.col("__value") == F.col("__known"), "left")
-    unknown = F.col("__value").isNotNull() & F.col("__known").isNull()
-    return paired.agg(
-        F.lit(column).alias("reference"),
-        F.coalesce(F.sum(F.when(F.col("__value").isNull(), F.col("__rows"))), F.lit(0)).cast(T.LongType()).alias("missing"),
-        F.coalesce(F.sum(F.when(unknown, F.col("__rows"))), F.lit(0)).cast(T.LongType()).alias("unknown"),
-        F.count_if(unknown).cast(T.LongType()).alias("distinct_unknown"),
-    )
+REFERENCES = ("rider_id", "start_station_id", "end_station_id")
 
 
 def orphan_trip_references(trips: DataFrame, riders: DataFrame, stations: DataFrame) -> DataFrame:
     """Trips whose rider or station references are NULL or match no row, per reference.
 
-    Trips are first reduced to one row per referenced value, so the lookup
-    joins distinct values, not rides.
+    One pass over the trips: the three references are unpivoted into
+    ``(reference, value)`` pairs and reduced to one row per distinct value
+    with its trip count (combined map-side, so a hub station stays cheap).
+    A single lookup join then marks the values no rider or station carries.
+    Rider ids are compared as integers written in canonical decimal text.
     """
-    return combine([
-        _orphans(trips, "rider_id", riders, "rider_id"),
-        _orphans(trips, "start_station_id", stations, "station_id"),
-        _orphans(trips, "end_station_id", stations, "station_id"),
-    ])
+    pairs = trips.select(F.inline(F.array(*[
+        F.struct(F.lit(name).alias("reference"), F.col(name).cast(T.StringType()).alias("value"))
+        for name in REFERENCES
+    ])))
+    values = pairs.groupBy("reference", "value").agg(F.count(F.lit(1)).alias("rows"))
+    rider_keys = riders.where(F.col("rider_id").isNotNull()).select(
+        F.lit("rider_id").alias("reference"), F.col("rider_id").cast(T.StringType()).alias("known"))
+    station_keys = stations.where(F.col("station_id").isNotNull()).select(
+        F.inline(F.array(F.struct(F.lit("start_station_id").alias("reference"), F.col("station_id").alias("known")),
+                         F.struct(F.lit("end_station_id").alias("reference"), F.col("station_id").alias("known")))))
+    known = rider_keys.unionByName(station_keys).distinct()
+    paired = values.join(known, (values["reference"] == known["reference"]) & (F.col("value") == F.col("known")),
+                         "left").drop(known["reference"])
+    unknown = F.col("value").isNotNull() & F.col("known").isNull()
+    per_reference = paired.groupBy("reference").agg(
+        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("rows"))), F.lit(0)).cast(T.LongType()).alias("missing"),
+        F.coalesce(F.sum(F.when(unknown, F.col("rows"))), F.lit(0)).cast(T.LongType()).alias("unknown"),
+        F.count_if(unknown).cast(T.LongType()).alias("distinct_unknown"),
+    )
+    every = trips.sparkSession.createDataFrame([(r, i) for i, r in enumerate(REFERENCES)], "reference string, pos int")
+    return every.join(per_reference, "reference", "left").orderBy("pos").select(
+        "reference", *[F.coalesce(F.col(c), F.lit(0).cast(T.LongType())).alias(c)
+                       for c in ("missing", "unknown", "distinct_unknown")])

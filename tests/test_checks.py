@@ -68,3 +68,10 @@ def test_orphan_references(spark):
     got = {r[0]: tuple(r[1:]) for r in result(quality.orphan_trip_references(silver.trips, silver.riders,
                                                                             silver.stations))}
     assert got == {"rider_id": (0, 1, 1), "start_station_id": (0, 1, 1), "end_station_id": (0, 0, 0)}
+
+
+def test_orphan_references_on_no_trips(spark):
+    silver = type_feeds(raw_feeds(spark))
+    none = silver.trips.limit(0)
+    got = result(quality.orphan_trip_references(none, silver.riders, silver.stations))
+    assert got == [("rider_id", 0, 0, 0), ("start_station_id", 0, 0, 0), ("end_station_id", 0, 0, 0)]
