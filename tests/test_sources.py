@@ -94,3 +94,24 @@ def test_reset_leaves_typed_empty_table(spark, scratch):
     table_reset(spark, scratch, "gold", "dim_dates")
     back = table_scan(spark, scratch, "gold", "dim_dates")
     assert back.count() == 0 and back.columns == ["date_id", "date"]
+
+
+def test_archive_bronze_load_writes_each_feed_and_lists_rejects(spark, scratch):
+    from ridemart.plans.ingest import archive_bronze_load, read_rejected_archives
+
+    # Made-up uploads: two trips drops, one riders drop with a quoted address, an upload
+    # whose entry names no known feed, and a truncated one.
+    rows = [
+        ("t1.zip", "trips.csv", _zip("trips.csv", "A,classic,x,y,S1,S2,1\n")),
+        ("t2.zip", "trips.csv", _zip("trips.csv", "B,classic,x,y,S1,S2,2\r\nC,docked\r\n")),
+        ("r1.zip", "riders.csv", _zip("riders.csv", '7,Ann,Lee,"1 Main St, Unit 2",2000-01-01,2020-01-01,,True\n')),
+        ("x1.zip", "notes.csv", _zip("notes.csv", "hello\n")),
+        ("bad.zip", None, b"PK\x03\x04 truncated"),
+    ]
+    archives = spark.createDataFrame(rows, "archive_name string, entry_name string, payload binary")
+    counts = {r["table_name"]: r["row_count"] for r in archive_bronze_load(archives, scratch).collect()}
+    assert counts == {"trips": 3, "riders": 1}
+    riders = [tuple(r) for r in spark.read.parquet(os.path.join(scratch, "bronze", "riders")).collect()]
+    assert riders == [("7", "Ann", "Lee", "1 Main St, Unit 2", "2000-01-01", "2020-01-01", None, "True")]
+    rejected = {r["archive_name"]: r["reason"] for r in read_rejected_archives(spark, scratch).collect()}
+    assert set(rejected) == {"x1.zip", "bad.zip"}
