@@ -347,3 +347,8 @@ def duration_by_weekday_and_hour(spark: SparkSession, feeds_dir: str) -> DataFra
 def station_daily_rides(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Rides started and ended per station id and calendar day."""
     return spending.station_daily_rides(type_feeds(read_feeds(spark, feeds_dir)).trips)
+
+
+def member_retention_by_signup_year(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Members per account-start year whose account is still open in each later year."""
+    return spending.member_retention_by_signup_year(type_feeds(read_feeds(spark, feeds_dir)).riders)

@@ -128,3 +128,34 @@ def station_daily_rides(trips: DataFrame) -> DataFrame:
         "station_id", "date").agg(F.count_if(F.col("is_start")).alias("rides_started"),
                                   F.count_if(~F.col("is_start")).alias("rides_ended"))
     return sort_by(counted, "station_id", "date")
+
+
+def member_retention_by_signup_year(riders: DataFrame) -> DataFrame:
+    """Members of each account-start year whose account is still open in each later year.
+
+    A member account is a distinct ``(rider_id, account_start, account_end)``
+    of a rider row flagged as a member with a start date. It counts in every
+    calendar year from its start year through its end year, or through the
+    latest start or end year found among all riders while it is open. Per
+    (signup_year, year): ``members`` still open, ``cohort_members`` who
+    signed up that year, and ``share`` = members / cohort_members, rounded half
+    away from zero to two places. Accounts are spread over at most one row per
+    year they are open, so the work grows with riders times years.
+    """
+    last = riders.agg(F.greatest(F.max(F.year("account_start")), F.max(F.year("account_end"))).alias("y"))
+    last_year = last.collect()[0]["y"]
+    accounts = riders.where(F.col("is_member") & F.col("rider_id").isNotNull()
+                            & F.col("account_start").isNotNull()).select(
+        "rider_id", F.year("account_start").alias("signup_year"),
+        F.coalesce(F.year("account_end"), F.lit(last_year)).alias("last_open")).distinct()
+    open_years = accounts.select(
+        "rider_id", "signup_year",
+        F.explode(F.when(F.col("last_open") >= F.col("signup_year"),
+                         F.sequence(F.col("signup_year"), F.col("last_open")))).alias("year"))
+    per_year = open_years.select("signup_year", "year", "rider_id").distinct().groupBy("signup_year", "year").agg(
+        F.count(F.lit(1)).alias("members"))
+    cohorts = accounts.select("signup_year", "rider_id").distinct().groupBy("signup_year").agg(
+        F.count(F.lit(1)).alias("cohort_members"))
+    out = per_year.join(cohorts, "signup_year", "inner")
+    return sort_by(out.select("signup_year", "year", "members", "cohort_members",
+                              half_up_ratio("members", "cohort_members").alias("share")), "signup_year", "year")

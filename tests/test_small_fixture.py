@@ -68,3 +68,12 @@ def test_report_rows_and_order(star, report, expected):
     if report.startswith("member_spend"):
         got = sorted(got, key=lambda r: (r[0], r[1], r[2] is not None, r[2]))
     assert got == expected
+
+
+def test_member_retention_by_signup_year(spark):
+    from ridemart.plans.spending import member_retention_by_signup_year
+
+    riders = type_feeds(raw_feeds(spark)).riders
+    got = rows(member_retention_by_signup_year(riders))
+    # Members 3 (from 2018) and 1 (from 2019) stay open through 2021, the latest account year.
+    assert got == [(2018, y, 1, 1, 1.0) for y in range(2018, 2022)] + [(2019, y, 1, 1, 1.0) for y in range(2019, 2022)]
