@@ -41,6 +41,8 @@ def unpack_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     import io
     import zipfile
 
+    csv.field_size_limit(2**31 - 1)
+
     out_type = pa.schema([
         ("archive_name", pa.string()), ("entry_name", pa.string()), ("readable", pa.bool_()),
         ("record_no", pa.int64()), ("fields", pa.list_(pa.string())),
@@ -77,7 +79,7 @@ def unpack_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                         if len(rows) >= RECORDS_PER_BATCH:
                             yield flush(rows)
                             rows = []
-            except (zipfile.BadZipFile, zipfile.LargeZipFile, OSError, EOFError, KeyError, ValueError,
+            except (zipfile.BadZipFile, zipfile.LargeZipFile, csv.Error, OSError, EOFError, KeyError, ValueError,
                     NotImplementedError, RuntimeError):
                 rows.append((name, entry, False, None, None))
             if rows:

@@ -115,3 +115,12 @@ def test_archive_bronze_load_writes_each_feed_and_lists_rejects(spark, scratch):
     assert riders == [("7", "Ann", "Lee", "1 Main St, Unit 2", "2000-01-01", "2020-01-01", None, "True")]
     rejected = {r["archive_name"]: r["reason"] for r in read_rejected_archives(spark, scratch).collect()}
     assert set(rejected) == {"x1.zip", "bad.zip"}
+
+
+def test_very_long_fields_are_kept_whole(spark):
+    text = "x" * 200_000   # made up: one address far longer than any real one
+    payload = _zip("riders.csv", f'1,A,B,"{text}",2000-01-01,2020-01-01,,True\n')
+    archives = spark.createDataFrame([("long.zip", "riders.csv", payload)],
+                                     "archive_name string, entry_name string, payload binary")
+    got = zip_csv_ingest(archives, "riders", BRONZE["riders"].fieldNames()).collect()
+    assert len(got) == 1 and got[0]["address"] == text
