@@ -64,3 +64,38 @@ def test_member_spend_plans_no_python(spark):
 def test_archive_unpacking_is_the_only_python_step(spark):
     text = plan_text(jobs.zip_csv_ingest(spark, feeds_dir("sf0.001")))
     assert "MapInArrow" in text or "PythonMapInArrow" in text
+
+
+def _subtrees(lines, index):
+    """Child subtrees (as line lists) of the plan node at ``index`` of an indented plan."""
+    node = lines[index]
+    depth = len(node) - len(node.lstrip(" :+-"))
+    children, current = [], None
+    for line in lines[index + 1:]:
+        level = len(line) - len(line.lstrip(" :+-"))
+        if level <= depth:
+            break
+        if level == depth + 3:
+            current = [line]
+            children.append(current)
+        elif current is not None:
+            current.append(line)
+    return children
+
+
+@pytest.mark.parametrize("name", ["member_spend_by_ride_month", "member_spend_by_duration", "member_spend_by_minutes"])
+def test_member_reports_never_pair_rides_with_payments(star, name):
+    text = plan_text(getattr(reports, name)(star))
+    optimized = text.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    lines = [line for line in optimized.split("\n") if line.strip()]
+    checked = 0
+    for i, line in enumerate(lines):
+        if "Join " not in line:
+            continue
+        children = _subtrees(lines, i)
+        joined = "\n".join(sum(children, []))
+        if "Relation [trip_id" in joined and "Relation [payment_id" in joined:
+            checked += 1
+            for child in children:
+                assert any("Aggregate" in node for node in child), f"raw rows joined in {name}: {line.strip()}"
+    assert checked >= 1
