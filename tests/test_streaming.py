@@ -62,3 +62,15 @@ def test_archive_stream_loads_each_archive_once(spark, scratch):
     assert trips == ["A", "B", "D"]
     ledger = stream_archives.read_ledger(spark, root)
     assert ledger.where("not readable").select("archive_name").collect()[0][0] == "bad.zip"
+
+
+def test_trip_stream_reads_csv_landing_files(spark, scratch):
+    from ridemart.sources.delimited import csv_write
+
+    landing = os.path.join(scratch, "csv-landing")
+    for i, rows in enumerate([TRIPS[:4], TRIPS[4:]]):
+        csv_write(spark.createDataFrame(rows, BRONZE["trips"]).coalesce(1), os.path.join(landing, f"part{i}"))
+    final = stream_trips.ingest_available_trips(spark, landing + "/*", os.path.join(scratch, "silver"),
+                                                os.path.join(scratch, "checkpoint"), fmt="csv")
+    expected = silver_trips(spark.createDataFrame(TRIPS, BRONZE["trips"]))
+    assert Counter(tuple(r) for r in final.collect()) == Counter(tuple(r) for r in expected.collect())
