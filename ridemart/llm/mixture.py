@@ -76,9 +76,10 @@ def permuted(index: Column, size: Column, *key: Column) -> Column:
 def mixed_blocks(targets: DataFrame) -> DataFrame:
     """(key, block, shard): one row for each slot of the mix."""
     shards = F.ceil(F.sum("n_slots").over(Window.partitionBy()) / SHARD_BLOCKS)
+    tasks = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # stated, since a few rows grow into many
     groups = (targets.withColumn("shards", shards).where("n_slots > 0")
               .withColumn("first", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_slots") - 1, F.lit(SLOTS_AT_ONCE).cast("long"))))
-              .repartition("key", "first"))
+              .repartition(tasks, "key", "first"))
     slots = groups.withColumn("slot", F.explode(F.sequence("first", F.least(F.col("first") + SLOTS_AT_ONCE, "n_slots") - 1)))
     turn = F.floor(F.col("slot") / F.col("n_blocks"))
     block = permuted(F.col("slot") % F.col("n_blocks"), F.col("n_blocks"), F.col("key"), turn)
@@ -112,7 +113,7 @@ def mixture(docs: DataFrame) -> DataFrame:
     begin = F.greatest("start", F.col("block") * BLOCK_WORDS)
     stretches = stretches.withColumn("first", begin - F.col("start")).withColumn(
         "words", F.least("end", (F.col("block") + 1) * BLOCK_WORDS) - begin)
-    draws = mixed_blocks(targets).groupBy("key", "block").agg(F.count("*").alias("draws"))
+    draws = mixed_blocks(targets).groupBy("key", "block").agg(F.count("*").alias("draws")).hint("merge")  # as long as the mix
     piece = F.struct("first", "words", F.coalesce("draws", F.lit(0)).alias("draws"))
     taken = (stretches.join(draws, ["key", "block"], "left").groupBy("key", "part", "row", "doc_id", "source", "size")
              .agg(F.sum(F.col("words") * F.coalesce("draws", F.lit(0))).alias("taken"), F.sort_array(F.collect_list(piece)).alias("pieces")))
