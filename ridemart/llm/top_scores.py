@@ -97,7 +97,7 @@ def partial_scores(queries: DataFrame, vectors: DataFrame, width: int, listed: i
                 yield pa.RecordBatch.from_arrays([pa.array(ids[q]), pa.array(np.full(len(q), row["slice"]), pa.int32()), pa.array(own[c]),
                                                   pa.array(scores[q, c])], names=["query_id", "slice", "id", "partial"])
 
-    return left.join(right, ["slice", "lane"]).select("slice", "ids", "matrix", "cutoffs", "own_ids", "own_matrix").mapInArrow(
+    return left.join(right.hint("merge"), ["slice", "lane"]).select("slice", "ids", "matrix", "cutoffs", "own_ids", "own_matrix").mapInArrow(
         score, "query_id long, slice int, id long, partial long")
 
 
