@@ -145,7 +145,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8)
     cut = F.posexplode(F.array(*[F.shiftrightunsigned("print", width * k).bitwiseAND(F.lit((1 << width) - 1)) for k in range(BLOCKS)])).alias("block", "bits")
     index = (items.select("*", cut).withColumn("variant", F.explode(F.lit(variants)))
              .select("item_id", "n_words", F.col("print").alias("item_print"), F.col("shingles").alias("item_shingles"), "block",
-                     F.col("bits").bitwiseXOR(F.col("variant")).alias("bits")))
+                     F.col("bits").bitwiseXOR(F.col("variant")).alias("bits")).hint("merge"))
     found = None
     for k in range(max(1, passes)):
         sought: dict[int, list[int]] = {}
