@@ -52,6 +52,11 @@ def shingles(words: np.ndarray, width: int) -> np.ndarray:
     return total
 
 
+def among(hashes: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    """Whether each hash is in an ascending array."""
+    return ordered[np.minimum(np.searchsorted(ordered, hashes), len(ordered) - 1)] == hashes
+
+
 def numbered(hashes: np.ndarray) -> np.ndarray:
     """Shingles told apart by their first, second, ... occurrence, so that sets of them keep their weights."""
     ordered = np.sort(hashes)
@@ -86,7 +91,7 @@ def similar_windows(docs: DataFrame, sought: dict[int, np.ndarray], similarity:
     ``sought``: the items' shingle hashes by the items' number of words.
     """
     widths = {width: [n for n in sought if min(n, SHINGLE_WORDS) == width] for width in {min(n, SHINGLE_WORDS) for n in sought}}
-    sieves = {}
+    sieves, wanted = {}, {width: np.unique(np.concatenate([sought[n] for n in lengths])) for width, lengths in widths.items()}
     for width, lengths in widths.items():
         sieves[width] = np.zeros(1 << 22, bool)
         for n in lengths:
@@ -100,9 +105,11 @@ def similar_windows(docs: DataFrame, sought: dict[int, np.ndarray], similarity:
                 for width, lengths in widths.items():
                     own = shingles(words, width)
                     maybe = np.flatnonzero(sieves[width][own >> np.uint64(42)])
+                    if len(maybe):
+                        maybe = maybe[among(own[maybe], wanted[width])]
                     for n in lengths if len(maybe) else ():
                         size = n - width + 1
-                        hits = maybe[np.isin(own[maybe], sought[n])]
+                        hits = maybe[among(own[maybe], sought[n])]
                         # Of two windows of one size, this many shingles are common at the least similarity.
                         need = ceil(2 * similarity * size / (1 + similarity) - 1e-9)
                         if len(hits) < need or len(words) < n:
