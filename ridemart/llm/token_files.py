@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import json
 import re
+import struct
 import zlib
 from collections.abc import Iterator
 
@@ -39,7 +40,7 @@ CODE_LIMIT = 18
 IDS_PER_ROW = 2_000_000
 REMEMBERED_PIECES = 1_000_000
 #: A space inside or at the end of a longer run of white space: such runs form tokens of their own.
-WIDE_SPACE = r"\s (?:\s|\Z)"
+WIDE_SPACE = re.compile(r"\s (?:\s|\Z)")
 #: How byte-level tokenizers cut text into words.
 BYTE_LEVEL_WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
@@ -61,8 +62,7 @@ class PieceTokenizer:
         words = spec["pre_tokenizer"] or {}
         self.in_pieces = (words.get("type") == "ByteLevel" and words["use_regex"] and not words["add_prefix_space"]
                           and spec["normalizer"] is None and spec["post_processor"] is None)
-        whole = [re.escape(token["content"]) for token in spec["added_tokens"]]
-        self.needs_whole = re.compile("|".join([WIDE_SPACE, "\0", *whole]))
+        self.marks = ["\0", *(token["content"] for token in spec["added_tokens"])]
 
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind).tobytes()
@@ -70,11 +70,12 @@ class PieceTokenizer:
     def piece(self, piece: str) -> bytes:
         """The ids of a stretch that begins at a space or the text's start and goes on to the next space."""
         words = (word.encode().decode("latin-1").translate(self.letters) for word in BYTE_LEVEL_WORDS.findall(piece))
-        return np.array([token.id for word in words for token in self.model.tokenize(word)], self.kind).tobytes()
+        ids = [token.id for word in words for token in self.model.tokenize(word)]
+        return struct.pack(f"<{len(ids)}{'H' if self.kind == '<u2' else 'I'}", *ids)
 
     def text(self, text: str) -> bytes:
         """The ids of a whole text."""
-        if not self.in_pieces or self.needs_whole.search(text):
+        if not self.in_pieces or WIDE_SPACE.search(text) or any(mark in text for mark in self.marks):
             return self.whole(text)
         pieces, known = text.replace(" ", "\0 ").split("\0"), self.pieces
         try:
