@@ -32,9 +32,9 @@ def calendar_label(d: Column | str, pattern: str) -> Column:
 
 
 def elapsed_minutes(start: Column | str, end: Column | str) -> Column:
-    """Elapsed whole minutes from start to end, truncated toward zero; may be negative."""
+    """Elapsed whole minutes from start to end, truncated toward zero; may be negative, NULL beyond an int."""
     seconds = F.unix_seconds(_col(end)) - F.unix_seconds(_col(start))
-    return F.call_function("div", seconds, F.lit(60)).cast(T.IntegerType())
+    return F.call_function("div", seconds, F.lit(60)).try_cast(T.IntegerType())
 
 
 def age_by_days(on: Column | str, birth: Column | str) -> Column:

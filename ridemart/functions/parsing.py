@@ -16,10 +16,10 @@ from pyspark.sql import Column, functions as F, types as T
 from ridemart.model import TRIP_TIME_FORMAT
 
 # Written forms accepted by the conversions below.
-INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
-ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
-FLOAT_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$"
+INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*\z"
+ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?\z"
+FLOAT_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -31,7 +31,7 @@ def pattern_regex(pattern: str) -> str:
 
     Each run of a pattern letter becomes that many digits; other characters
     must appear literally. ``dd/MM/yyyy HH:mm`` gives
-    ``^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}$``.
+    ``^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}\\z``.
     """
     parts = []
     for run in re.finditer(r"([A-Za-z])\1*|[^A-Za-z]+", pattern):
@@ -40,7 +40,7 @@ def pattern_regex(pattern: str) -> str:
             parts.append("[0-9]{%d}" % len(text))
         else:
             parts.append(re.escape(text))
-    return "^" + "".join(parts) + "$"
+    return "^" + "".join(parts) + r"\z"
 
 
 def parse_timestamp(c: Column | str, pattern: str = TRIP_TIME_FORMAT) -> Column:

@@ -341,7 +341,7 @@ def archive_stream_ingest(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def duration_by_weekday_and_hour(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Rides and mean ride minutes per weekday and start hour."""
-    return reports.duration_by_weekday_and_hour(star_from_feeds(spark, feeds_dir))
+    return reports.duration_by_weekday_and_hour(type_feeds(read_feeds(spark, feeds_dir)).trips)
 
 
 def station_daily_rides(spark: SparkSession, feeds_dir: str) -> DataFrame:

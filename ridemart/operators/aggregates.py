@@ -43,6 +43,13 @@ def mean_by_label(fact: DataFrame, key: str, measure: str, label: Column, label_
     computed from the fact key itself.
     """
     sums = partial_sums(fact, key, measure, "__key")
+    return mean_of_sums(sums, label, label_name, dim, dim_key, dim_rows, mean_name, broadcast_limit)
+
+
+def mean_of_sums(sums: DataFrame, label: Column, label_name: str, dim: DataFrame | None = None,
+                 dim_key: str | None = None, dim_rows: int | None = None, mean_name: str = "avg_trip_duration",
+                 broadcast_limit: int = 500_000) -> DataFrame:
+    """``mean_by_label`` over rows that are already reduced to ``(__key, total, n)``."""
     if dim is None:
         labelled = sums.select(label.alias(label_name), "total", "n")
     else:

@@ -179,6 +179,14 @@ FACT_TRIPS_COLUMNS = ("trip_id", "rider_id", "bike_id", "start_station_id", "end
                       "started_time_id", "ended_date_id", "ended_time_id", "trip_duration", "rider_age")
 
 
+def trip_values(trips: DataFrame) -> DataFrame:
+    """Typed trips with the natural values that reports group by, and their minutes."""
+    return trips.select(
+        "trip_id", "rider_id", "rideable_type", "start_station_id", "end_station_id",
+        date_of("started_at").alias("start_date"), minute_of_day("started_at").alias("start_time"),
+        elapsed_minutes("started_at", "ended_at").alias("trip_duration"))
+
+
 def fact_trips(trips: DataFrame, bikes: DataFrame, dates: DataFrame, times: DataFrame, riders: DataFrame,
                dim_rows: Mapping[str, int | None] | None = None,
                columns: Sequence[str] = FACT_TRIPS_COLUMNS) -> DataFrame:

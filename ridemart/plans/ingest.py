@@ -28,7 +28,7 @@ def stage_archive_records(archives: DataFrame, root: str, name: str = "archive_r
 
 def feed_records(staged: DataFrame, feed: str) -> DataFrame:
     """The bronze rows of one feed from staged archive records."""
-    rows = staged.where(F.col("readable") & (F.col("feed") == F.lit(feed)))
+    rows = staged.where(F.col("record_no").isNotNull() & (F.col("feed") == F.lit(feed)))
     return bind_fields(rows, BRONZE[feed].fieldNames())
 
 
@@ -36,7 +36,7 @@ def rejected_archives(staged: DataFrame) -> DataFrame:
     """Archives that did not open, or whose entry names no known feed: ``(archive_name, entry_name, reason)``."""
     unreadable = staged.where(~F.col("readable")).select(
         "archive_name", "entry_name", F.lit("not a readable zip archive").alias("reason"))
-    unknown = staged.where(F.col("readable") & ~F.col("feed").isin(*FEEDS)).select(
+    unknown = staged.where(F.col("readable") & F.col("record_no").isNull() & ~F.col("feed").isin(*FEEDS)).select(
         "archive_name", "entry_name", F.lit("entry names no known feed").alias("reason")).distinct()
     return unreadable.unionByName(unknown)
 
@@ -48,7 +48,7 @@ def archive_bronze_load(archives: DataFrame, root: str, fmt: str = "parquet") ->
     """
     spark: SparkSession = archives.sparkSession
     staged = stage_archive_records(archives, root)
-    found = [r["feed"] for r in staged.where(F.col("readable") & F.col("feed").isin(*FEEDS))
+    found = [r["feed"] for r in staged.where(F.col("readable") & F.col("record_no").isNull() & F.col("feed").isin(*FEEDS))
              .select("feed").distinct().collect()]
     feeds = [f for f in FEEDS if f in found]
     writes = [(feed_records(staged, feed), "bronze", feed) for feed in feeds]

@@ -20,9 +20,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F, types as T
 
-from ridemart.functions.calendar import age_by_year, calendar_label, range_bucket, text_prefix
+from ridemart.functions.calendar import age_by_year, calendar_label, elapsed_minutes, range_bucket, text_prefix
 from ridemart.functions.numeric import half_up_ratio
-from ridemart.operators.aggregates import avg_of_totals_cents, mean_by_label, sort_by
+from ridemart.operators.aggregates import avg_of_totals_cents, mean_of_sums, sort_by
 from ridemart.plans.star import Star
 
 MONEY_WIDE = T.DecimalType(38, 2)
@@ -34,45 +34,49 @@ def _double(c) -> F.Column:
 
 # ---------------------------------------------------------------- ride time
 
+def _mean_minutes(star: Star, column: str, key: F.Column, label_name: str, label: F.Column | None = None,
+                  dim: DataFrame | None = None, dim_key: str | None = None) -> DataFrame:
+    """Mean ride minutes by a label of the trips, or of the dimension rows that the key finds."""
+    sums = star.trip_sums(column, __key=key)
+    return mean_of_sums(sums, F.col("__key") if label is None else label, label_name, dim, dim_key)
+
+
 def duration_by_weekday(star: Star) -> DataFrame:
     """Mean ride minutes by three-letter weekday of the start date."""
-    return mean_by_label(star.trips("start_date", "trip_duration"), "start_date", "trip_duration",
-                         calendar_label("__key", "E"), "day_of_week")
+    return _mean_minutes(star, "start_date", calendar_label("start_date", "E"), "day_of_week")
 
 
 def duration_by_hour(star: Star) -> DataFrame:
     """Mean ride minutes by start hour, ``00`` to ``23``."""
-    return mean_by_label(star.trips("start_time", "trip_duration"), "start_time", "trip_duration",
-                         text_prefix("__key", 2), "trip_start_time")
+    return _mean_minutes(star, "start_time", text_prefix("start_time", 2), "trip_start_time")
 
 
 def duration_by_start_station(star: Star) -> DataFrame:
     """Mean ride minutes by start station name; ids sharing a name merge."""
-    return mean_by_label(star.trips("start_station_id", "trip_duration"), "start_station_id", "trip_duration",
-                         F.col("name"), "trip_start_station", star.dim_stations, "station_id")
+    return _mean_minutes(star, "start_station_id", F.col("start_station_id"), "trip_start_station", F.col("name"),
+                         star.dim_stations, "station_id")
 
 
 def duration_by_end_station(star: Star) -> DataFrame:
     """Mean ride minutes by end station name; ids sharing a name merge."""
-    return mean_by_label(star.trips("end_station_id", "trip_duration"), "end_station_id", "trip_duration",
-                         F.col("name"), "trip_end_station", star.dim_stations, "station_id")
+    return _mean_minutes(star, "end_station_id", F.col("end_station_id"), "trip_end_station", F.col("name"),
+                         star.dim_stations, "station_id")
 
 
 def duration_by_rider_age(star: Star) -> DataFrame:
     """Mean ride minutes by the rider's age on the ride date."""
-    return mean_by_label(star.trips("rider_age", "trip_duration"), "rider_age", "trip_duration", F.col("__key"), "rider_age")
+    sums = star.trip_sums("start_date", by_age=True).withColumnRenamed("rider_age", "__key")
+    return mean_of_sums(sums, F.col("__key"), "rider_age")
 
 
 def duration_by_membership(star: Star) -> DataFrame:
     """Mean ride minutes by the rider's current membership flag (NULL, false, true)."""
-    return mean_by_label(star.trips("rider_id", "trip_duration"), "rider_id", "trip_duration",
-                         F.col("is_member"), "is_member", star.dim_riders, "rider_id")
+    return _mean_minutes(star, "rider_id", F.col("rider_id"), "is_member", F.col("is_member"), star.dim_riders, "rider_id")
 
 
 def duration_by_bike_type(star: Star) -> DataFrame:
     """Mean ride minutes by exact bike type text."""
-    return mean_by_label(star.trips("rideable_type", "trip_duration"), "rideable_type", "trip_duration",
-                         F.col("__key"), "rideable_type")
+    return _mean_minutes(star, "rideable_type", F.col("rideable_type"), "rideable_type")
 
 
 # ---------------------------------------------------------------- spending
@@ -136,11 +140,10 @@ def _lifetime_payments(star: Star) -> DataFrame:
 
 def _member_ride_counts(star: Star, with_duration: bool) -> DataFrame:
     """Member rides counted per rider, start month name and optionally duration, with their amount."""
-    rides = star.trips("rider_id", "start_date", "trip_duration").where(F.col("rider_id").isNotNull())
-    keys = [F.col("rider_id"), calendar_label("start_date", "MMMM").alias("month")]
+    labels = {"rider_id": F.col("rider_id"), "month": calendar_label("start_date", "MMMM")}
     if with_duration:
-        keys.append(F.col("trip_duration"))
-    counts = rides.groupBy(*keys).agg(F.count(F.lit(1)).alias("rides"))
+        labels["trip_duration"] = F.col("trip_duration")
+    counts = star.trip_sums("rider_id", "start_date", **labels).where(F.col("rider_id").isNotNull())
     counted = counts.join(_member_counts(star), "rider_id", "inner").join(_lifetime_payments(star), "rider_id", "left")
     amount = (F.col("rides") * F.col("members")).cast(T.DecimalType(20, 0)) * F.col("lifetime")
     cols = ["rider_id", "month"] + (["trip_duration"] if with_duration else [])
@@ -170,14 +173,15 @@ def member_spend_by_minutes(star: Star) -> DataFrame:
                    "rider_id", "month", "total_amount")
 
 
-def duration_by_weekday_and_hour(star: Star) -> DataFrame:
-    """Rides and mean ride minutes per weekday and start hour together (the weekly busy-hour grid)."""
-    sums = star.trips("start_date", "start_time", "trip_duration").groupBy("start_date", "start_time").agg(
-        F.count(F.lit(1)).alias("rides"), F.sum("trip_duration").alias("total"), F.count("trip_duration").alias("n"))
-    labelled = sums.select(calendar_label("start_date", "E").alias("day_of_week"),
-                           text_prefix("start_time", 2).alias("trip_start_time"), "rides", "total", "n")
-    grid = labelled.groupBy("day_of_week", "trip_start_time").agg(
-        F.sum("rides").alias("rides"), F.sum("total").alias("total"), F.sum("n").alias("n"))
-    return sort_by(grid.select("day_of_week", "trip_start_time", F.col("rides").cast(T.LongType()),
-                               half_up_ratio("total", "n").alias("avg_trip_duration")),
+def duration_by_weekday_and_hour(trips: DataFrame) -> DataFrame:
+    """Rides and mean ride minutes per weekday and start hour together (the weekly busy-hour grid).
+
+    Takes the typed trips; a trip sent several times counts once.
+    """
+    rides = trips.select("trip_id", calendar_label("started_at", "E").alias("day_of_week"),
+                         calendar_label("started_at", "HH").alias("trip_start_time"),
+                         elapsed_minutes("started_at", "ended_at").alias("minutes")).distinct()
+    grid = rides.groupBy("day_of_week", "trip_start_time").agg(
+        F.count(F.lit(1)).alias("rides"), F.sum("minutes").alias("total"), F.count("minutes").alias("n"))
+    return sort_by(grid.select("day_of_week", "trip_start_time", "rides", half_up_ratio("total", "n").alias("avg_trip_duration")),
                    "day_of_week", "trip_start_time")

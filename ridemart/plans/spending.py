@@ -9,7 +9,7 @@ copies, so per-member figures count each id once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F, types as T
+from pyspark.sql import DataFrame, Window, functions as F, types as T
 
 from ridemart.functions.calendar import age_by_year, elapsed_minutes
 from ridemart.functions.numeric import half_up_ratio, to_cents
@@ -82,10 +82,8 @@ def _distinct_payments(payments: DataFrame) -> DataFrame:
 def member_spend_vs_ride_rate(trips: DataFrame, payments: DataFrame, riders: DataFrame) -> DataFrame:
     """Per member with dated rides: rides, active months, rides per month and lifetime amount."""
     members = member_ids(riders)
-    rides = _distinct_trips(trips).groupBy("rider_id").agg(
-        F.count_distinct("trip_id").alias("rides"),
-        F.count_distinct(F.col("year"), F.col("month")).alias("active_months"),
-    )
+    monthly = _distinct_trips(trips).groupBy("rider_id", "year", "month").agg(F.count(F.lit(1)).alias("rides"))
+    rides = monthly.groupBy("rider_id").agg(F.sum("rides").alias("rides"), F.count(F.lit(1)).alias("active_months"))
     paid = _distinct_payments(payments).groupBy("rider_id").agg(F.sum("amount").alias("total"))
     out = rides.join(members, "rider_id", "left_semi").join(paid, "rider_id", "left")
     return sort_by(out.select(
@@ -116,9 +114,11 @@ def station_daily_rides(trips: DataFrame) -> DataFrame:
 
     Each ride contributes a start event and an end event; both are counted in
     one aggregation, combined map-side, so a hub station is not one hot task.
-    Events without a station id or a valid time are left out.
+    Events without a station id or a valid time are left out, and a trip sent
+    several times counts once.
     """
-    events = trips.select(F.inline(F.array(
+    rides = trips.select("trip_id", "start_station_id", "started_at", "end_station_id", "ended_at").distinct()
+    events = rides.select(F.inline(F.array(
         F.struct(F.col("start_station_id").alias("station_id"), F.to_date("started_at").alias("date"),
                  F.lit(True).alias("is_start")),
         F.struct(F.col("end_station_id").alias("station_id"), F.to_date("ended_at").alias("date"),
@@ -131,31 +131,28 @@ def station_daily_rides(trips: DataFrame) -> DataFrame:
 
 
 def member_retention_by_signup_year(riders: DataFrame) -> DataFrame:
-    """Members of each account-start year whose account is still open in each later year.
-
-    A member account is a distinct ``(rider_id, account_start, account_end)``
-    of a rider row flagged as a member with a start date. It counts in every
-    calendar year from its start year through its end year, or through the
-    latest start or end year found among all riders while it is open. Per
-    (signup_year, year): ``members`` still open, ``cohort_members`` who
-    signed up that year, and ``share`` = members / cohort_members, rounded half
-    away from zero to two places. Accounts are spread over at most one row per
-    year they are open, so the work grows with riders times years.
+    """Members of each sign-up year whose account is still open in each later year.
+
+    A member is a rider id with a start date and, in any of its rows, the member
+    flag. It signed up in the year of its first start date and left in the year
+    of its last end date, also where only a later row tells; without one it is
+    still there. Years run to the last sign-up year of all riders. Per
+    (signup_year, year): ``members`` still open, ``cohort_members`` who signed
+    up that year, and ``share`` = members / cohort_members, rounded half away
+    from zero to two places. Members are counted per start and end year before
+    they are spread over years.
     """
-    last = riders.agg(F.greatest(F.max(F.year("account_start")), F.max(F.year("account_end"))).alias("y"))
-    last_year = last.collect()[0]["y"]
-    accounts = riders.where(F.col("is_member") & F.col("rider_id").isNotNull()
-                            & F.col("account_start").isNotNull()).select(
-        "rider_id", F.year("account_start").alias("signup_year"),
-        F.coalesce(F.year("account_end"), F.lit(last_year)).alias("last_open")).distinct()
-    open_years = accounts.select(
-        "rider_id", "signup_year",
-        F.explode(F.when(F.col("last_open") >= F.col("signup_year"),
-                         F.sequence(F.col("signup_year"), F.col("last_open")))).alias("year"))
-    per_year = open_years.select("signup_year", "year", "rider_id").distinct().groupBy("signup_year", "year").agg(
-        F.count(F.lit(1)).alias("members"))
-    cohorts = accounts.select("signup_year", "rider_id").distinct().groupBy("signup_year").agg(
-        F.count(F.lit(1)).alias("cohort_members"))
-    out = per_year.join(cohorts, "signup_year", "inner")
+    accounts = riders.where(F.col("rider_id").isNotNull()).groupBy("rider_id").agg(
+        F.year(F.min("account_start")).alias("signup_year"), F.year(F.max("account_end")).alias("end_year"),
+        F.coalesce(F.max("is_member"), F.lit(False)).alias("member"))
+    spans = accounts.where(F.col("signup_year").isNotNull()).groupBy("signup_year", "end_year").agg(
+        F.count_if("member").alias("accounts"))
+    # One row per pair of years from here on.
+    spans = spans.withColumn("last_year", F.max("signup_year").over(Window.partitionBy())).withColumn(
+        "cohort_members", F.sum("accounts").over(Window.partitionBy("signup_year")))
+    last_open = F.least(F.coalesce("end_year", "last_year"), "last_year")
+    years = spans.where((F.col("accounts") > 0) & (last_open >= F.col("signup_year"))).withColumn(
+        "year", F.explode(F.sequence("signup_year", last_open)))
+    out = years.groupBy("signup_year", "year", "cohort_members").agg(F.sum("accounts").alias("members"))
     return sort_by(out.select("signup_year", "year", "members", "cohort_members",
                               half_up_ratio("members", "cohort_members").alias("share")), "signup_year", "year")

@@ -1,16 +1,9 @@
--- Member accounts per start year, counted in every year they are open.
-SELECT signup_year, year, CAST(members AS BIGINT) AS members, CAST(cohort_members AS BIGINT) AS cohort_members,
-       CAST((members * 200 + cohort_members) // (2 * cohort_members) AS DOUBLE) / 100 AS share
-FROM (SELECT a.signup_year, y.year, count(DISTINCT a.rider_id) AS members,
-             (SELECT count(DISTINCT c.rider_id) FROM s_riders c
-              WHERE c.is_member AND c.rider_id IS NOT NULL AND c.account_start IS NOT NULL
-                AND CAST(year(c.account_start) AS INTEGER) = a.signup_year) AS cohort_members
-      FROM (SELECT DISTINCT rider_id, CAST(year(account_start) AS INTEGER) AS signup_year,
-                   CAST(coalesce(year(account_end),
-                                 (SELECT greatest(max(year(account_start)), max(year(account_end))) FROM s_riders))
-                        AS INTEGER) AS last_open
-            FROM s_riders WHERE is_member AND rider_id IS NOT NULL AND account_start IS NOT NULL) a,
-           LATERAL (SELECT CAST(unnest(range(a.signup_year, a.last_open + 1)) AS INTEGER) AS year) y
-      WHERE a.last_open >= a.signup_year
-      GROUP BY 1, 2)
-ORDER BY 1, 2
+-- Members per sign-up year, counted in every year until they leave or the last sign-up year.
+WITH a AS (SELECT rider_id, CAST(year(min(account_start)) AS INTEGER) AS s, CAST(year(max(account_end)) AS INTEGER) AS e, coalesce(bool_or(is_member), false) AS m
+           FROM s_riders WHERE rider_id IS NOT NULL GROUP BY 1),
+     y AS (SELECT CAST(unnest(range((SELECT min(s) FROM a), (SELECT max(s) FROM a) + 1)) AS INTEGER) AS year),
+     c AS (SELECT s, count(*) AS n FROM a WHERE m GROUP BY 1)
+SELECT a.s AS signup_year, y.year, CAST(count(*) AS BIGINT) AS members, CAST(c.n AS BIGINT) AS cohort_members,
+       CAST((count(*) * 200 + c.n) // (2 * c.n) AS DOUBLE) / 100 AS share
+FROM a JOIN c ON a.s = c.s JOIN y ON y.year >= a.s AND (a.e IS NULL OR y.year <= a.e)
+WHERE a.m GROUP BY a.s, y.year, c.n ORDER BY 1, 2

@@ -12,8 +12,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass, fields
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from ridemart.functions.calendar import age_by_days
 from ridemart.model import FEEDS, GOLD_TABLES
 from ridemart.operators import conform, dimensional
 from ridemart.session import checkpoint_root, configure
@@ -119,6 +120,32 @@ class Star:
             out.append(c)
         return fact.select(*out)
 
+    def trip_sums(self, *columns: str, by_age: bool = False, **labels: Column) -> DataFrame:
+        """Trip fact rows reduced to ``(*labels, rides, total, n)``: rows, their minutes, and rows with minutes.
+
+        ``labels`` are expressions over ``columns``; ``by_age`` adds the label
+        ``rider_age`` and needs ``start_date``. Over a star built from the feeds,
+        trips are reduced per rider before they meet the riders, whose repeated
+        rows multiply the sums as they multiply fact rows.
+        """
+        sums = [F.count(F.lit(1)).alias("rides"), F.sum("trip_duration").alias("total"), F.count("trip_duration").alias("n")]
+        names = list(labels) + ["rider_age"] * by_age
+        if self._silver is None:
+            rows = self.trips(*dict.fromkeys([*columns, "trip_duration"]), *["rider_age"] * by_age)
+            ages = [F.col("rider_age")] * by_age
+            return rows.groupBy(*[label.alias(name) for name, label in labels.items()], *ages).agg(*sums)
+        days = [F.col("start_date").alias("__day")] * by_age
+        per_rider = dimensional.trip_values(self._silver.trips).groupBy(
+            F.col("rider_id").alias("__rider"), *[label.alias(name) for name, label in labels.items()], *days).agg(*sums)
+        birthdays = ["birthday"] * by_age
+        copies = self._silver.riders.where(F.col("rider_id").isNotNull()).groupBy(F.col("rider_id").alias("__id"), *birthdays).agg(
+            F.count(F.lit(1)).alias("__copies"))
+        joined = per_rider.join(copies, F.col("__rider") == F.col("__id"), "left")
+        if by_age:
+            joined = joined.withColumn("rider_age", age_by_days("__day", "birthday"))
+        times = F.coalesce(F.col("__copies"), F.lit(1))
+        return joined.groupBy(*names).agg(*[F.sum(F.col(c) * times).alias(c) for c in ("rides", "total", "n")])
+
     def payments(self, *columns: str) -> DataFrame:
         """Payment fact rows restricted to ``columns``; ``date`` is the payment's date."""
         if self._silver is not None and "date_id" not in columns:
@@ -134,24 +161,10 @@ class Star:
 FACT_NAMES = ("fact_trips", "fact_payments")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a feed held in fewer input splits than the cluster has cores.
-
-    Typing parses every timestamp and number, which is CPU work done in the
-    scan's tasks. A feed stored as one large row group would be typed by one
-    task; a round-robin repartition lets every core share it. A feed already
-    read in many splits, as any large feed is, is left as it is.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def read_feeds(spark: SparkSession, feeds_dir: str) -> Feeds:
-    """The four raw feeds from ``<feeds_dir>/<feed>.parquet``; trips and payments spread over the cores."""
+    """The four raw feeds from ``<feeds_dir>/<feed>.parquet``."""
     configure(spark)
-    tables = {name: spark.read.parquet(f"{feeds_dir.rstrip('/')}/{name}.parquet") for name in FEEDS}
-    return Feeds(trips=spread(tables["trips"]), payments=spread(tables["payments"]),
-                 riders=tables["riders"], stations=tables["stations"])
+    return Feeds(**{name: spark.read.parquet(f"{feeds_dir.rstrip('/')}/{name}.parquet") for name in FEEDS})
 
 
 def type_feeds(raw: Feeds) -> Feeds:

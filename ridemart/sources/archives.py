@@ -8,8 +8,9 @@ Python's ``zipfile`` and ``csv`` modules inside ``mapInArrow``, emitting
 bounded Arrow batches of records. Binding the fields to a feed's columns,
 NULL for empty fields, happens back in Spark expressions.
 
-A payload that does not open as a zip file yields one marker row with
-``readable`` false and no fields, so such archives can be listed.
+An archive is read to its end once before any record is emitted, so a damaged
+one adds no rows. Every archive yields one marker row without fields; its
+``readable`` is false for payloads that cannot be read, so they can be listed.
 """
 
 from __future__ import annotations
@@ -31,67 +32,64 @@ RECORDS_SCHEMA = T.StructType([
 RECORDS_PER_BATCH = 16384
 
 
-def unpack_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Decompress each archive and parse its CSV entry into records of text fields.
+def archive_records(archives: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Every CSV record of every archive: ``(archive_name, entry_name, readable, record_no, fields)``.
 
-    Runs inside executor tasks; it imports only the standard library and
-    pyarrow, so workers need nothing else installed.
+    Each archive also has one marker row without record_no and fields.
     """
-    import csv
-    import io
-    import zipfile
-
-    csv.field_size_limit(2**31 - 1)
-
-    out_type = pa.schema([
-        ("archive_name", pa.string()), ("entry_name", pa.string()), ("readable", pa.bool_()),
-        ("record_no", pa.int64()), ("fields", pa.list_(pa.string())),
-    ])
-
-    def flush(rows):
-        cols = list(zip(*rows))
-        return pa.RecordBatch.from_arrays([pa.array(list(c), type=t.type) for c, t in zip(cols, out_type)],
-                                          schema=out_type)
-
-    for batch in batches:
-        names = batch.column("archive_name").to_pylist()
-        entries = batch.column("entry_name").to_pylist()
-        payloads = batch.column("payload")
-        for i, name in enumerate(names):
-            payload = payloads[i].as_py()
-            entry = entries[i]
-            rows = []
-            try:
-                archive = zipfile.ZipFile(io.BytesIO(payload or b""))
-                members = archive.namelist()
-                member = entry if entry in members else (members[0] if len(members) == 1 else None)
-                if member is None:
-                    raise zipfile.BadZipFile("no CSV entry")
-                entry = entry or member
-                with archive.open(member) as raw:
-                    text = io.TextIOWrapper(raw, encoding="utf-8", errors="replace", newline="")
-                    number = 0
-                    for record in csv.reader(text, delimiter=",", quotechar='"', doublequote=True, strict=False):
-                        if not record:
-                            continue
-                        number += 1
-                        rows.append((name, entry, True, number, [f if f != "" else None for f in record]))
-                        if len(rows) >= RECORDS_PER_BATCH:
-                            yield flush(rows)
-                            rows = []
-            except (zipfile.BadZipFile, zipfile.LargeZipFile, csv.Error, OSError, EOFError, KeyError, ValueError,
-                    NotImplementedError, RuntimeError):
-                rows.append((name, entry, False, None, None))
-            if rows:
-                yield flush(rows)
 
-
-def archive_records(archives: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Every CSV record of every archive: ``(archive_name, entry_name, readable, record_no, fields)``."""
+    def unpack_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Defined here so that Spark ships its code: workers need pyarrow, not this package.
+        import csv
+        import io
+        import zipfile
+        import zlib
+
+        csv.field_size_limit(2**31 - 1)
+        out_type = pa.schema([
+            ("archive_name", pa.string()), ("entry_name", pa.string()), ("readable", pa.bool_()),
+            ("record_no", pa.int64()), ("fields", pa.list_(pa.string())),
+        ])
+
+        def flush(rows):
+            return pa.RecordBatch.from_arrays(
+                [pa.array(list(c), type=t.type) for c, t in zip(zip(*rows), out_type)], schema=out_type)
+
+        def records(archive, member):
+            with archive.open(member) as raw:
+                text = io.TextIOWrapper(raw, encoding="utf-8", errors="replace", newline="")
+                yield from filter(None, csv.reader(text, delimiter=",", quotechar='"', doublequote=True, strict=False))
+
+        for batch in batches:
+            for name, entry, payload in zip(batch.column("archive_name").to_pylist(),
+                                            batch.column("entry_name").to_pylist(), batch.column("payload")):
+                try:
+                    archive = zipfile.ZipFile(io.BytesIO(payload.as_py() or b""))
+                    members = archive.namelist()
+                    member = entry if entry in members else (members[0] if len(members) == 1 else None)
+                    if member is None:
+                        raise zipfile.BadZipFile("no CSV entry")
+                    for _ in records(archive, member):  # to its end, which also compares the checksum
+                        pass
+                except (zipfile.BadZipFile, zipfile.LargeZipFile, zlib.error, csv.Error, OSError, EOFError, KeyError,
+                        ValueError, NotImplementedError, RuntimeError):
+                    yield flush([(name, entry, False, None, None)])
+                    continue
+                entry = entry or member
+                rows = [(name, entry, True, None, None)]
+                for number, record in enumerate(records(archive, member), 1):
+                    rows.append((name, entry, True, number, [f if f != "" else None for f in record]))
+                    if len(rows) >= batch_rows:
+                        yield flush(rows)
+                        rows = []
+                if rows:
+                    yield flush(rows)
+
+    batch_rows = RECORDS_PER_BATCH
     spark = archives.sparkSession
     n = partitions or spark.sparkContext.defaultParallelism
-    spread = archives.select("archive_name", "entry_name", "payload").repartition(n, "archive_name")
-    return spread.mapInArrow(unpack_records, RECORDS_SCHEMA)
+    by_name = archives.select("archive_name", "entry_name", "payload").repartition(n, "archive_name")
+    return by_name.mapInArrow(unpack_records, RECORDS_SCHEMA)
 
 
 def bind_fields(records: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -107,10 +105,5 @@ def feed_of(entry_name: F.Column) -> F.Column:
 def zip_csv_ingest(archives: DataFrame, feed: str, columns: Sequence[str]) -> DataFrame:
     """Records of the readable archives of one feed as ``archive_name`` plus text columns."""
     chosen = archives.where(F.col("entry_name") == F.lit(f"{feed}.csv"))
-    records = archive_records(chosen).where(F.col("readable"))
+    records = archive_records(chosen).where(F.col("record_no").isNotNull())
     return bind_fields(records, columns, keep=["archive_name"])
-
-
-def unreadable_archives(records: DataFrame) -> DataFrame:
-    """Archives whose payload did not open as a zip file."""
-    return records.where(~F.col("readable")).select("archive_name", "entry_name")

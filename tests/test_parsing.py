@@ -17,7 +17,7 @@ def one(spark, expr, value, dtype="string"):
 
 
 def test_pattern_regex_is_exact():
-    assert pattern_regex("dd/MM/yyyy HH:mm") == r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\ [0-9]{2}:[0-9]{2}$"
+    assert pattern_regex("dd/MM/yyyy HH:mm") == r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\ [0-9]{2}:[0-9]{2}\z"
 
 
 @pytest.mark.parametrize("text, expected", [
@@ -94,3 +94,14 @@ def test_range_bucket_defaults_null_and_out_of_range(spark):
     df = spark.createDataFrame([("01",), ("05",), ("12",), (None,)], "m string")
     got = [r[0] for r in df.select(range_bucket("m", [(1, 3, 1), (4, 6, 2), (7, 9, 3)], 4)).collect()]
     assert got == [1, 2, 4, 4]
+
+
+def test_line_breaks_and_far_years_give_null(spark):
+    from pyspark.sql import functions as F
+
+    from ridemart.functions import calendar, parsing
+
+    row = spark.range(1).select(
+        parsing.parse_iso_date(F.lit("2021-01-05\n")).alias("a"), parsing.parse_timestamp(F.lit("05/01/2021 08:00\n")).alias("b"),
+        calendar.elapsed_minutes(F.lit("2021-01-05 08:00:00").cast("timestamp"), F.lit("9021-01-05 08:00:00").cast("timestamp")).alias("c")).first()
+    assert tuple(row) == (None, None, None)

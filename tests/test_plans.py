@@ -99,3 +99,24 @@ def test_member_reports_never_pair_rides_with_payments(star, name):
             for child in children:
                 assert any("Aggregate" in node for node in child), f"raw rows joined in {name}: {line.strip()}"
     assert checked >= 1
+
+
+RIDE_REPORTS = ["duration_by_weekday", "duration_by_hour", "duration_by_start_station", "duration_by_end_station", "duration_by_rider_age",
+                "duration_by_membership", "duration_by_bike_type", "member_spend_by_ride_month", "member_spend_by_duration", "member_spend_by_minutes"]
+
+
+@pytest.mark.parametrize("report", RIDE_REPORTS)
+def test_trips_are_reduced_before_any_join(spark, report):
+    from ridemart import jobs
+
+    from .conftest import feeds_dir
+
+    plan = getattr(jobs, report)(spark, feeds_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    depth = [len(line) - len(line.lstrip(" :+-")) for line in plan]
+    at = next(k for k, line in enumerate(plan) if "Relation" in line and "started_at" in line)
+    above = []
+    for k in range(at, -1, -1):
+        if not above or depth[k] < depth[above[-1]]:
+            above.append(k)
+    kinds = [plan[k].lstrip(" :+-").split(" ")[0] for k in above if plan[k].lstrip(" :+-").startswith(("Join", "Aggregate"))]
+    assert kinds[0] == "Aggregate"

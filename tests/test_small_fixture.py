@@ -75,5 +75,26 @@ def test_member_retention_by_signup_year(spark):
 
     riders = type_feeds(raw_feeds(spark)).riders
     got = rows(member_retention_by_signup_year(riders))
-    # Members 3 (from 2018) and 1 (from 2019) stay open through 2021, the latest account year.
-    assert got == [(2018, y, 1, 1, 1.0) for y in range(2018, 2022)] + [(2019, y, 1, 1, 1.0) for y in range(2019, 2022)]
+    # Members 3 (from 2018) and 1 (from 2019) stay open through 2020, the last sign-up year.
+    assert got == [(2018, y, 1, 1, 1.0) for y in range(2018, 2021)] + [(2019, y, 1, 1, 1.0) for y in range(2019, 2021)]
+
+
+def test_added_reports_count_trips_and_members_once(spark):
+    """Rows made up for the test: a re-sent trip, a repeated rider and an end date in the future."""
+    from ridemart.plans.spending import member_retention_by_signup_year, member_spend_vs_ride_rate, station_daily_rides
+
+    trips = spark.sql("""SELECT trip_id, 'classic' AS rideable_type, CAST(a AS timestamp) AS started_at, CAST(b AS timestamp) AS ended_at,
+                                's' AS start_station_id, e AS end_station_id, 1 AS rider_id
+                         FROM VALUES ('A', '2021-03-01 08:05:00', '2021-03-01 08:15:00', 't'), ('A', '2021-03-01 08:05:00', '2021-03-01 08:15:00', 't'),
+                                     ('B', '2021-03-08 08:50:00', '2021-03-09 08:55:00', NULL), ('C', '2021-04-05 08:00:00', NULL, 't') AS v(trip_id, a, b, e)""")
+    # Three Mondays, eight o'clock: 10 and 1445 minutes, and a ride without an end.
+    assert rows(reports.duration_by_weekday_and_hour(trips)) == [("Mon", "08", 3, 727.5)]
+    assert [(r[0], r[1].isoformat(), *r[2:]) for r in rows(station_daily_rides(trips))] == [
+        ("s", "2021-03-01", 1, 0), ("s", "2021-03-08", 1, 0), ("s", "2021-04-05", 1, 0), ("t", "2021-03-01", 0, 1)]
+    riders = spark.sql("""SELECT rider_id, CAST(a AS date) AS account_start, CAST(b AS date) AS account_end, m AS is_member
+                          FROM VALUES (1, '2019-01-01', NULL, true), (1, '2019-01-01', '2020-06-01', false), (2, '2019-05-01', '2028-01-01', true),
+                                      (3, '2021-01-01', NULL, false) AS v(rider_id, a, b, m)""")
+    # Rider 1 left in 2020, as its later row says; rider 2 stays; nobody signed up after 2021.
+    assert rows(member_retention_by_signup_year(riders)) == [(2019, 2019, 2, 2, 1.0), (2019, 2020, 2, 2, 1.0), (2019, 2021, 1, 2, 0.5)]
+    payments = spark.sql("SELECT 1 AS payment_id, date'2021-01-01' AS date, CAST(5 AS decimal(18, 2)) AS amount, 1 AS rider_id")
+    assert rows(member_spend_vs_ride_rate(trips, payments, riders)) == [(1, 3, 2, 1.5, 5.0)]

@@ -124,3 +124,28 @@ def test_very_long_fields_are_kept_whole(spark):
                                      "archive_name string, entry_name string, payload binary")
     got = zip_csv_ingest(archives, "riders", BRONZE["riders"].fieldNames()).collect()
     assert len(got) == 1 and got[0]["address"] == text
+
+
+def test_damaged_archives_add_no_rows_and_stop_nothing(spark, scratch):
+    """Uploads made up for the test: a wrong checksum, a damaged block and an empty file beside a good one."""
+    import io
+    import zipfile
+
+    from ridemart.plans.ingest import archive_bronze_load, read_rejected_archives
+
+    def packed(name, text):
+        out = io.BytesIO()
+        with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as archive:
+            archive.writestr(name, text)
+        return out.getvalue()
+
+    lines = "".join(f"A{k},classic,,,S{k % 977},S{k % 991},{k}\n" for k in range(40_000))
+    good = packed("trips.csv", lines)
+    checksum = zipfile.ZipFile(io.BytesIO(good)).infolist()[0].CRC.to_bytes(4, "little")
+    damaged = bytearray(good)
+    damaged[len(good) // 2:len(good) // 2 + 40] = bytes(40)
+    rows = [("good.zip", "trips.csv", good), ("checksum.zip", "trips.csv", good.replace(checksum, b"\0\1\2\3")),
+            ("block.zip", "trips.csv", bytes(damaged)), ("empty.zip", "riders.csv", packed("riders.csv", ""))]
+    uploads = spark.createDataFrame(rows, "archive_name string, entry_name string, payload binary")
+    assert {tuple(r) for r in archive_bronze_load(uploads, scratch).collect()} == {("trips", 40_000), ("riders", 0)}
+    assert {r.archive_name for r in read_rejected_archives(spark, scratch).collect()} == {"checksum.zip", "block.zip"}
