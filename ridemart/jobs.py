@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridemart.model import BRONZE
 from ridemart.operators import conform
-from ridemart.plans import ingest, quality, refresh, reports, spending
+from ridemart.plans import operations, ingest, quality, refresh, reports, spending
 from ridemart.plans.star import read_feeds, star_from_feeds, type_feeds
 from ridemart.session import configure, new_run_folder
 from ridemart.sources import archives
@@ -352,3 +352,23 @@ def station_daily_rides(spark: SparkSession, feeds_dir: str) -> DataFrame:
 def member_retention_by_signup_year(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Members per account-start year whose account is still open in each later year."""
     return spending.member_retention_by_signup_year(type_feeds(read_feeds(spark, feeds_dir)).riders)
+
+
+def fleet_peak_by_day(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Most bikes ridden at the same time per day, and when."""
+    return operations.fleet_peak_by_day(type_feeds(read_feeds(spark, feeds_dir)).trips)
+
+
+def station_bike_need(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Bikes and free docks each station needs at midnight, per day."""
+    return operations.station_bike_need(type_feeds(read_feeds(spark, feeds_dir)).trips)
+
+
+def station_route_times(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Rides and median minutes of every route between stations."""
+    return operations.station_route_times(type_feeds(read_feeds(spark, feeds_dir)).trips)
+
+
+def station_demand_forecast(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Forecast of the rides starting at each station on each day of the coming month."""
+    return operations.station_demand_forecast(type_feeds(read_feeds(spark, feeds_dir)).trips)
