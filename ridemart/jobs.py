@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridemart.model import BRONZE
 from ridemart.operators import conform
-from ridemart.plans import operations, ingest, quality, refresh, reports, spending
+from ridemart.plans import answers, operations, ingest, quality, refresh, reports, spending
 from ridemart.plans.star import read_feeds, star_from_feeds, type_feeds
 from ridemart.session import configure, new_run_folder
 from ridemart.sources import archives
@@ -234,9 +234,23 @@ def gold_refresh(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return refresh.gold_refresh(refresh.read_layer(spark, root, "silver"), root)
 
 
-def warehouse_refresh(spark: SparkSession, feeds_dir: str) -> DataFrame:
+def warehouse_refresh(spark: SparkSession, feeds_dir: str, warehouse: str | None = None) -> DataFrame:
     """Reset all fifteen tables, then write bronze, silver and gold; returns every table's row count."""
-    return refresh.warehouse_refresh(read_feeds(spark, feeds_dir), _warehouse_root(spark))
+    return refresh.warehouse_refresh(read_feeds(spark, feeds_dir), warehouse or _warehouse_root(spark))
+
+
+def archive_warehouse_refresh(spark: SparkSession, feeds_dir: str, warehouse: str | None = None) -> DataFrame:
+    """A warehouse refresh from the feeds and all uploaded zip archives; returns every table's row count."""
+    archives = spark.read.parquet(f"{feeds_dir.rstrip('/')}/feed_archives.parquet")
+    return refresh.archive_warehouse_refresh(read_feeds(spark, feeds_dir), archives, warehouse or _warehouse_root(spark))
+
+
+def warehouse_reports(spark: SparkSession, feeds_dir: str, warehouse: str | None = None) -> DataFrame:
+    """All business reports from the gold tables of a warehouse; without one named, of a new one from the feeds."""
+    if not warehouse:
+        warehouse = _warehouse_root(spark)
+        archive_warehouse_refresh(spark, feeds_dir, warehouse)
+    return answers.store_reports(spark, warehouse)
 
 
 def _stored_star(spark: SparkSession, feeds_dir: str):
@@ -256,26 +270,22 @@ def check_gold_schemas(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def check_report_row_counts(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Row count of each business report against its expected count."""
-    _, star = _stored_star(spark, feeds_dir)
-    return quality.check_report_row_counts(star)
+    return quality.check_report_row_counts(star_from_feeds(spark, feeds_dir))
 
 
 def check_start_hours_below_24(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Every start hour of the by-hour report is a whole number below 24."""
-    _, star = _stored_star(spark, feeds_dir)
-    return quality.check_start_hours_below_24(star)
+    return quality.check_start_hours_below_24(star_from_feeds(spark, feeds_dir))
 
 
 def check_age_bounds(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """No ride age below 5 and no age at account start above 150."""
-    _, star = _stored_star(spark, feeds_dir)
-    return quality.check_age_bounds(star)
+    return quality.check_age_bounds(star_from_feeds(spark, feeds_dir))
 
 
 def check_quarterly_total(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """The quarterly payment figures add up to the control total."""
-    _, star = _stored_star(spark, feeds_dir)
-    return quality.check_quarterly_total(star)
+    return quality.check_quarterly_total(star_from_feeds(spark, feeds_dir))
 
 
 def warehouse_checks(spark: SparkSession, feeds_dir: str) -> DataFrame:

@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridemart.model import DIMENSIONS, FEEDS, GOLD_TABLES, LAYERS, SCHEMAS
 from ridemart.operators import conform, dimensional
+from ridemart.plans.ingest import REJECTS, feed_records, rejected_archives, stage_archive_records
 from ridemart.plans.star import Feeds, Star, facts, materialized_dimensions
-from ridemart.sources.tables import empty_table, overwrite_all, row_counts, table_scan
+from ridemart.sources.tables import empty_table, overwrite_all, row_counts, table_scan, table_path
 
 
 def warehouse_reset(spark: SparkSession, root: str, fmt: str = "parquet") -> None:
@@ -73,5 +74,17 @@ def warehouse_refresh(raw: Feeds, root: str, fmt: str = "parquet") -> DataFrame:
     return row_counts(spark, root, tables, fmt, with_layer=True)
 
 
-__all__ = ["DIMENSIONS", "bronze_load", "gold_refresh", "load_star", "read_layer", "silver_refresh",
+def archive_warehouse_refresh(raw: Feeds, archives: DataFrame, root: str, fmt: str = "parquet") -> DataFrame:
+    """A warehouse refresh over the feeds and the records of every uploaded archive that can be read to its end.
+
+    Archives that cannot are listed in ``rejects/archives``. A rerun replaces
+    all tables with the same rows.
+    """
+    staged = stage_archive_records(archives, root)
+    rejected_archives(staged).write.mode("overwrite").parquet(table_path(root, REJECTS, "archives"))
+    together = Feeds(**{name: df.unionByName(feed_records(staged, name)) for name, df in raw.items()})
+    return warehouse_refresh(together, root, fmt)
+
+
+__all__ = ["DIMENSIONS", "archive_warehouse_refresh", "bronze_load", "gold_refresh", "load_star", "read_layer", "silver_refresh",
            "warehouse_refresh", "warehouse_reset"]

@@ -62,3 +62,24 @@ def test_reports_agree_over_stored_and_feed_built_stars(spark, scratch):
         a = [tuple(r) for r in getattr(reports, name)(stored).collect()]
         b = [tuple(r) for r in getattr(reports, name)(built).collect()]
         assert Counter(a) == Counter(b), name
+
+
+def test_archives_to_reports_twice(spark, scratch):
+    from ridemart import jobs
+    from ridemart.model import GOLD_TABLES
+    from ridemart.plans.answers import BY_LABEL
+
+    from .conftest import feeds_dir
+
+    folder = feeds_dir("odd")
+    first = {tuple(r) for r in jobs.archive_warehouse_refresh(spark, folder, scratch).collect()}
+    tables = {name: Counter(map(str, table_scan(spark, scratch, "gold", name).collect())) for name in GOLD_TABLES}
+    plain = {tuple(r)[:2]: r.row_count for r in jobs.warehouse_refresh(spark, folder).collect()}
+    loaded = {r.table_name: r.row_count for r in jobs.archive_bronze_load(spark, folder).collect()}
+    assert {r[1]: r[2] for r in first if r[0] == "bronze"} == {n: plain["bronze", n] + loaded.get(n, 0) for n in ("trips", "payments", "riders", "stations")}
+    assert first == {tuple(r) for r in jobs.archive_warehouse_refresh(spark, folder, scratch).collect()} and len(first) == 15
+    assert tables == {name: Counter(map(str, table_scan(spark, scratch, "gold", name).collect())) for name in GOLD_TABLES}
+    answers = jobs.warehouse_reports(spark, folder, scratch).collect()
+    assert {r.report for r in answers} == {*BY_LABEL, "member_spend_by_ride_month", "member_spend_by_minutes"}
+    by_year = spark.read.parquet(f"{scratch}/reports/spend_by_year").collect()
+    assert {(r.label, r.value) for r in answers if r.report == "spend_by_year"} == {tuple(r) for r in by_year}
