@@ -24,11 +24,11 @@ from ridemart.functions.calendar import (
     range_bucket,
     text_prefix,
 )
-from ridemart.functions.numeric import half_up_ratio, round_half_up, to_cents
+from ridemart.functions.numeric import half_up_ratio, to_cents
 
 __all__ = [
     "age_by_days", "age_by_year", "calendar_label", "date_of", "elapsed_minutes",
     "half_up_ratio", "minute_of_day", "parse_by_type", "parse_decimal", "parse_flag",
     "parse_float", "parse_int", "parse_iso_date", "parse_timestamp", "pattern_regex",
-    "range_bucket", "round_half_up", "text_prefix", "to_cents",
+    "range_bucket", "text_prefix", "to_cents",
 ]

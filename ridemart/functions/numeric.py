@@ -37,8 +37,3 @@ def half_up_ratio(numerator: Column | str, denominator: Column | str, places: in
     units = F.call_function("div", scaled * 2 + den_scaled, den_scaled * 2)
     signed = F.when(num < 0, -units).otherwise(units)
     return F.when(den > 0, signed.cast(T.DoubleType()) / F.lit(float(10 ** places)))
-
-
-def round_half_up(c: Column | str, places: int = 2) -> Column:
-    """Round a decimal half away from zero and return a double."""
-    return F.round(_col(c), places).cast(T.DoubleType())

@@ -8,7 +8,6 @@ join partitions (a hub station or a guest rider can hold a large share of rows).
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -71,12 +70,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder under the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/ridemart-{purpose}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(uri: str) -> str:
-    """Strip a ``file:`` scheme so Python code can address a local folder."""
-    if uri.startswith("file:"):
-        uri = uri[len("file:"):]
-        while uri.startswith("//"):
-            uri = uri[1:]
-    return os.path.abspath(uri)
