@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ridemart.model import BRONZE
-from ridemart.operators import conform
+from ridemart.operators import conform, dimensional
 from ridemart.plans import answers, operations, ingest, quality, refresh, reports, spending
 from ridemart.plans.star import read_feeds, star_from_feeds, type_feeds
 from ridemart.session import configure, new_run_folder
@@ -66,7 +66,7 @@ def trip_parse_rejects(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def dim_bikes(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Bike type dimension: the distinct exact bike type texts, numbered with NULL first."""
-    return star_from_feeds(spark, feeds_dir).dim_bikes
+    return dimensional.dim_bikes(type_feeds(read_feeds(spark, feeds_dir)).trips)
 
 
 def dim_dates(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -76,7 +76,7 @@ def dim_dates(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def dim_times(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Minute-of-day dimension: every HH:mm of a trip start or end, numbered with NULL first."""
-    return star_from_feeds(spark, feeds_dir).dim_times
+    return dimensional.dim_times(type_feeds(read_feeds(spark, feeds_dir)).trips)
 
 
 def dim_riders(spark: SparkSession, feeds_dir: str) -> DataFrame:
