@@ -19,6 +19,7 @@ import re
 import struct
 import zlib
 from collections.abc import Iterator
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -39,8 +40,8 @@ CODE_LIMIT = 18
 #: Ids in one row of the stored blocks at most, unless a single document has more.
 IDS_PER_ROW = 2_000_000
 REMEMBERED_PIECES = 1_000_000
-#: A space inside or at the end of a longer run of white space: such runs form tokens of their own.
-WIDE_SPACE = re.compile(r"\s (?:\s|\Z)")
+#: White space that may form tokens of several characters.
+WIDE_SPACE = re.compile(r"\s\s(?:\s|\Z)")
 #: How byte-level tokenizers cut text into words.
 BYTE_LEVEL_WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
@@ -49,9 +50,10 @@ class PieceTokenizer:
     """Token ids of texts as bytes, from a tokenizer of the tokenizers library.
 
     Byte-level tokenizers whose words take one leading space along never join
-    tokens across a space, so the pieces between spaces go to the tokenizer's
-    model once and are remembered. Texts with wider white space or a special
-    token's string, and all texts of other tokenizers, go to the library whole.
+    tokens across a space or a line's end, so the pieces between these go to the
+    tokenizer's model once and are remembered. Texts with wider white space or a
+    special token's string, and all texts of other tokenizers, go to the library
+    whole.
     """
 
     def __init__(self, tokenizer_json: str, kind: str) -> None:
@@ -68,26 +70,37 @@ class PieceTokenizer:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind).tobytes()
 
     def piece(self, piece: str) -> bytes:
-        """The ids of a stretch that begins at a space or the text's start and goes on to the next space."""
-        words = (word.encode().decode("latin-1").translate(self.letters) for word in BYTE_LEVEL_WORDS.findall(piece))
-        ids = [token.id for word in words for token in self.model.tokenize(word)]
-        return struct.pack(f"<{len(ids)}{'H' if self.kind == '<u2' else 'I'}", *ids)
+        """The ids of a stretch that goes on to the next space or line's end and may begin with a space."""
+        if (found := self.pieces.get(piece)) is not None:
+            return found
+        stem = piece.rstrip(punctuation)
+        if stem != piece and stem[-1:].isalpha():  # no token joins a letter and the signs after it
+            ids = self.piece(stem) + self.piece(piece[len(stem):])
+        else:
+            words = [piece] if piece.removeprefix(" ").isalpha() else BYTE_LEVEL_WORDS.findall(piece)
+            found = [token.id for word in words for token in self.model.tokenize(self.spelled(word))]
+            ids = struct.pack(f"<{len(found)}{'H' if self.kind == '<u2' else 'I'}", *found)
+        self.pieces[piece] = ids
+        return ids
+
+    def spelled(self, word: str) -> str:
+        """A word in the characters that stand for its bytes."""
+        if word.removeprefix(" ").isalpha() and word.isascii():
+            return word.replace(" ", self.letters[32])
+        return word.encode().decode("latin-1").translate(self.letters)
 
     def text(self, text: str) -> bytes:
         """The ids of a whole text."""
         if not self.in_pieces or WIDE_SPACE.search(text) or any(mark in text for mark in self.marks):
             return self.whole(text)
-        pieces, known = text.replace(" ", "\0 ").split("\0"), self.pieces
+        pieces, known = text.replace("\n", "\0\n\0").replace(" ", "\0 ").split("\0"), self.pieces
         try:
             return b"".join(map(known.__getitem__, pieces))
         except KeyError:
             pass
         if len(known) > REMEMBERED_PIECES:
             known.clear()
-        for piece in pieces:
-            if piece not in known:
-                known[piece] = self.piece(piece)
-        return b"".join(map(known.__getitem__, pieces))
+        return b"".join(map(self.piece, pieces))
 
 
 def token_ids(docs: DataFrame, tokenizer_json: str, end_id: int, kind: str) -> DataFrame:
