@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridemart.model import BRONZE
 from ridemart.operators import conform, dimensional
-from ridemart.plans import answers, operations, ingest, quality, refresh, reports, spending
+from ridemart.plans import answers, erasure, operations, ingest, quality, refresh, reports, spending
 from ridemart.plans.star import read_feeds, star_from_feeds, type_feeds
 from ridemart.session import configure, new_run_folder
 from ridemart.sources import archives
@@ -253,6 +253,14 @@ def warehouse_reports(spark: SparkSession, feeds_dir: str, warehouse: str | None
     return answers.store_reports(spark, warehouse)
 
 
+def rider_data_erasure(spark: SparkSession, feeds_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Erase names, addresses and birthdays of riders gone before 2020 from a warehouse; without one named, from a new one."""
+    if not warehouse:
+        warehouse = _warehouse_root(spark)
+        warehouse_refresh(spark, feeds_dir, warehouse)
+    return erasure.erase_due_riders(spark, warehouse)
+
+
 def _stored_star(spark: SparkSession, feeds_dir: str):
     """Gold tables refreshed from the typed feeds into a new folder, read back."""
     root = _warehouse_root(spark)

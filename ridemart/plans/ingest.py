@@ -8,27 +8,49 @@ table and the list of unreadable archives be written from one stored copy.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from ridemart.model import BRONZE, FEEDS
-from ridemart.sources.archives import archive_records, bind_fields, feed_of
+from ridemart.sources.archives import RECORDS_SCHEMA, archive_records, bind_fields, feed_of
 from ridemart.sources.tables import overwrite_all, row_counts, table_path, table_scan
 
 STAGING = "staging"
 REJECTS = "rejects"
+STAGED = T.StructType([*RECORDS_SCHEMA.fields, T.StructField("feed", T.StringType()), T.StructField("part", T.StringType())])
+
+
+def write_records(records: DataFrame, path: str) -> None:
+    """Store archive records in one part for each feed, so that one is read without the others."""
+    part = F.when(F.col("feed").isin(*FEEDS), F.col("feed")).otherwise("other")
+    records.withColumn("part", part).write.mode("overwrite").partitionBy("part").parquet(path)
+
+
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """Stored archive records, with the ``part`` they are in."""
+    return spark.read.schema(STAGED).parquet(path)
+
+
+def staged_loads(spark: SparkSession, root: str) -> list[str]:
+    """Paths below ``root`` of the archive records that loads have stored, one for each load."""
+    try:
+        stored = spark.read.schema(STAGED).option("recursiveFileLookup", "true").parquet(f"{root.rstrip('/')}/{STAGING}")
+        load = F.regexp_extract("_metadata.file_path", f".*/({STAGING}/[^/]+)/part=", 1)
+        return sorted(row.load for row in stored.select(load.alias("load")).distinct().collect())
+    except AnalysisException:  # no archives were ever loaded
+        return []
 
 
 def stage_archive_records(archives: DataFrame, root: str, name: str = "archive_records") -> DataFrame:
     """Unpack every archive into a stored staging table and return it read back."""
     path = table_path(root, STAGING, name)
-    records = archive_records(archives).withColumn("feed", feed_of(F.col("entry_name")))
-    records.write.mode("overwrite").parquet(path)
-    return archives.sparkSession.read.parquet(path)
+    write_records(archive_records(archives).withColumn("feed", feed_of(F.col("entry_name"))), path)
+    return read_records(archives.sparkSession, path)
 
 
 def feed_records(staged: DataFrame, feed: str) -> DataFrame:
     """The bronze rows of one feed from staged archive records."""
-    rows = staged.where(F.col("record_no").isNotNull() & (F.col("feed") == F.lit(feed)))
+    rows = staged.where(F.col("record_no").isNotNull() & (F.col("part") == F.lit(feed)))
     return bind_fields(rows, BRONZE[feed].fieldNames())
 
 

@@ -20,8 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types a
 from pyspark.sql.streaming import StreamingQuery
 
 from ridemart.model import FEEDS
-from ridemart.plans.ingest import feed_records
-from ridemart.sources.archives import archive_records, feed_of
+from ridemart.plans.ingest import feed_records, stage_archive_records
 from ridemart.sources.tables import table_path
 
 ARCHIVE_SCHEMA = T.StructType([
@@ -70,10 +69,7 @@ def load_archive_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     if ledger is not None:
         earlier = ledger.where(F.col("load_batch") < batch_id).select("archive_name")
         uploads = uploads.join(earlier, "archive_name", "left_anti")
-    staged_path = table_path(root, "staging", f"stream_batch={batch_id}")
-    archive_records(uploads).withColumn("feed", feed_of(F.col("entry_name"))).write.mode("overwrite").parquet(
-        staged_path)
-    staged = spark.read.parquet(staged_path)
+    staged = stage_archive_records(uploads, root, f"stream_batch={batch_id}")
     for feed in FEEDS:
         _write_batch(feed_records(staged, feed), table_path(root, "bronze", feed), batch_id)
     loaded = staged.groupBy("archive_name", "entry_name", "readable", "feed").agg(
