@@ -11,7 +11,8 @@ from pyspark.sql.types import DataType
 
 from ridemart.session import checkpoint_root
 
-DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+#: Rows of one key that may meet in one task of a join.
+ROWS_TOGETHER = 1_000_000
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -25,6 +26,18 @@ def cut_lineage(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def join_counted(rows: DataFrame, lookup: DataFrame, key: str, together: int = ROWS_TOGETHER) -> DataFrame:
+    """Inner join of rows to a lookup that has one row for each key and ``n``, the number of rows with that key.
+
+    Rows of a key with over ``together`` of them stay where they are and its
+    lookup row is broadcast; of such keys there are at most the number of all
+    rows / ``together``. All other rows are shuffled by key.
+    """
+    frequent = F.broadcast(lookup.where(F.col("n") > together))
+    others = rows.join(frequent.select(key), key, "left_anti").join(lookup.where(F.col("n") <= together), key)
+    return rows.join(frequent, key).unionByName(others)
+
+
 def type_of(frame: DataFrame, column: str) -> str:
     """A column's type as DDL text, for the schema of a mapped result."""
     kind: DataType = frame.schema[column].dataType

@@ -20,7 +20,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridemart.llm.common import cut_lineage, in_slices, texts_in, type_of
+from ridemart.llm.common import cut_lineage, in_slices, join_counted, texts_in, type_of
 
 #: Bits of each filter, as a power of two: 8 MB.
 FILTER_BITS = 26
@@ -110,9 +110,9 @@ def drop_repeated_lines(docs: DataFrame, least_length: int = 10) -> DataFrame:
                                                   pa.array([places[k] for k in hits], pa.int64())], names=["line", "place"])
 
     suspects = cut_lineage(docs.select("text", "place").mapInArrow(suspect, "line binary, place long"))
-    shared = (suspects.groupBy("line").agg(F.min("place").alias("first"), F.max("place").alias("last"))
-              .where("first < last").select("line", "first"))
-    dropped = suspects.join(shared, "line").where("place > first").groupBy("place").agg(F.collect_set("line").alias("lines"))
+    shared = (suspects.groupBy("line").agg(F.min("place").alias("first"), F.max("place").alias("last"), F.count("*").alias("n"))
+              .where("first < last").select("line", "first", "n"))
+    dropped = join_counted(suspects, shared, "line").where("place > first").groupBy("place").agg(F.collect_set("line").alias("lines"))
 
     def rebuild(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):

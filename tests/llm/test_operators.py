@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ridemart.llm import contamination, huffman, licenses, line_dedup, mixture, near_duplicates, quality, token_counts, token_files, top_scores, warc
+from ridemart.llm.common import join_counted
 from ridemart.llm.components import components
 from ridemart.session import new_run_folder
 
@@ -96,6 +97,13 @@ def test_lines_stay_in_the_first_document(docs):
         assert (row.n_lines, row.n_dropped, row.text) == (len(lines), len(lines) - len(kept), "\n".join(kept))
 
 
+def test_rows_of_frequent_keys_are_joined_too(spark):
+    rows = spark.createDataFrame([(k % 7 if k % 2 else 0, k) for k in range(90)] + [(None, 1), (50, 2)], "key long, value long")
+    lookup = rows.where("key < 50").groupBy("key").agg(F.count("*").alias("n"), F.max("value").alias("top"))
+    found = [join_counted(rows, lookup, "key", together).select("key", "value", "n", "top") for together in (0, 10, 1000)]
+    assert len({tuple(sorted(map(tuple, frame.collect()))) for frame in found}) == 1 and found[1].count() == 90
+
+
 def test_groups_follow_linked_fingerprints(spark):
     rng = random.Random(5)
     base = prose(7, 300).split(" ")
