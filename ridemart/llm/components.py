@@ -5,21 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridemart.llm.common import cut_lineage
+from ridemart.llm.common import cut_lineage, join_counted
 
 
 def _lower_to_least(edges: DataFrame) -> DataFrame:
     """Tie every node and its smaller neighbours to the least of them. ``edges``: (node, other), other < node."""
-    least = edges.groupBy("node").agg(F.min("other").alias("least"))
-    tied = edges.join(least, "node").where("other > least").select(F.col("other").alias("node"), F.col("least").alias("other"))
+    least = edges.groupBy("node").agg(F.min("other").alias("least"), F.count("*").alias("n"))
+    tied = join_counted(edges, least, "node").where("other > least").select(F.col("other").alias("node"), F.col("least").alias("other"))
     return tied.union(least.select("node", F.col("least").alias("other"))).distinct()
 
 
 def _raise_to_least(edges: DataFrame) -> DataFrame:
     """Tie the greater neighbours of every node to the least of the node and its neighbours."""
     both = edges.union(edges.select("other", "node"))
-    least = both.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("least"))
-    return (both.where("other > node").join(least, "node")
+    least = both.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("least"), F.count("*").alias("n"))
+    return (join_counted(both.where("other > node"), least, "node")
             .select(F.col("other").alias("node"), F.col("least").alias("other")).distinct())
 
 
@@ -29,8 +29,8 @@ def components(edges: DataFrame) -> DataFrame:
     ``edges`` has two columns of one orderable type; direction, repeats, loops
     and rows with NULL don't matter. Stars are drawn around least neighbours, in
     turn among greater and smaller ones, until nothing changes; the number of
-    turns grows with the logarithm of the longest chain. Hot nodes are combined
-    before each shuffle and only meet one row in a join.
+    turns grows with the logarithm of the longest chain. Edges of a node with very
+    many are combined before they are shuffled, and never gathered in one task.
     """
     a, b = edges.columns
     current = (edges.where(F.col(a) != F.col(b))
@@ -42,6 +42,6 @@ def components(edges: DataFrame) -> DataFrame:
         if state == before or not state[0]:
             break
         before = state
-        current = cut_lineage(_lower_to_least(_raise_to_least(current)))
+        current = cut_lineage(_lower_to_least(cut_lineage(_raise_to_least(current))))
     pairs = current.select("node", F.col("other").alias("component"))
     return pairs.union(pairs.select("component", "component").distinct())
