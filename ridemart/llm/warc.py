@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridemart.llm.common import type_of
+from ridemart.llm.common import cut_lineage, type_of
 
 LINE = "\r\n"
 HTTP_HEAD = f"HTTP/1.1 200 OK{LINE}Content-Type: text/html; charset=utf-8{LINE}{LINE}"
@@ -43,7 +43,8 @@ def page_records(pages: DataFrame, least_bytes: int = 0, date: str = "2000-01-01
     """(record): every page as the text of a WARC record, up to the blank lines that end it."""
     payload = F.coalesce("html", F.lit(""))
     own = pages.select("page_id", "url", payload.alias("payload"), base32_sha1(payload).alias("digest"))
-    newest = own.groupBy("digest").agg(F.max("page_id").alias("response_id"))
+    # Stored first, so that the join can split a payload that very many pages share over several tasks.
+    newest = cut_lineage(own.groupBy("digest").agg(F.max("page_id").alias("response_id")))
     size = F.octet_length("payload")
     revisit = (size >= least_bytes) & F.coalesce(~F.col("page_id").eqNullSafe(F.col("response_id")), F.lit(False))
     head = F.lit(HTTP_HEAD)
