@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridemart.llm.common import cut_lineage, in_slices, texts_in, type_of
+from ridemart.llm.common import cut_lineage, in_slices, join_counted, texts_in, type_of
 from ridemart.llm.components import components
 from ridemart.llm.simhash import SEED, fingerprint, shingle_hashes, words_of
 
@@ -145,6 +145,6 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, radius: int =
     least = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least"))
     named = least.join(linked, least.fingerprint == linked.node, "left").select(
         "fingerprint", "least", F.coalesce("component", "fingerprint").alias("component"))
-    groups = named.groupBy("component").agg(F.min("least").alias("component_id"))
-    of_print = named.join(groups, "component").select("fingerprint", "component_id")
+    groups = named.groupBy("component").agg(F.min("least").alias("component_id"), F.count("*").alias("n"))
+    of_print = join_counted(named, groups, "component").select("fingerprint", "component_id")
     return prints.join(of_print, "fingerprint").select("doc_id", "fingerprint", "component_id")
