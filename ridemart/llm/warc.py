@@ -30,6 +30,8 @@ HTTP_HEAD = f"HTTP/1.1 200 OK{LINE}Content-Type: text/html; charset=utf-8{LINE}{
 MEMBER_HEAD = "<4sIBBHccHI"
 EMPTY = b"\x03\x00"
 INFLATE_STEP = 1 << 20
+#: Rewritten members are handed on to the writer once they have so many bytes.
+BYTES_TOGETHER = 1 << 20
 
 
 def base32_sha1(content: Column) -> Column:
@@ -124,9 +126,16 @@ def normalise_archives(spark: SparkSession, source: str, path: str) -> str:
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for content in batch.column("content"):
+                members, size = [], 0
                 for record in records_in(inflated(content.as_py())):
                     # The writer ends each row with a zero byte, which is the last one of the member.
-                    yield pa.RecordBatch.from_pydict({"member": pa.array([member(record)[:-1]], pa.binary())})
+                    members.append(member(record)[:-1])
+                    size += len(members[-1])
+                    if size >= BYTES_TOGETHER:
+                        yield pa.RecordBatch.from_arrays([pa.array(members, pa.binary())], names=["member"])
+                        members, size = [], 0
+                if members:
+                    yield pa.RecordBatch.from_arrays([pa.array(members, pa.binary())], names=["member"])
 
     archives = spark.read.format("binaryFile").load(source).select("content")
     members = archives.mapInArrow(rewrite, "member binary")
