@@ -80,13 +80,14 @@ class Compressors:
         return (sizes[2] - sizes[1]) / sizes[0] if sizes[0] else 0.0
 
 
-def fit_curve(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of a logistic curve by Newton's method, with a slight pull of the slope to 0."""
+def fit_curve(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
+    """Slope and offset of a logistic curve over weighted points by Newton's method, with a slight pull of the slope to 0."""
     slope = offset = 0.0
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(slope * x + offset, -30, 30)))
-        w = np.maximum(p * (1 - p), 1e-9)
-        gradient = np.array([((y - p) * x).sum() - 1e-3 * slope, (y - p).sum() - 1e-3 * offset])
+        w = weight * np.maximum(p * (1 - p), 1e-9)
+        missed = weight * (y - p)
+        gradient = np.array([(missed * x).sum() - 1e-3 * slope, missed.sum() - 1e-3 * offset])
         hessian = np.array([[(w * x * x).sum() + 1e-3, (w * x).sum()], [(w * x).sum(), w.sum() + 1e-3]])
         step = np.linalg.solve(hessian, gradient)
         slope, offset = slope + step[0], offset + step[1]
@@ -99,15 +100,17 @@ def fit_quality(docs: DataFrame, labels: DataFrame, texts_per_class: int = TEXTS
     """Fit the model on at most ``texts_per_class`` labelled texts of each class.
 
     Held-out documents are never used. Every third text is kept from the
-    dictionaries and fits the curve. NULL labels and texts are passed over; with
+    dictionaries and fits the curve, in which each class weighs as much as it has
+    among all labels, however few of its texts are read. NULL labels and texts are passed over; with
     labels of one class only, or none, every text gets that class's share of the
     labels (one half without labels).
     """
-    known = labels.where(F.col("quality").isin(0, 1) & ~held_out(F.col("doc_id"))).select("doc_id", "quality")
+    known = labels.where(F.col("quality").isin(0, 1) & ~held_out(F.col("doc_id"))).select("doc_id", "quality").distinct()
+    labelled = {row["quality"]: row["count"] for row in known.groupBy("quality").count().collect()}
     texts = docs.where(F.length("text") > 0).select("doc_id", "text")
     sample: dict[int, list[bytes]] = {}
     for quality in (0, 1):
-        chosen = (known.where(F.col("quality") == quality).select("doc_id").distinct()
+        chosen = (known.where(F.col("quality") == quality).select("doc_id")
                   .orderBy(F.xxhash64("doc_id"), "doc_id").limit(texts_per_class))
         rows = texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "text").collect()
         sample[quality] = [row.text.encode() for row in sorted(rows)]
@@ -117,8 +120,11 @@ def fit_quality(docs: DataFrame, labels: DataFrame, texts_per_class: int = TEXTS
         good = bad = b""
     compressors = Compressors(good, bad)
     x = np.array([compressors.difference(text) for q in (0, 1) for text in fitting[q]])
-    y = np.repeat([0.0, 1.0], [len(fitting[0]), len(fitting[1])])
-    return QualityModel(good, bad, *fit_curve(x, y))
+    sizes = [len(fitting[0]), len(fitting[1])]
+    # Texts found for a class stand for all of its labels, those beyond the sample included.
+    shares = [len(sample[q]) * max(1.0, labelled.get(q, 0) / texts_per_class) for q in (0, 1)]
+    weight = np.repeat([share / max(1, size) for share, size in zip(shares, sizes)], sizes)
+    return QualityModel(good, bad, *fit_curve(x, np.repeat([0.0, 1.0], sizes), weight / weight.mean() if len(weight) else weight))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:

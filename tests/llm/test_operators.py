@@ -227,6 +227,13 @@ def test_quality_holds_on_labels_never_seen(spark):
     assert sum((row.quality_score >= 0.5) == (row.doc_id % 4 > 0) for row in unseen) > 0.97 * len(unseen)
 
 
+def test_quality_keeps_the_share_of_good_labels_in_small_samples(spark):
+    docs = spark.createDataFrame([(k, prose(k, 40)) for k in range(1500)], "doc_id long, text string")
+    labels = spark.createDataFrame([(k, int(k % 10 > 0)) for k in range(1500)], "doc_id long, quality int")  # the texts don't tell
+    scores = [row.quality_score for row in quality.score_quality(docs, quality.fit_quality(docs, labels, texts_per_class=60)).collect()]
+    assert sum(scores) / len(scores) == pytest.approx(0.9, abs=0.05) and sum(score >= 0.5 for score in scores) > 0.95 * len(scores)
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs.where("false")
     empty = spark.createDataFrame([], "page_id long, url string, html string, item_id long, text string, vec_id long, embedding array<float>, doc_id long, quality int")
