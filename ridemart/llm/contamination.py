@@ -5,7 +5,7 @@ fingerprint is looked up among the items of its length: fingerprints are cut
 into blocks, and within the radius at least one block differs in very few bits,
 so an index over all such variants of each block misses nothing. Candidates are
 verified by the exact similarity of their word shingles, weighted by how often
-they occur.
+they occur. A document shorter than an item is one window as a whole.
 
 Only windows that could pass are fingerprinted: enough of their shingles must
 occur in some item of their length. This rules out no match, and almost every
@@ -86,8 +86,9 @@ def benchmark_items(benchmark: DataFrame) -> DataFrame:
 
 
 def similar_windows(docs: DataFrame, sought: dict[int, np.ndarray], similarity: float) -> DataFrame:
-    """(doc_id, first_word, n_words, print, shingles) of windows that share enough shingles with items of their length.
+    """(doc_id, first_word, n_words, print, shingles) of windows that share enough shingles with items of n_words words.
 
+    Windows have n_words words too, or those of the whole document if it has fewer.
     ``sought``: the items' shingle hashes by the items' number of words.
     """
     widths = {width: [n for n in sought if min(n, SHINGLE_WORDS) == width] for width in {min(n, SHINGLE_WORDS) for n in sought}}
@@ -108,11 +109,11 @@ def similar_windows(docs: DataFrame, sought: dict[int, np.ndarray], similarity:
                     if len(maybe):
                         maybe = maybe[among(own[maybe], wanted[width])]
                     for n in lengths if len(maybe) else ():
-                        size = n - width + 1
+                        size = min(n - width + 1, len(own))
                         hits = maybe[among(own[maybe], sought[n])]
-                        # Of two windows of one size, this many shingles are common at the least similarity.
-                        need = ceil(2 * similarity * size / (1 + similarity) - 1e-9)
-                        if len(hits) < need or len(words) < n:
+                        # This many shingles of a window and an item are common at the least similarity.
+                        need = ceil(similarity * (size + n - width + 1) / (1 + similarity) - 1e-9)
+                        if len(hits) < need:
                             continue
                         before = np.zeros(len(own) + 1, np.int64)
                         before[hits + 1] = 1
@@ -141,8 +142,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8)
     shingles of five, items of fewer words as a whole. Fingerprints may differ
     in up to 23 of 64 bits, far beyond what this similarity brings about.
     NULL or empty texts match nothing; rows that share an id are reported as
-    one; a document shorter than an item cannot contain it. Other columns are
-    not read.
+    one. A document shorter than an item is compared as a whole, and n_words is
+    its own number of words. Other columns are not read.
     """
     items = cut_lineage(benchmark_items(benchmark))
     passes = ceil((items.agg(F.sum("n_words")).first()[0] or 0) / WORDS_PER_PASS)
@@ -165,6 +166,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8)
     matches = (found.select("*", cut).join(index, ["n_words", "block", "bits"]).where(close)
                .withColumn("similarity", common / (F.size("shingles") + F.size("item_shingles") - common))
                .where(F.col("similarity") >= similarity))
-    best = F.max(F.struct("similarity", (-F.col("first_word")).alias("back"), "n_words"))
+    n_words = F.size("shingles") + F.least("n_words", F.lit(SHINGLE_WORDS)) - 1
+    best = F.max(F.struct("similarity", (-F.col("first_word")).alias("back"), n_words.alias("n_words")))
     return matches.groupBy("doc_id", "item_id").agg(best.alias("best")).select(
         "doc_id", "item_id", "best.similarity", (-F.col("best.back")).alias("first_word"), "best.n_words")

@@ -144,6 +144,15 @@ def test_benchmark_items_are_found_in_place(spark):
     assert {r.doc_id: round(r.similarity, 3) for r in found} == {2: 1.0, 3: 1.0, 4: round(25 / 27, 3)}
 
 
+def test_documents_shorter_than_an_item_are_compared_as_a_whole(spark):
+    item = [f"q{k}" for k in range(50)]
+    texts = [item[:49], item[1:], item[:30], item[:48] + ["other"], item, item[:3]]
+    found = contamination.contaminated(spark.createDataFrame([(k, " ".join(text)) for k, text in enumerate(texts)], "doc_id long, text string"),
+                                       spark.createDataFrame([(1, " ".join(item)), (2, "q0 q1 q2 q3")], "item_id long, text string")).where("item_id = 1").collect()
+    assert {(r.doc_id, round(r.similarity, 3), r.first_word, r.n_words) for r in found} == {
+        (0, round(45 / 46, 3), 0, 49), (1, round(45 / 46, 3), 0, 49), (3, round(44 / 47, 3), 0, 49), (4, 1.0, 0, 50)}
+
+
 def test_top_scores_are_exact(spark):
     rng = np.random.default_rng(3)
     rows = [(k, [float(x) for x in rng.normal(size=9 - k % 2)]) for k in range(300)] + [(400, None), (401, [1.0, None]), (402, [float("nan")]), (403, []), (7, [9.0])]
