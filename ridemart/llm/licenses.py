@@ -4,7 +4,9 @@ Every run of words in a text is looked up among the runs of the licence
 templates. A match votes for a diagonal: its place in the text less its place in
 the template. Votes on one diagonal belong to one occurrence; for notices,
 diagonals next to each other are merged, which bridges inserted or missing
-words. An occurrence counts once its votes cover enough of the template.
+words. Between its first and last vote, an occurrence is then compared word by
+word, so that a replaced word costs one run and not all that it is part of. It
+counts once enough of the template is found.
 
 Short phrases vote by pairs of words and must occur word for word; notices vote
 by runs of four words. Everything here is plain DataFrame functions.
@@ -40,7 +42,7 @@ NO_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 RUN = 4
 #: Diagonals of a notice at most this far apart are one occurrence.
 NEAR = 3
-#: Share of a notice's runs that must be found.
+#: Share of a notice's runs that must be found, less one for each word between them that differs.
 COVERED = 0.7
 
 
@@ -55,14 +57,14 @@ def runs(words: Column, at: Column) -> list[Column]:
 
 
 def template_runs(spark: SparkSession) -> DataFrame:
-    """(template, label, is_phrase, n_runs, place, pair, rest): what the templates' runs look like, by place."""
+    """(template, wording, label, is_phrase, n_runs, place, pair, word_a, word_b, rest): what the templates' runs look like, by place."""
     rows = [F.struct(F.lit(text).alias("template"), F.lit(label).alias("label"), F.lit(phrase).alias("is_phrase"))
             for texts, phrase in ((PHRASES, True), (NOTICES, False)) for text, label in texts.items()]
     words = spark.range(1).select(F.inline(F.array(*rows))).withColumn("words", F.split("template", " "))
     n_runs = F.size("words") - F.when(F.col("is_phrase"), 1).otherwise(RUN - 1)
     at = words.withColumn("n_runs", n_runs).withColumn("place", F.explode(F.sequence(F.lit(0), F.col("n_runs") - 1)))
     a, b, c, d = runs(F.col("words"), F.col("place"))
-    return at.select("template", "label", "is_phrase", "n_runs", "place", F.xxhash64(a, b).alias("pair"), a.alias("word_a"), b.alias("word_b"),
+    return at.select("template", F.col("words").alias("wording"), "label", "is_phrase", "n_runs", "place", F.xxhash64(a, b).alias("pair"), a.alias("word_a"), b.alias("word_b"),
                      F.when(~F.col("is_phrase"), F.concat_ws(" ", c, d)).alias("rest"))
 
 
@@ -71,18 +73,23 @@ def occurrences(docs: DataFrame) -> DataFrame:
     words = docs.select("doc_id", F.xxhash64("text").alias("print"), words_of(F.col("text")).alias("words")).where(F.size("words") > 1)
     at = words.select("doc_id", "print", "words", F.explode(F.sequence(F.lit(0), F.size("words") - 2)).alias("at"))
     a, b, c, d = runs(F.col("words"), F.col("at"))
-    text_runs = at.select("doc_id", "print", "at", F.xxhash64(a, b).alias("pair"), a.alias("a"), b.alias("b"), F.concat_ws(" ", c, d).alias("next"))
+    text_runs = at.select("doc_id", "print", "words", "at", F.xxhash64(a, b).alias("pair"), a.alias("a"), b.alias("b"), F.concat_ws(" ", c, d).alias("next"))
     templates = F.broadcast(template_runs(docs.sparkSession))  # a few hundred rows, all stated above
     same = (F.col("a") == F.col("word_a")) & (F.col("b") == F.col("word_b")) & (F.col("rest").isNull() | (F.col("rest") == F.col("next")))
+    diagonal = F.col("at") - F.col("place")
+    agreeing = F.filter(F.sequence(F.lit(0), F.size("wording") - 1), lambda k: F.get("words", diagonal + k) == F.get("wording", k))
     votes = text_runs.join(templates, "pair").where(same).select(
-        "doc_id", "print", "template", "label", "is_phrase", "n_runs", "place", "at", (F.col("at") - F.col("place")).alias("diagonal"))
-    diagonals = votes.groupBy("doc_id", "print", "template", "label", "is_phrase", "n_runs", "diagonal").agg(F.collect_set("place").alias("places"))
+        "doc_id", "print", "template", "label", "is_phrase", "n_runs", "place", diagonal.alias("diagonal"), agreeing.alias("agreeing"))
+    diagonals = votes.groupBy("doc_id", "print", "template", "label", "is_phrase", "n_runs", "diagonal").agg(
+        F.collect_set("place").alias("places"), F.any_value("agreeing").alias("agreeing"))
     along = Window.partitionBy("doc_id", "print", "template").orderBy("diagonal")
     apart = F.col("diagonal") - F.lag("diagonal").over(along) > F.when(F.col("is_phrase"), 0).otherwise(NEAR)
     merged = (diagonals.withColumn("starts", F.coalesce(apart, F.lit(True)).cast("int")).withColumn("occurrence", F.sum("starts").over(along))
               .groupBy("doc_id", "print", "template", "label", "is_phrase", "n_runs", "occurrence")
-              .agg(F.min("diagonal").alias("first_word"), F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("found")))
-    covered = F.col("found") / F.col("n_runs")
+              .agg(F.min("diagonal").alias("first_word"), F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"),
+                   F.array_distinct(F.flatten(F.collect_list("agreeing"))).alias("agreeing")))
+    between = F.filter("agreeing", lambda k: k.between(F.array_min("places"), F.array_max("places") + RUN - 1))
+    covered = F.when(F.col("is_phrase"), F.size("places")).otherwise(F.size(between) - RUN + 1) / F.col("n_runs")
     return merged.select("doc_id", "print", "label", "is_phrase", "first_word", covered.alias("covered")).where(
         F.when(F.col("is_phrase"), F.col("covered") == 1).otherwise(F.col("covered") >= COVERED))
 

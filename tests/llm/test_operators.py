@@ -206,6 +206,15 @@ def test_licence_phrases_are_counted_in_place(docs):
     assert {row.labels for row in found if row.doc_id == 13} == {"gpl,mit,mit-notice"}
 
 
+def test_notices_keep_their_label_with_a_replaced_word(spark):
+    mit, bsd = (next(text for text, label in licenses.NOTICES.items() if text.startswith(start)) for start in ("permission", "redistribution"))
+    texts = {mit.replace("charge", "cost"): "mit-notice", bsd.replace("binary", "compiled"): "bsd", bsd.replace("and use in source", "or sale of all"): "",
+             "licensed under the apache license version 1 1": "apache", "licensed under cc by sa 4 0": "cc-by-sa-4.0", mit: "mit-notice"}
+    found = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {row.doc_id: row.labels for row in found} == dict(enumerate(texts.values()))
+    assert {row.doc_id: round(row.score, 3) for row in found if row.doc_id in (0, 1, 5)} == {0: round(12 / 13, 3), 1: round(10 / 11, 3), 5: 1.0}
+
+
 def test_archives_return_every_page(spark):
     html = [None, "", "<p>é</p>\r\n\r\n", "<p>é</p>\r\n\r\n", "x" * 17_000_000, "<p>a</p>", ""]
     pages = spark.createDataFrame([(k, "http://a/\r\nX: 1", text) for k, text in enumerate(html)], "page_id long, url string, html string")
