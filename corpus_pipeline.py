@@ -28,10 +28,17 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the least id of each group of near duplicates."""
-    groups = near_duplicates.near_duplicate_groups(docs)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(first, docs.doc_id.eqNullSafe(first.kept_id), "left_semi")
+    """One row of each group of near duplicates, with the least id; NULL ids come last.
+
+    Rows are numbered and stored first, since ids may be repeated or NULL and a
+    number must stay with its row.
+    """
+    path = f"{new_run_folder(spark, 'numbered')}/documents"
+    docs.withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
+    numbered = spark.read.parquet(path)
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    groups = near_duplicates.near_duplicate_groups(numbered.select(place.alias("doc_id"), "text"))
+    return numbered.join(groups.select("component_id.row").distinct(), "row", "left_semi").drop("row")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

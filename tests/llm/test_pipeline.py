@@ -16,3 +16,11 @@ def test_stages_filter_and_pass_on_documents(spark):
     assert mixed.columns == whole.columns
     stored = corpus_pipeline.store_token_ids(spark, mixed, folder)
     assert stored.count() == mixed.count()
+
+
+def test_one_row_of_each_group_stays_with_repeated_and_missing_ids(spark):
+    texts = [" ".join(f"{name}{k}" for k in range(80)) for name in "abc"]
+    rows = [(1, texts[0]), (1, texts[0]), (None, texts[0]), (None, texts[1]), (None, texts[1]), (1, texts[2]), (0, texts[2])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=lambda row: row[1]) == [(1, texts[0]), (None, texts[1]), (0, texts[2])]
