@@ -13,7 +13,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridemart.llm import contamination, licenses, line_dedup, mixture, near_duplicates, quality, token_counts, token_files, top_scores, warc
+from ridemart.llm import (
+    bpe_codec, contamination, licenses, line_dedup, mixture, near_duplicates, quality, search, token_counts, token_files, top_scores, warc,
+)
 from ridemart.llm.common import table
 from ridemart.session import new_run_folder
 
@@ -83,3 +85,16 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The fingerprint of every document and the least doc_id of its group of near duplicates."""
     groups = near_duplicates.near_duplicate_groups(table(spark, folder, "documents"))
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that share the most telling terms with each benchmark item."""
+    return search.search(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and digest of every document's token ids, and a digest of the text that they decode to."""
+    content = tokenizer(BYTE_TOKENIZER)
+    decoded = bpe_codec.decode(bpe_codec.encode(table(spark, folder, "documents"), content), content)
+    return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                          F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
