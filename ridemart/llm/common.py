@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from ridemart.session import checkpoint_root
+from ridemart.session import checkpoint_root, new_run_folder
 
 #: Rows of one key that may meet in one task of a join.
 ROWS_TOGETHER = 1_000_000
@@ -26,6 +26,13 @@ def cut_lineage(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stored(frame: DataFrame, purpose: str) -> DataFrame:
+    """A frame as read back from a new run folder. Plans that go on from it know nothing of how it was made."""
+    path = new_run_folder(frame.sparkSession, purpose)
+    frame.write.option("compression", "zstd").parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def join_counted(rows: DataFrame, lookup: DataFrame, key: str, together: int = ROWS_TOGETHER) -> DataFrame:
     """Inner join of rows to a lookup that has one row for each key and ``n``, the number of rows with that key.
 

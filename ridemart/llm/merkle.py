@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ridemart.llm.common import cut_lineage
+from ridemart.llm.common import stored
 
 ROW_BITS = 33  # of monotonically_increasing_id, below the number of the partition
 
@@ -45,8 +45,8 @@ def placed(rows: DataFrame, *order: str) -> DataFrame:
     Rows are sorted across all tasks, and only one row for each task and tree
     is needed to number them, so a tree that holds most rows is no burden.
     """
-    ordered = cut_lineage(rows.repartitionByRange("tree", *order).sortWithinPartitions("tree", *order)
-                          .withColumn("row", F.monotonically_increasing_id()))
+    ordered = stored(rows.repartitionByRange("tree", *order).sortWithinPartitions("tree", *order)
+                     .withColumn("row", F.monotonically_increasing_id()), "leaves")
     part = F.shiftright("row", ROW_BITS)
     runs = ordered.groupBy("tree", part.alias("part")).agg(F.min("row").alias("first"), F.count("*").alias("n"))
     tree = Window.partitionBy("tree")
@@ -73,36 +73,30 @@ def with_siblings(nodes: DataFrame, arity: int) -> DataFrame:
 
 
 def grown(leaves: DataFrame, arity: int) -> list[DataFrame]:
-    """All levels of the trees, the leaves first; a tree ends at the level where its ``size`` is one.
+    """All levels of the trees, from the leaves to one root for each; a tree that has its root early takes it along.
 
     ``leaves``: (tree, place, size, digest), and any other columns, which stay at the first level.
     """
     size = leaves.agg(F.max("size")).first()[0] or 0
-    levels = [cut_lineage(with_siblings(leaves, arity))]
+    levels = [stored(with_siblings(leaves, arity), "nodes")]
     while size > 1:
         size = -(-size // arity)
-        parents = levels[-1].where((F.col("place") % arity == 0) & (F.col("size") > 1)).select(
+        parents = levels[-1].where(F.col("place") % arity == 0).select(
             "tree", F.floor(F.col("place") / arity).alias("place"), F.ceil(F.col("size") / arity).alias("size"),
-            digest(F.col("digest"), F.col("right")).alias("digest"))
-        levels.append(cut_lineage(with_siblings(parents, arity)))
+            F.when(F.col("size") > 1, digest(F.col("digest"), F.col("right"))).otherwise(F.col("digest")).alias("digest"))
+        levels.append(stored(with_siblings(parents, arity), "nodes"))
     return levels
 
 
 def with_paths(levels: list[DataFrame], tops: DataFrame, arity: int) -> DataFrame:
     """The leaves with the columns of their tree in ``tops``, and with the siblings on the way to its root before ``path``."""
-    names = [name for name in tops.columns if name != "tree"]
-    above = None
-    for level in reversed(levels):
-        # A tree's root takes over what is known of the tree, all other nodes what is known of their parents.
-        roots = level.where("size = 1").join(tops, "tree")
-        if above is None:
-            above = roots
-            continue
-        parents = above.select("tree", F.col("place").alias("parent"), *names)
-        step = F.array(F.struct("left", "right"))
-        others = (level.where("size > 1").withColumn("parent", F.floor(F.col("place") / arity)).join(parents, ["tree", "parent"])
-                  .withColumn("path", F.concat(step, "path")).select(*roots.columns))
-        above = roots.union(others)
+    names = [name for name in tops.columns if name not in ("tree", "path")]
+    above = levels[-1].join(tops, "tree")
+    for level in reversed(levels[:-1]):
+        parents = stored(above, "paths").select("tree", F.col("place").alias("parent"), *names, F.col("path").alias("above"))
+        step = F.when(F.col("size") > 1, F.array(F.struct("left", "right"))).otherwise(F.array())
+        above = (level.withColumn("parent", F.floor(F.col("place") / arity)).join(parents, ["tree", "parent"])
+                 .withColumn("path", F.concat(step, "above")).drop("parent", "above"))
     return above
 
 
@@ -120,14 +114,11 @@ def manifest(rows: DataFrame, group: str, order: str, leaf: str, arity: int = 2)
     own = rows.select(F.struct(*rows.columns).alias("content"), group_key(F.col(group)).alias("tree"),
                       F.col(order).alias("key"), F.col(leaf).alias("digest"))
     levels = grown(placed(own, "key", "digest"), arity)
-    roots = None
-    for level in levels:
-        ended = level.where("size = 1").select(F.lit("").alias("tree"), F.col("tree").alias("group"), "digest")
-        roots = ended if roots is None else roots.union(ended)
+    roots = levels[-1].select(F.lit("").alias("tree"), F.col("tree").alias("group"), F.col("digest"))
     upper = grown(placed(roots, "group"), arity)
     top = upper[-1].select("tree", F.col("digest").alias("root"), F.array().cast("array<struct<left:string,right:string>>").alias("path"))
     groups = with_paths(upper, top, arity).select(F.col("group").alias("tree"), F.col("digest").alias("subroot"), "root", "path")
-    return with_paths(levels, cut_lineage(groups), arity).select(
+    return with_paths(levels, stored(groups, "paths"), arity).select(
         *[F.col("content")[name].alias(name) for name in rows.columns], "subroot", "root", "path")
 
 

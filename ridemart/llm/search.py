@@ -25,8 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ridemart.llm.common import ascii_lower, cut_lineage, in_slices, texts_in
-from ridemart.session import new_run_folder
+from ridemart.llm.common import ascii_lower, cut_lineage, in_slices, stored, texts_in
 
 #: ASCII letters and digits, and everything beyond ASCII.
 TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -182,7 +181,6 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 50) -> DataFrame:
     NULL and empty texts hold no terms and match nothing. Other columns are not
     read. Scores are whole numbers, so every run gives the same ranks.
     """
-    spark = docs.sparkSession
     items = query_terms(queries)
     passes = max(1, ceil((items.agg(F.sum(F.size("terms"))).first()[0] or 0) / TERMS_PER_PASS))
     found = None
@@ -190,9 +188,7 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 50) -> DataFrame:
         vocabulary: dict[bytes, int] = {}
         sought = {row.number: [vocabulary.setdefault(term.encode(), len(vocabulary)) for term in row.terms]
                   for row in items.where(F.pmod(F.xxhash64("number"), F.lit(passes)) == turn).toLocalIterator()}
-        path = new_run_folder(spark, "term-counts")
-        term_counts(docs, vocabulary).write.option("compression", "zstd").parquet(path)
-        counted = spark.read.parquet(path)
+        counted = stored(term_counts(docs, vocabulary), "term-counts")
         n_docs, n_words = counted.agg(F.count("*"), F.coalesce(F.sum("n_terms"), F.lit(0))).first()
         holding = documents_with(counted, len(vocabulary))
         weights = np.array([floor(1000 * log((2 * n_docs + 2) / (2 * n + 1))) for n in holding.tolist()], np.int64)
