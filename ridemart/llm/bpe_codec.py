@@ -25,7 +25,7 @@ from ridemart.llm.token_counts import byte_symbols
 
 #: How byte-level tokenizers cut text into words.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-REMEMBERED_WORDS, REMEMBERED_PAIRS = 500_000, 2_000_000
+REMEMBERED_WORDS, REMEMBERED_PAIRS = 1_000_000, 1_000_000
 TEXTS_AT_ONCE = 100
 NEVER = 1 << 60
 
@@ -58,8 +58,8 @@ class Vocabulary:
                 self.ids[self.content[token]] = token
         if not all(bytes([byte]) in self.ids for byte in range(256)):
             raise ValueError("unsupported tokenizer: a token for every byte is expected")
-        #: Tokens by content, and None for what only begins tokens.
-        self.begun: dict[bytes, int | None] = {content[:size]: None for content in self.ids for size in range(1, len(content))} | self.ids
+        #: Tokens by content, and -1 for what only begins tokens.
+        self.begun = {content[:size]: -1 for content in self.ids for size in range(1, len(content))} | self.ids
 
     def edge(self, token: int, side: int) -> list[tuple[int, int]]:
         """The tokens that stand at one side of a token while it is formed, each with the rank of the merge that ends it."""
@@ -112,23 +112,23 @@ class TrieEncoder:
                 shared += 1
             del last[shared + 1:], sizes[shared + 1:], begun[shared + 1:]
             for end in range(shared + 1, len(content) + 1):
-                start = end - begun[-1] - 1
-                while content[start:end] not in known:
-                    start += 1
-                begun.append(end - start)
-                for start in range(start, end):
+                start, begins = end - begun[-1] - 1, 0
+                while True:
                     token = known.get(content[start:end])
-                    if token is None:
-                        continue
-                    if start:
-                        pair = (last[start], token)
-                        if (apart := pairs.get(pair)) is None:
-                            apart = pairs[pair] = crossing(*pair) is None
-                        if not apart:
-                            continue
-                    last.append(token)
-                    sizes.append(end - start)
-                    break
+                    if token is not None:
+                        begins = begins or end - start
+                        if token >= 0:
+                            if not start:
+                                break
+                            pair = (last[start], token)
+                            if (apart := pairs.get(pair)) is None:
+                                apart = pairs[pair] = crossing(*pair) is None
+                            if apart:
+                                break
+                    start += 1
+                last.append(token)
+                sizes.append(end - start)
+                begun.append(begins)
             path, end, found = content, len(content), []
             while end:
                 found.append(last[end])
