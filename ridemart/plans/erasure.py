@@ -6,10 +6,10 @@ bronze, silver and gold rider tables and in the stored records of uploaded
 archives. Ids, account dates and all fact rows stay, so rides and payments can
 still be counted.
 
-Erased copies of all tables are written first, outside the warehouse, and then
-replace the stored tables. Silver comes last because it tells who is due, so a
-failed run can be started again. A refresh from the original feeds brings the
-erased values back; run the erasure after each.
+All tables change together, and the rows they held before are then erased from
+disk. After a stop, start the erasure again: it also erases what the stopped run
+left. A refresh from the original feeds brings the erased values back; run the
+erasure after each.
 """
 
 from __future__ import annotations
@@ -20,9 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ridemart.functions.parsing import parse_int
 from ridemart.model import BRONZE
-from ridemart.plans.ingest import read_records, staged_loads, write_records
-from ridemart.session import new_run_folder
-from ridemart.sources.tables import table_overwrite, table_path, table_scan
+from ridemart.plans.ingest import STAGED, STAGING, read_records, staged_loads
+from ridemart.sources.tables import Change, table_scan
 
 PERSONAL = ("first", "last", "address", "birthday")
 CUT_OFF = datetime.date(2020, 1, 1)
@@ -53,18 +52,14 @@ def erase_records(records: DataFrame, due: DataFrame) -> DataFrame:
 
 def erase_due_riders(spark: SparkSession, root: str, cut_off: datetime.date = CUT_OFF, fmt: str = "parquet") -> DataFrame:
     """Erase all due riders from the warehouse under ``root``; returns its rider dimension afterwards."""
+    tables = [("bronze", "riders"), ("silver", "riders"), ("gold", "dim_riders")]
+    loads = staged_loads(spark, root)
+    change = Change(spark, root, [*tables, *((STAGING, name) for name in loads)], fmt)
     due = due_riders(table_scan(spark, root, "silver", "riders", fmt), cut_off)
-    copies = new_run_folder(spark, "erasure")
-    tables = [("bronze", "riders"), ("gold", "dim_riders"), ("silver", "riders")]
     for layer, name in tables:
-        rows = table_scan(spark, root, layer, name, fmt)
         rider_id = parse_int("rider_id") if layer == "bronze" else F.col("rider_id")
-        erase(rows, due, rider_id).write.format(fmt).save(table_path(copies, layer, name))
-    loads = staged_loads(spark, root)
-    for path in loads:
-        write_records(erase_records(read_records(spark, f"{root}/{path}"), due), f"{copies}/{path}")
-    for path in loads:
-        write_records(read_records(spark, f"{copies}/{path}"), f"{root}/{path}")
-    for layer, name in tables:
-        table_overwrite(table_scan(spark, copies, layer, name, fmt), root, layer, name, fmt=fmt)
+        change.write(erase(table_scan(spark, root, layer, name, fmt), due, rider_id), layer, name)
+    for name in loads:
+        change.write(erase_records(read_records(spark, root, name), due), STAGING, name, STAGED, partition_by=["part"])
+    change.commit()
     return table_scan(spark, root, "gold", "dim_riders", fmt)

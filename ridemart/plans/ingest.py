@@ -8,44 +8,40 @@ table and the list of unreadable archives be written from one stored copy.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from ridemart.model import BRONZE, FEEDS
 from ridemart.sources.archives import RECORDS_SCHEMA, archive_records, bind_fields, feed_of
-from ridemart.sources.tables import overwrite_all, row_counts, table_path, table_scan
+from ridemart.sources.tables import Change, overwrite_all, part_paths, row_counts, table_overwrite, table_scan, table_states
 
 STAGING = "staging"
 REJECTS = "rejects"
 STAGED = T.StructType([*RECORDS_SCHEMA.fields, T.StructField("feed", T.StringType()), T.StructField("part", T.StringType())])
+REJECTED = T.StructType([T.StructField(name, T.StringType()) for name in ("archive_name", "entry_name", "reason")])
 
 
-def write_records(records: DataFrame, path: str) -> None:
-    """Store archive records in one part for each feed, so that one is read without the others."""
-    part = F.when(F.col("feed").isin(*FEEDS), F.col("feed")).otherwise("other")
-    records.withColumn("part", part).write.mode("overwrite").partitionBy("part").parquet(path)
+def in_feed_parts(records: DataFrame) -> DataFrame:
+    """Archive records with the ``part`` of the stored table they belong to: one for each feed, so that one is read without the others."""
+    return records.withColumn("part", F.when(F.col("feed").isin(*FEEDS), F.col("feed")).otherwise("other"))
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """Stored archive records, with the ``part`` they are in."""
-    return spark.read.schema(STAGED).parquet(path)
+def read_records(spark: SparkSession, root: str, name: str = "archive_records") -> DataFrame:
+    """The stored archive records of one load, with the ``part`` they are in."""
+    return spark.read.schema(STAGED).parquet(*part_paths(table_states(spark, root), root, STAGING, name))
 
 
 def staged_loads(spark: SparkSession, root: str) -> list[str]:
-    """Paths below ``root`` of the archive records that loads have stored, one for each load."""
-    try:
-        stored = spark.read.schema(STAGED).option("recursiveFileLookup", "true").parquet(f"{root.rstrip('/')}/{STAGING}")
-        load = F.regexp_extract("_metadata.file_path", f".*/({STAGING}/[^/]+)/part=", 1)
-        return sorted(row.load for row in stored.select(load.alias("load")).distinct().collect())
-    except AnalysisException:  # no archives were ever loaded
-        return []
+    """The names of the tables of archive records that loads have stored."""
+    return sorted(name for layer, name in table_states(spark, root) if layer == STAGING)
 
 
 def stage_archive_records(archives: DataFrame, root: str, name: str = "archive_records") -> DataFrame:
     """Unpack every archive into a stored staging table and return it read back."""
-    path = table_path(root, STAGING, name)
-    write_records(archive_records(archives).withColumn("feed", feed_of(F.col("entry_name"))), path)
-    return read_records(archives.sparkSession, path)
+    spark = archives.sparkSession
+    change = Change(spark, root, [(STAGING, name)])
+    change.write(in_feed_parts(archive_records(archives).withColumn("feed", feed_of(F.col("entry_name")))), STAGING, name, STAGED, partition_by=["part"])
+    change.commit()
+    return read_records(spark, root, name)
 
 
 def feed_records(staged: DataFrame, feed: str) -> DataFrame:
@@ -75,7 +71,7 @@ def archive_bronze_load(archives: DataFrame, root: str, fmt: str = "parquet") ->
     feeds = [f for f in FEEDS if f in found]
     writes = [(feed_records(staged, feed), "bronze", feed) for feed in feeds]
     overwrite_all(writes, root, fmt)
-    rejected_archives(staged).write.mode("overwrite").parquet(table_path(root, REJECTS, "archives"))
+    table_overwrite(rejected_archives(staged), root, REJECTS, "archives", REJECTED)
     if not feeds:
         return spark.createDataFrame([], "table_name string, row_count bigint")
     return row_counts(spark, root, [("bronze", f) for f in feeds], fmt)

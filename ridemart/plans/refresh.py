@@ -1,12 +1,13 @@
 """Warehouse refreshes: raw feeds to bronze, bronze to silver, silver to gold.
 
-Every table is fully overwritten, after a schema check, under a warehouse
+Every table is fully replaced, after a schema check, under a warehouse
 root; independent tables of one layer are written by concurrent jobs. Gold
 dimensions are written first and read back; the facts are then built
 against the stored dimensions, so every fact key refers to a stored
 dimension id of the same run and no dimension is recomputed per fact. A rerun
-over the same input rewrites identical tables. A failed run is rerun from the
-start; a reader who needs one consistent view refreshes into a new root.
+over the same input gives identical tables. New tables of a layer are seen
+once all of them are written, so a stopped run leaves every table whole, as it
+was or as it should be; it is rerun from the start.
 """
 
 from __future__ import annotations
@@ -15,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridemart.model import DIMENSIONS, FEEDS, GOLD_TABLES, LAYERS, SCHEMAS
 from ridemart.operators import conform, dimensional
-from ridemart.plans.ingest import REJECTS, feed_records, rejected_archives, stage_archive_records
+from ridemart.plans.ingest import REJECTED, REJECTS, feed_records, rejected_archives, stage_archive_records
 from ridemart.plans.star import Feeds, Star, facts, materialized_dimensions
-from ridemart.sources.tables import empty_table, overwrite_all, row_counts, table_scan, table_path
+from ridemart.sources.tables import empty_table, overwrite_all, row_counts, table_overwrite, table_scan
 
 
 def warehouse_reset(spark: SparkSession, root: str, fmt: str = "parquet") -> None:
@@ -64,9 +65,8 @@ def load_star(spark: SparkSession, root: str, fmt: str = "parquet") -> Star:
 
 
 def warehouse_refresh(raw: Feeds, root: str, fmt: str = "parquet") -> DataFrame:
-    """Reset, then bronze, silver and gold in order; returns ``(layer, table_name, row_count)``."""
+    """Bronze, silver and gold in order; returns ``(layer, table_name, row_count)``."""
     spark = raw.trips.sparkSession
-    warehouse_reset(spark, root, fmt)
     bronze_load(raw, root, fmt)
     silver_refresh(read_layer(spark, root, "bronze", fmt), root, fmt)
     gold_refresh(read_layer(spark, root, "silver", fmt), root, fmt)
@@ -81,7 +81,7 @@ def archive_warehouse_refresh(raw: Feeds, archives: DataFrame, root: str, fmt: s
     all tables with the same rows.
     """
     staged = stage_archive_records(archives, root)
-    rejected_archives(staged).write.mode("overwrite").parquet(table_path(root, REJECTS, "archives"))
+    table_overwrite(rejected_archives(staged), root, REJECTS, "archives", REJECTED, fmt)
     together = Feeds(**{name: df.unionByName(feed_records(staged, name)) for name, df in raw.items()})
     return warehouse_refresh(together, root, fmt)
 

@@ -38,8 +38,8 @@ def rows(frame):
 
 def holds(spark, root, text):
     """Stored tables in which any value contains the text."""
-    tables = {path.parent if "part=" not in path.parent.name else path.parent.parent for path in Path(root).rglob("*.parquet")}
-    return {str(table.relative_to(root)) for table in tables if any(text in str(row) for row in spark.read.parquet(str(table)).collect())}
+    files = Path(root).rglob("*.parquet")
+    return {"/".join(path.relative_to(root).parts[:2]) for path in files if any(text in str(row) for row in spark.read.parquet(str(path)).collect())}
 
 
 def test_erases_due_riders_from_every_stored_table(spark, scratch):
@@ -59,7 +59,7 @@ def test_erases_due_riders_from_every_stored_table(spark, scratch):
     assert sorted(str(r.account_end) for r in after if r.rider_id == 1) == ["2018-01-01", "2018-01-01", "2019-12-31"]
     assert Counter(r.first for r in after) == {None: 4, "Bea": 3, "Eve": 1, "Noa": 1}
     assert facts == {name: rows(table_scan(spark, scratch, "gold", name)) for name in facts}
-    staged = read_records(spark, f"{scratch}/staging/archive_records").where("record_no = 1").first().fields
+    staged = read_records(spark, scratch).where("record_no = 1").first().fields
     assert staged == ["1", None, None, None, None, "2015-01-01", "2018-01-01", "True"]
 
     stored = {layer: rows(table_scan(spark, scratch, layer, "riders")) for layer in ("bronze", "silver")}

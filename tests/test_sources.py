@@ -111,7 +111,7 @@ def test_archive_bronze_load_writes_each_feed_and_lists_rejects(spark, scratch):
     archives = spark.createDataFrame(rows, "archive_name string, entry_name string, payload binary")
     counts = {r["table_name"]: r["row_count"] for r in archive_bronze_load(archives, scratch).collect()}
     assert counts == {"trips": 3, "riders": 1}
-    riders = [tuple(r) for r in spark.read.parquet(os.path.join(scratch, "bronze", "riders")).collect()]
+    riders = [tuple(r) for r in table_scan(spark, scratch, "bronze", "riders").collect()]
     assert riders == [("7", "Ann", "Lee", "1 Main St, Unit 2", "2000-01-01", "2020-01-01", None, "True")]
     rejected = {r["archive_name"]: r["reason"] for r in read_rejected_archives(spark, scratch).collect()}
     assert set(rejected) == {"x1.zip", "bad.zip"}
@@ -149,3 +149,52 @@ def test_damaged_archives_add_no_rows_and_stop_nothing(spark, scratch):
     uploads = spark.createDataFrame(rows, "archive_name string, entry_name string, payload binary")
     assert {tuple(r) for r in archive_bronze_load(uploads, scratch).collect()} == {("trips", 40_000), ("riders", 0)}
     assert {r.archive_name for r in read_rejected_archives(spark, scratch).collect()} == {"checksum.zip", "block.zip"}
+
+
+class Stopped(Exception):
+    """Raised by the tests in place of a step of a write."""
+
+
+@pytest.mark.parametrize("step", ["write", "note", "erase"])
+def test_a_stopped_overwrite_leaves_whole_tables(spark, scratch, monkeypatch, step):
+    """Writes of made-up payments are stopped while rows are written, before the change is noted, and before old rows are erased."""
+    from ridemart.sources import tables
+
+    def payments(k):
+        return spark.createDataFrame([(k, None, None, k)] * 3, SILVER["payments"])
+
+    def stored(name="payments"):
+        return [row.payment_id for row in table_scan(spark, scratch, "silver", name).collect()]
+
+    tables.overwrite_all([(payments(1), "silver", "payments"), (payments(1), "silver", "copies")], scratch,
+                         schemas={("silver", "copies"): SILVER["payments"]})
+    with monkeypatch.context() as patch:
+        if step == "write":
+            broken = payments(2).withColumn("payment_id", F.when(F.col("payment_id") < 3, F.raise_error(F.lit("stop")).cast("int")))
+            with pytest.raises(Exception, match="stop"):
+                table_overwrite(broken, scratch, "silver", "payments")
+        else:
+            plain, notes = tables.Change._note, []
+
+            def note(self, states):
+                notes.append(states)
+                if step == "note" and len(notes) == 2:
+                    raise Stopped
+                plain(self, states)
+
+            def erase(self, parts):
+                if parts:
+                    raise Stopped
+
+            patch.setattr(tables.Change, "_note", note)
+            if step == "erase":
+                patch.setattr(tables.Change, "_erase", erase)
+            with pytest.raises(Stopped):
+                table_overwrite(payments(2), scratch, "silver", "payments")
+    assert stored() == [2 if step == "erase" else 1] * 3 and stored("copies") == [1] * 3
+    table_overwrite(payments(4), scratch, "silver", "payments")
+    assert stored() == [4] * 3 and stored("copies") == [1] * 3
+    # Nothing but the current rows is left on disk.
+    files = [os.path.join(folder, name) for folder, _, names in os.walk(os.path.join(scratch, "silver", "payments")) for name in names if name.endswith(".parquet")]
+    left = [row.asDict().get("payment_id") for file in files for row in spark.read.parquet(file).collect()]
+    assert left == [4] * 3
