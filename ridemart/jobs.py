@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridemart.model import BRONZE
 from ridemart.operators import conform, dimensional
-from ridemart.plans import answers, erasure, operations, ingest, quality, refresh, reports, spending
+from ridemart.plans import answers, erasure, landing, operations, ingest, quality, refresh, reports, spending
 from ridemart.plans.star import read_feeds, star_from_feeds, type_feeds
 from ridemart.session import configure, new_run_folder
 from ridemart.sources import archives
@@ -245,6 +245,14 @@ def archive_warehouse_refresh(spark: SparkSession, feeds_dir: str, warehouse: st
     return refresh.archive_warehouse_refresh(read_feeds(spark, feeds_dir), archives, warehouse or _warehouse_root(spark))
 
 
+def landing_refresh(spark: SparkSession, landing_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Load the CSV files and zip archives that are new in a landing folder; returns every table's row count."""
+    configure(spark)
+    warehouse = warehouse or _warehouse_root(spark)
+    landing.refresh_from_landing(spark, landing_dir, warehouse)
+    return refresh.all_row_counts(spark, warehouse)
+
+
 def warehouse_reports(spark: SparkSession, feeds_dir: str, warehouse: str | None = None) -> DataFrame:
     """All business reports from the gold tables of a warehouse; without one named, of a new one from the feeds."""
     if not warehouse:

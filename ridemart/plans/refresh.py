@@ -64,14 +64,19 @@ def load_star(spark: SparkSession, root: str, fmt: str = "parquet") -> Star:
     return Star(tables=tables, dim_rows=rows)
 
 
+def all_row_counts(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    """``(layer, table_name, row_count)`` of all fifteen stored tables."""
+    tables = [("bronze", n) for n in FEEDS] + [("silver", n) for n in FEEDS] + [("gold", n) for n in GOLD_TABLES]
+    return row_counts(spark, root, tables, fmt, with_layer=True)
+
+
 def warehouse_refresh(raw: Feeds, root: str, fmt: str = "parquet") -> DataFrame:
     """Bronze, silver and gold in order; returns ``(layer, table_name, row_count)``."""
     spark = raw.trips.sparkSession
     bronze_load(raw, root, fmt)
     silver_refresh(read_layer(spark, root, "bronze", fmt), root, fmt)
     gold_refresh(read_layer(spark, root, "silver", fmt), root, fmt)
-    tables = [("bronze", n) for n in FEEDS] + [("silver", n) for n in FEEDS] + [("gold", n) for n in GOLD_TABLES]
-    return row_counts(spark, root, tables, fmt, with_layer=True)
+    return all_row_counts(spark, root, fmt)
 
 
 def archive_warehouse_refresh(raw: Feeds, archives: DataFrame, root: str, fmt: str = "parquet") -> DataFrame:

@@ -177,9 +177,15 @@ def type_feeds(raw: Feeds) -> Feeds:
     )
 
 
-def materialized_dimensions(silver: Feeds) -> tuple[dict[str, DataFrame], dict[str, int]]:
-    """The numbered dimensions over a checkpointed value set, and their row counts."""
-    values = dimensional.observed_values(silver.trips, silver.payments).checkpoint(eager=True)
+def materialized_dimensions(silver: Feeds, known: DataFrame | None = None) -> tuple[dict[str, DataFrame], dict[str, int]]:
+    """The numbered dimensions over a checkpointed value set, and their row counts.
+
+    ``known``: values as ``observed_values`` gives them, to be numbered with those of the feeds.
+    """
+    values = dimensional.observed_values(silver.trips, silver.payments)
+    if known is not None:
+        values = values.union(known).distinct()
+    values = values.checkpoint(eager=True)
     sizes = {row["kind"]: row["n"] for row in values.groupBy("kind").agg(F.count(F.lit(1)).alias("n")).collect()}
     rows = {"dim_bikes": sizes.get("bike", 0), "dim_dates": sizes.get("date", 0), "dim_times": sizes.get("time", 0)}
     return dimensional.dimensions_from_values(values), rows

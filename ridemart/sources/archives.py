@@ -56,9 +56,17 @@ def archive_records(archives: DataFrame, partitions: int | None = None) -> DataF
                 [pa.array(list(c), type=t.type) for c, t in zip(zip(*rows), out_type)], schema=out_type)
 
         def records(archive, member):
+            """Records end at LF or CR LF only. A lone CR is text, but csv would end a record there, so a stand-in takes its place."""
+            def lines(text):
+                for line in text:
+                    end = "\r\n" if line.endswith("\r\n") else ""
+                    yield line.removesuffix(end).replace("\r", lone) + end if "\r" in line else line
+
+            lone = "\udc0d"  # never comes from decoding UTF-8
             with archive.open(member) as raw:
-                text = io.TextIOWrapper(raw, encoding="utf-8", errors="replace", newline="")
-                yield from filter(None, csv.reader(text, delimiter=",", quotechar='"', doublequote=True, strict=False))
+                text = io.TextIOWrapper(raw, encoding="utf-8", errors="replace", newline="\n")
+                for record in filter(None, csv.reader(lines(text), delimiter=",", quotechar='"', doublequote=True, strict=False)):
+                    yield [field.replace(lone, "\r") for field in record]
 
         for batch in batches:
             for name, entry, payload in zip(batch.column("archive_name").to_pylist(),
@@ -69,8 +77,9 @@ def archive_records(archives: DataFrame, partitions: int | None = None) -> DataF
                     member = entry if entry in members else (members[0] if len(members) == 1 else None)
                     if member is None:
                         raise zipfile.BadZipFile("no CSV entry")
-                    for _ in records(archive, member):  # to its end, which also compares the checksum
-                        pass
+                    with archive.open(member) as raw:
+                        while raw.read(1 << 20):  # to its end, which also compares the checksum
+                            pass
                 except (zipfile.BadZipFile, zipfile.LargeZipFile, zlib.error, csv.Error, OSError, EOFError, KeyError,
                         ValueError, NotImplementedError, RuntimeError):
                     yield flush([(name, entry, False, None, None)])

@@ -28,11 +28,17 @@ def text_schema(columns: Sequence[str] | T.StructType) -> T.StructType:
     return T.StructType([T.StructField(n, T.StringType(), True) for n in names])
 
 
-def csv_scan(spark: SparkSession, path: str | Sequence[str], columns: Sequence[str] | T.StructType) -> DataFrame:
-    """Read headerless CSV files as text columns bound by position; empty text becomes NULL."""
+def csv_scan(spark: SparkSession, path: str | Sequence[str], columns: Sequence[str] | T.StructType,
+             line_breaks: bool = False) -> DataFrame:
+    """Read headerless CSV files as text columns bound by position; empty text becomes NULL.
+
+    With ``line_breaks``, quoted fields may hold line breaks; each file is then
+    read by one task.
+    """
     schema = text_schema(columns)
     paths = [path] if isinstance(path, str) else list(path)
-    df = spark.read.schema(schema).options(**CSV_OPTIONS).csv(paths)
+    options = CSV_OPTIONS | ({"multiLine": "true", "lineSep": "\n"} if line_breaks else {})
+    df = spark.read.schema(schema).options(**options).csv(paths)
     return df.select(*[F.nullif(F.col(f.name), F.lit("")).alias(f.name) for f in schema.fields])
 
 

@@ -198,3 +198,11 @@ def test_a_stopped_overwrite_leaves_whole_tables(spark, scratch, monkeypatch, st
     files = [os.path.join(folder, name) for folder, _, names in os.walk(os.path.join(scratch, "silver", "payments")) for name in names if name.endswith(".parquet")]
     left = [row.asDict().get("payment_id") for file in files for row in spark.read.parquet(file).collect()]
     assert left == [4] * 3
+
+
+def test_only_line_feeds_end_records(spark):
+    """A made-up archive with lone carriage returns, and line breaks of both kinds inside quotes."""
+    text = 'A,cla\rssic,x\r\nB,"two\r\nlines","one\nmore\r"\n\r\n\nC,\r'
+    archives = spark.createDataFrame([("a.zip", "trips.csv", _zip("trips.csv", text))], "archive_name string, entry_name string, payload binary")
+    got = sorted(tuple(row)[1:4] for row in zip_csv_ingest(archives, "trips", COLUMNS).collect())
+    assert got == [("A", "cla\rssic", "x"), ("B", "two\r\nlines", "one\nmore\r"), ("C", "\r", None)]
