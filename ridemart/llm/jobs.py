@@ -51,8 +51,9 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document go into a mix of all sources by weight."""
-    return mixture.mixture(table(spark, folder, "documents")).select("doc_id", "size", "source_size", "target", "taken")
+    """How many words of each document go into a mix of all sources by weight, and into which of its shards."""
+    shards = F.array_sort(F.array_distinct(F.flatten("pieces.shards"))).alias("shards")
+    return mixture.mixture(table(spark, folder, "documents")).select("doc_id", "size", "source_size", "target", "taken", shards)
 
 
 def license_mentions(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,9 +1,10 @@
 """Mixing sources to target weights, in blocks of words.
 
 The words of each source, document after document, are packed into blocks of
-fixed length. A source gives as many blocks to the mix as its target asks for;
-every one of these slots draws its output shard at random, so the number of a
-source's blocks in each shard is multinomial while its total stays on target.
+fixed length, shorter ones for small sources. A source gives as many blocks to
+the mix as its target asks for; every one of these slots draws its output shard
+at random, so the number of a source's blocks in each shard is multinomial while
+its total stays on target.
 Slots find their block through a pseudorandom permutation of the source's block
 indexes, one for each pass over the source, and are joined to the documents by
 block index. All random choices are hashes, so every run draws the same mix.
@@ -25,7 +26,8 @@ WORD = f"[^{BLANK}]+"
 WEIGHTS = (5, 2, 1)
 #: A source gives at most so many times its words.
 MOST_REPEATS = 3
-BLOCK_WORDS = 128
+#: Words in a block at most, and the blocks that a source or its target has at least, if it has as many words.
+BLOCK_WORDS, LEAST_BLOCKS = 128, 64
 #: Blocks in an output shard, on average.
 SHARD_BLOCKS = 65_536
 #: A source's documents are numbered in so many groups at a time, so that a large source takes many tasks.
@@ -40,7 +42,7 @@ def source_key(source: Column) -> Column:
 
 
 def source_targets(sized: DataFrame) -> DataFrame:
-    """(key, source_size, target, n_blocks, n_slots) per source, from rows of (key, source, size).
+    """(key, source_size, target, block_words, n_blocks, n_slots) per source, from rows of (key, source, size).
 
     Sources share the words of all of them by weight. None gets over
     MOST_REPEATS times its own; the excess is shared again by weight among the
@@ -58,10 +60,11 @@ def source_targets(sized: DataFrame) -> DataFrame:
     open_weight = F.sum("weight").over(by_level.rowsBetween(0, Window.unboundedFollowing))
     level = full.withColumn("level", left / open_weight)
     target = F.least(F.col("most").cast("double"), F.max("level").over(everything) * F.col("weight"))
-    n_blocks = F.ceil(F.col("source_size") / BLOCK_WORDS)
+    block_words = F.greatest(F.lit(1), F.least(F.lit(BLOCK_WORDS), F.floor(F.least("source_size", "target") / LEAST_BLOCKS))).cast("long")
+    n_blocks = F.ceil(F.col("source_size") / F.col("block_words"))
     n_slots = F.coalesce(F.round(F.try_divide(F.col("target") * F.col("n_blocks"), F.col("source_size"))).cast("long"), F.lit(0).cast("long"))
-    return (level.withColumn("target", target).withColumn("n_blocks", n_blocks)
-            .select("key", "source_size", "target", "n_blocks", n_slots.alias("n_slots")))
+    return (level.withColumn("target", target).withColumn("block_words", block_words).withColumn("n_blocks", n_blocks)
+            .select("key", "source_size", "target", "block_words", "n_blocks", n_slots.alias("n_slots")))
 
 
 def permuted(index: Column, size: Column, *key: Column) -> Column:
@@ -91,10 +94,11 @@ def mixture(docs: DataFrame) -> DataFrame:
 
     size: words of the text. target: words that the row's source should give.
     taken: words of this row in the mix, repeats counted, at most three times
-    its size. pieces: (first, words, draws) for each stretch of its words and how
-    often the mix takes it. NULL and empty texts have no words. A NULL source is
-    a source of its own, the last. Repeated rows count as documents of their
-    own. Other columns are not read; an empty table gives no rows.
+    its size. pieces: (first, words, draws, shards) for each stretch of its words,
+    how often the mix takes it and into which shards. NULL and empty texts have
+    no words. A NULL source is a source of its own, the last. Repeated rows count
+    as documents of their own. Other columns are not read; an empty table gives
+    no rows.
     """
     sized = cut_lineage(docs.select("doc_id", "source", source_key(F.col("source")).alias("key"),
                                     F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")))
@@ -102,26 +106,36 @@ def mixture(docs: DataFrame) -> DataFrame:
     grouped = sized.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(GROUPS)))
     earlier = Window.partitionBy("key").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = grouped.groupBy("key", "part").agg(F.sum("size").alias("words")).select(
-        "key", "part", F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("before"))
+        "key", "part", F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("before")).join(targets.select("key", "block_words"), "key")
     own = Window.partitionBy("key", "part").orderBy("doc_id", "size")
     placed = (grouped.withColumn("row", F.row_number().over(own))
               .withColumn("end", F.sum("size").over(own.rowsBetween(Window.unboundedPreceding, 0)))
               .join(parts, ["key", "part"]).withColumn("end", F.col("end") + F.col("before"))
               .withColumn("start", F.col("end") - F.col("size")))
-    first, last = F.floor(F.col("start") / BLOCK_WORDS), F.floor(F.greatest("start", F.col("end") - 1) / BLOCK_WORDS)
+    first, last = (F.floor(at / F.col("block_words")) for at in (F.col("start"), F.greatest("start", F.col("end") - 1)))
     stretches = placed.withColumn("block", F.explode(F.sequence(first, last)))
-    begin = F.greatest("start", F.col("block") * BLOCK_WORDS)
+    begin = F.greatest("start", F.col("block") * F.col("block_words"))
     stretches = stretches.withColumn("first", begin - F.col("start")).withColumn(
-        "words", F.least("end", (F.col("block") + 1) * BLOCK_WORDS) - begin)
-    draws = mixed_blocks(targets).groupBy("key", "block").agg(F.count("*").alias("draws")).hint("merge")  # as long as the mix
-    piece = F.struct("first", "words", F.coalesce("draws", F.lit(0)).alias("draws"))
+        "words", F.least("end", (F.col("block") + 1) * F.col("block_words")) - begin)
+    draws = mixed_blocks(targets).groupBy("key", "block").agg(F.sort_array(F.collect_list("shard")).alias("shards")).hint("merge")  # as long as the mix
+    shards = F.coalesce("shards", F.array().cast("array<long>"))
+    piece = F.struct("first", "words", F.size(shards).alias("draws"), shards.alias("shards"))
     taken = (stretches.join(draws, ["key", "block"], "left").groupBy("key", "part", "row", "doc_id", "source", "size")
-             .agg(F.sum(F.col("words") * F.coalesce("draws", F.lit(0))).alias("taken"), F.sort_array(F.collect_list(piece)).alias("pieces")))
+             .agg(F.sum(F.col("words") * F.size(shards)).alias("taken"), F.sort_array(F.collect_list(piece)).alias("pieces")))
     return taken.join(targets, "key").select("doc_id", "source", "size", "source_size", "target", "taken", "pieces")
 
 
+def mixed_shards(mixed: DataFrame) -> DataFrame:
+    """(shard, source, doc_id, first, words): what each output shard takes, from the rows of ``mixture``.
+
+    A stretch that a shard draws more than once has as many rows.
+    """
+    drawn = mixed.select("source", "doc_id", F.explode("pieces").alias("piece"))
+    return drawn.select(F.explode("piece.shards").alias("shard"), "source", "doc_id", "piece.first", "piece.words")
+
+
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The documents as the mix takes them: (doc_id, text, lang, source, n_chars).
+    """The documents as the mix takes them, with all their columns and, if there is one, n_chars of the new text.
 
     A text keeps the stretches that are drawn, in order; stretches drawn again
     follow on new lines. Documents of which nothing is drawn are left out. Rows
@@ -136,8 +150,9 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
 
     plan = (mixture(docs).where("taken > 0").groupBy(F.col("doc_id").alias("id"), source_key(F.col("source")).alias("key"), F.col("size").alias("n"))
             .agg(F.max("pieces").alias("pieces")))
-    whole = docs.select("doc_id", "text", "lang", "source").withColumn("words", words)
-    same = whole.doc_id.eqNullSafe(plan.id) & (source_key(whole.source) == plan.key) & (F.size("words") == plan.n)
+    whole = docs.select(F.struct(*[F.col(name) for name in docs.columns if name != "text"]).alias("row"), words.alias("words"))
+    same = F.col("row.doc_id").eqNullSafe(F.col("id")) & (source_key(F.col("row.source")) == F.col("key")) & (F.size("words") == F.col("n"))
     text = F.concat_ws("\n", *[copy(turn) for turn in range(1, MOST_REPEATS + 1)])
-    return whole.join(plan, same).select("doc_id", text.alias("text"), "lang", "source").select(
-        "doc_id", "text", "lang", "source", F.length("text").cast("long").alias("n_chars"))
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return whole.join(plan, same).select("row", text.alias("text")).select(
+        *[new.get(name, F.col("row")[name]).alias(name) for name in docs.columns])

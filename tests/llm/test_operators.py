@@ -193,6 +193,30 @@ def test_mixture_meets_targets(spark, docs):
     assert len(mixture.mixture(docs).collect()) == len(TEXTS) + 1
 
 
+def test_small_sources_come_near_their_targets(spark):
+    sizes = {"a": 20, "b": 100, "c": 100, "d": 300, "e": 100, "f": 37, "g": 9000}
+    rows = [(k, source, " ".join(["w"] * 10)) for source, n in sizes.items() for k in range(n // 10)]
+    mixed = mixture.mixture(spark.createDataFrame(rows, "doc_id long, source string, text string")).cache()
+    for row in mixed.groupBy("source").agg(F.sum("taken").alias("taken"), F.max("target").alias("target")).collect():
+        assert abs(row.taken - row.target) <= max(0.1 * row.target, 1), row
+
+
+def test_every_shard_takes_blocks_of_all_sources(spark, monkeypatch):
+    """The shards' counts add up to what is taken, and spread as random draws do."""
+    monkeypatch.setattr(mixture, "SHARD_BLOCKS", 200)
+    rows = [(k, "ab"[k % 2], " ".join(["w"] * 640)) for k in range(400)]
+    mixed = mixture.mixture(spark.createDataFrame(rows, "doc_id long, source string, text string")).cache()
+    counts = {(row.shard, row.source): (row.n, row.words) for row in mixture.mixed_shards(mixed).groupBy("shard", "source").agg(
+        F.count("*").alias("n"), F.sum("words").alias("words")).collect()}
+    taken = {row.source: row.taken for row in mixed.groupBy("source").agg(F.sum("taken").alias("taken")).collect()}
+    assert {source: sum(words for (_, other), (_, words) in counts.items() if other == source) for source in "ab"} == taken
+    assert {shard for shard, _ in counts} == set(range(10))
+    for source in "ab":
+        own = [counts[shard, source][0] for shard in range(10)]
+        mean = sum(own) / 10
+        assert len(set(own)) > 1 and all(abs(n - mean) < 5 * mean ** 0.5 for n in own)
+
+
 def test_licence_phrases_are_counted_in_place(docs):
     found = licenses.scan_licenses(docs).collect()
     assert len(found) == len(TEXTS) + 1
