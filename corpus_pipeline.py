@@ -21,30 +21,43 @@ from ridemart.llm.jobs import BYTE_TOKENIZER, tokenizer
 from ridemart.session import new_run_folder
 
 
+def spare_name(docs: DataFrame) -> str:
+    """A column name that no column of a table has."""
+    return max(docs.columns, key=len) + "_"
+
+
+def numbered(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, str]:
+    """The rows as stored with a number each, and the name of its column.
+
+    Ids may be repeated or NULL, so they can't tell rows apart. Rows are stored
+    since a number must stay with its row.
+    """
+    path, row = f"{new_run_folder(spark, 'numbered')}/documents", spare_name(docs)
+    docs.withColumn(row, F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path), row
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that read like the texts labelled good."""
     model = quality.fit_quality(docs, table(spark, folder, "labels"))
-    return quality.score_quality(docs, model).where("quality_score >= 0.5").drop("quality_score")
+    spare = spare_name(docs)  # for a column that is named like the score
+    scored = quality.score_quality(docs.withColumnRenamed("quality_score", spare), model)
+    return scored.where("quality_score >= 0.5").drop("quality_score").withColumnRenamed(spare, "quality_score")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One row of each group of near duplicates, with the least id; NULL ids come last.
-
-    Rows are numbered and stored first, since ids may be repeated or NULL and a
-    number must stay with its row.
-    """
-    path = f"{new_run_folder(spark, 'numbered')}/documents"
-    docs.withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
-    numbered = spark.read.parquet(path)
-    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
-    groups = near_duplicates.near_duplicate_groups(numbered.select(place.alias("doc_id"), "text"))
-    return numbered.join(groups.select("component_id.row").distinct(), "row", "left_semi").drop("row")
+    """One row of each group of near duplicates, with the least id; NULL ids come last."""
+    rows, row = numbered(spark, docs)
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col(row).alias("row"))
+    groups = near_duplicates.near_duplicate_groups(rows.select(place.alias("doc_id"), "text"))
+    return rows.join(groups.select(F.col("component_id.row").alias(row)).distinct(), row, "left_semi").drop(row)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without a passage that repeats a benchmark item."""
-    leaks = contamination.contaminated(docs, table(spark, folder, "benchmark")).select(F.col("doc_id").alias("leak_id")).distinct()
-    return docs.join(leaks, docs.doc_id.eqNullSafe(leaks.leak_id), "left_anti")
+    rows, row = numbered(spark, docs)
+    leaks = contamination.contaminated(rows.select(F.col(row).alias("doc_id"), "text"), table(spark, folder, "benchmark"))
+    return rows.join(leaks.select(F.col("doc_id").alias(row)).distinct(), row, "left_anti").drop(row)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
