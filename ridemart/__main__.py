@@ -1,6 +1,6 @@
 """Run one job from the command line.
 
-    python -m ridemart JOB FEEDS_DIR [--warehouse ROOT] [--output PATH] [--format parquet|csv] [--rows N]
+    python -m ridemart JOB FEEDS_DIR [--warehouse ROOT] [--other ROOT] [--output PATH] [--format parquet|csv] [--rows N]
 
 JOB is any job of ``ridemart.jobs`` (``python -m ridemart --list`` prints
 them). Without ``--output`` the first rows are printed; with it the whole
@@ -27,6 +27,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("feeds_dir", nargs="?", help="folder holding the raw feed tables")
     parser.add_argument("--output", help="write the result here instead of printing it")
     parser.add_argument("--warehouse", help="folder of the stored warehouse, for jobs that write or read one")
+    parser.add_argument("--other", help="folder of a second warehouse, for jobs that compare two")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     parser.add_argument("--rows", type=int, default=50, help="rows to print without --output")
     parser.add_argument("--master", help="Spark master, such as local[8]; default: from the environment")
@@ -39,12 +40,12 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in registry or not args.feeds_dir:
         parser.error(f"unknown job {args.job!r} or missing FEEDS_DIR; see --list")
-    if args.warehouse and "warehouse" not in inspect.signature(registry[args.job]).parameters:
-        parser.error(f"{args.job} does not use a stored warehouse")
+    named = {name: value for name, value in (("warehouse", args.warehouse), ("other", args.other)) if value}
+    if named.keys() - inspect.signature(registry[args.job]).parameters.keys():
+        parser.error(f"{args.job} does not use {' and '.join(named)}")
     from ridemart.session import build_session
 
     spark = build_session(f"ridemart-{args.job}", master=args.master)
-    named = {"warehouse": args.warehouse} if args.warehouse else {}
     result = registry[args.job](spark, args.feeds_dir, **named)
     if args.output:
         writer = result.write.mode("overwrite")

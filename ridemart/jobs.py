@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridemart.model import BRONZE
 from ridemart.operators import conform, dimensional
-from ridemart.plans import answers, erasure, landing, operations, ingest, quality, refresh, reports, spending
+from ridemart.plans import answers, comparison, erasure, landing, membership, operations, ingest, quality, refresh, reports, spending
 from ridemart.plans.star import read_feeds, star_from_feeds, type_feeds
 from ridemart.session import configure, new_run_folder
 from ridemart.sources import archives
 from ridemart.sources.tables import table_scan
-from ridemart.streaming import archives as stream_archives, trips as stream_trips
+from ridemart.streaming import activity, archives as stream_archives, trips as stream_trips
 
 
 # ---------------------------------------------------------------- typing
@@ -253,6 +253,25 @@ def landing_refresh(spark: SparkSession, landing_dir: str, warehouse: str | None
     return refresh.all_row_counts(spark, warehouse)
 
 
+def warehouse_comparison(spark: SparkSession, feeds_dir: str, warehouse: str | None = None, other: str | None = None) -> DataFrame:
+    """Rows removed from and added to each table between two warehouses; without names, one without and one with the uploaded archives."""
+    if not warehouse:
+        warehouse = _warehouse_root(spark)
+        warehouse_refresh(spark, feeds_dir, warehouse)
+    if not other:
+        other = _warehouse_root(spark)
+        archive_warehouse_refresh(spark, feeds_dir, other)
+    return comparison.compare_warehouses(spark, warehouse, other)
+
+
+def warehouse_key_audit(spark: SparkSession, feeds_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Missing, repeated and unmatched keys in the gold tables of a warehouse; without one named, of a new one from feeds and archives."""
+    if not warehouse:
+        warehouse = _warehouse_root(spark)
+        archive_warehouse_refresh(spark, feeds_dir, warehouse)
+    return comparison.audit_keys(spark, warehouse)
+
+
 def warehouse_reports(spark: SparkSession, feeds_dir: str, warehouse: str | None = None) -> DataFrame:
     """All business reports from the gold tables of a warehouse; without one named, of a new one from the feeds."""
     if not warehouse:
@@ -354,6 +373,15 @@ def trip_feed_stream_ingest(spark: SparkSession, feeds_dir: str) -> DataFrame:
                                                file_glob="trips.parquet")
 
 
+def live_daily_activity(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Rides, active riders and minutes of each day, counted while the trips feed streams in; returns the stored report."""
+    configure(spark)
+    root = new_run_folder(spark, "activity")
+    trips = stream_trips.trip_feed_stream(spark, feeds_dir, file_glob="trips.parquet")
+    activity.start_counting(trips, root, f"{root}/_checkpoint").awaitTermination()
+    return activity.daily_activity(spark, root)
+
+
 def archive_stream_ingest(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Load uploaded archives as a stream into bronze, each once; returns row counts."""
     configure(spark)
@@ -370,6 +398,12 @@ def duration_by_weekday_and_hour(spark: SparkSession, feeds_dir: str) -> DataFra
     return reports.duration_by_weekday_and_hour(type_feeds(read_feeds(spark, feeds_dir)).trips)
 
 
+def trip_membership_at_ride(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Whether each ride's rider was a member on that day."""
+    silver = type_feeds(read_feeds(spark, feeds_dir))
+    return membership.membership_at_ride(silver.trips, silver.riders)
+
+
 def station_daily_rides(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Rides started and ended per station id and calendar day."""
     return spending.station_daily_rides(type_feeds(read_feeds(spark, feeds_dir)).trips)

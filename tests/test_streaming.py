@@ -1,10 +1,13 @@
 """Streaming ingest survives stops and restarts: each input row or archive lands once."""
 
+import datetime
 import io
 import os
 import zipfile
 from collections import Counter
 
+import pytest
+
 from ridemart.model import BRONZE
 from ridemart.operators.conform import silver_trips
 from ridemart.streaming import archives as stream_archives
@@ -74,3 +77,31 @@ def test_trip_stream_reads_csv_landing_files(spark, scratch):
                                                 os.path.join(scratch, "checkpoint"), fmt="csv")
     expected = silver_trips(spark.createDataFrame(TRIPS, BRONZE["trips"]))
     assert Counter(tuple(r) for r in final.collect()) == Counter(tuple(r) for r in expected.collect())
+
+
+def test_daily_activity_ignores_copies_stops_and_order(spark, scratch, monkeypatch):
+    """Made-up rides arrive in four files: copies far apart, a late ride, and a batch that is stopped and repeated."""
+    from ridemart.streaming import activity
+    from ridemart.streaming.trips import trip_feed_stream
+
+    def ride(trip_id, start, end, rider):
+        return trip_id, "classic", start, end, "S1", "S2", rider
+
+    a, b = ride("A", "01/07/2021 08:00", "01/07/2021 08:10", "1"), ride("B", "01/07/2021 09:00", None, None)
+    late, other = ride("C", "01/07/2021 10:00", "01/07/2021 09:50", "1"), ride("D", "02/08/2021 10:00", "02/08/2021 11:00", "x")
+    landing, root = f"{scratch}/landing", f"{scratch}/live"
+
+    def run():
+        activity.start_counting(trip_feed_stream(spark, landing, files_per_batch=1), root, f"{scratch}/checkpoint").awaitTermination()
+
+    for number, rows in enumerate([[a, a, b], [other, a, ride("E", "bad", None, "1")], [late, b, other]]):
+        spark.createDataFrame(rows, BRONZE["trips"]).coalesce(1).write.parquet(f"{landing}/drop={number}")
+        if number == 1:
+            with monkeypatch.context() as patch:
+                patch.setattr(activity.Change, "commit", lambda self: 1 / 0)
+                with pytest.raises(Exception):
+                    run()
+        run()
+    activity.count_batch(spark.createDataFrame([late], BRONZE["trips"]), 0, root)  # a batch from before changes nothing
+    day = datetime.date
+    assert {tuple(row) for row in activity.daily_activity(spark, root).collect()} == {(day(2021, 7, 1), 3, 1, 0), (day(2021, 8, 2), 1, 0, 60)}
