@@ -323,9 +323,9 @@ def check_quarterly_total(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return quality.check_quarterly_total(star_from_feeds(spark, feeds_dir))
 
 
-def warehouse_checks(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """All gold and report checks in one table; every failure is reported."""
-    _, star = _stored_star(spark, feeds_dir)
+def warehouse_checks(spark: SparkSession, feeds_dir: str, warehouse: str | None = None) -> DataFrame:
+    """All gold and report checks of a warehouse in one table, failures included; without one named, of a new one from the feeds."""
+    star = refresh.load_star(configure(spark), warehouse) if warehouse else _stored_star(spark, feeds_dir)[1]
     return quality.warehouse_checks(spark, star)
 
 

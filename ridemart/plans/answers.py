@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ridemart.plans import reports
 from ridemart.plans.refresh import load_star
+from ridemart.plans.star import SummedStar
 from ridemart.sources.tables import table_path
 
 BY_LABEL = [
@@ -22,7 +23,7 @@ def store_reports(spark: SparkSession, root: str, fmt: str = "parquet") -> DataF
     Returns ``(report, rider_id, label, value, minutes)``: the stored rows of all
     reports, group values as text. A rerun replaces the stored reports.
     """
-    star = load_star(spark, root, fmt)
+    star = SummedStar(load_star(spark, root, fmt))
     gathered = None
     for name in [*BY_LABEL, *BY_MEMBER]:
         path = table_path(root, "reports", name)

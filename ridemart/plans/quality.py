@@ -17,7 +17,7 @@ from ridemart.operators.checks import (
     check_all_rows, check_equal_counts, check_no_rows, check_row_count, check_schema, check_total, combine,
 )
 from ridemart.plans import reports
-from ridemart.plans.star import Feeds, Star
+from ridemart.plans.star import Feeds, Star, SummedStar
 
 # Expected row counts of the business reports on the production feeds.
 REPORT_ROW_TARGETS = {
@@ -71,7 +71,11 @@ def check_quarterly_total(star: Star, expected: str = QUARTERLY_CONTROL_TOTAL) -
 
 def warehouse_checks(spark: SparkSession, star: Star, targets: Mapping[str, int] = REPORT_ROW_TARGETS,
                      control_total: str = QUARTERLY_CONTROL_TOTAL) -> DataFrame:
-    """Every gold and report check in one DataFrame; all run, failures included."""
+    """Every gold and report check of a stored star in one DataFrame; all run, failures included.
+
+    The trips are read once for all reports.
+    """
+    star = SummedStar(star)
     return combine([
         check_gold_schemas(spark, star.tables()),
         check_report_row_counts(star, targets),

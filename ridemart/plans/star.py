@@ -61,6 +61,7 @@ class Star:
         self._tables = dict(tables or {})
         self._dim_rows = dict(dim_rows or {})
         self._silver = silver
+        self._repeated: tuple[DataFrame, int] | None = None
 
     # -- gold tables
     def _numbered(self) -> None:
@@ -125,8 +126,10 @@ class Star:
 
         ``labels`` are expressions over ``columns``; ``by_age`` adds the label
         ``rider_age`` and needs ``start_date``. Over a star built from the feeds,
-        trips are reduced per rider before they meet the riders, whose repeated
-        rows multiply the sums as they multiply fact rows.
+        trips are reduced by label at once, and those of riders with several rows
+        are added as often as the fact holds them beyond once. These riders are
+        few and are broadcast. If they are many, or for ages, trips are reduced
+        per rider first.
         """
         sums = [F.count(F.lit(1)).alias("rides"), F.sum("trip_duration").alias("total"), F.count("trip_duration").alias("n")]
         names = list(labels) + ["rider_age"] * by_age
@@ -134,6 +137,17 @@ class Star:
             rows = self.trips(*dict.fromkeys([*columns, "trip_duration"]), *["rider_age"] * by_age)
             ages = [F.col("rider_age")] * by_age
             return rows.groupBy(*[label.alias(name) for name, label in labels.items()], *ages).agg(*sums)
+        if not by_age:
+            repeated, found = self._repeated_riders()
+            if found <= dimensional.BROADCAST_ROW_LIMIT:
+                trips, keys = dimensional.trip_values(self._silver.trips), [label.alias(name) for name, label in labels.items()]
+                once = trips.groupBy(*keys).agg(*sums)
+                if not found:
+                    return once
+                further = trips.join(F.broadcast(repeated), F.col("rider_id") == F.col("__id")).groupBy(*keys, "__copies").agg(*sums)
+                again = [(F.col(name) * (F.col("__copies") - 1)).alias(name) for name in ("rides", "total", "n")]
+                return once.unionByName(further.select(*names, *again)).groupBy(*names).agg(
+                    *[F.sum(name).alias(name) for name in ("rides", "total", "n")])
         days = [F.col("start_date").alias("__day")] * by_age
         per_rider = dimensional.trip_values(self._silver.trips).groupBy(
             F.col("rider_id").alias("__rider"), *[label.alias(name) for name, label in labels.items()], *days).agg(*sums)
@@ -146,6 +160,15 @@ class Star:
         times = F.coalesce(F.col("__copies"), F.lit(1))
         return joined.groupBy(*names).agg(*[F.sum(F.col(c) * times).alias(c) for c in ("rides", "total", "n")])
 
+    def _repeated_riders(self) -> tuple[DataFrame, int]:
+        """``(__id, __copies)`` of rider ids that several rows share, and the number of these ids."""
+        if self._repeated is None:
+            copies = self._silver.riders.where(F.col("rider_id").isNotNull()).groupBy(F.col("rider_id").alias("__id")).agg(
+                F.count(F.lit(1)).alias("__copies")).where(F.col("__copies") > 1)
+            stored = copies.checkpoint()
+            self._repeated = stored, stored.count()
+        return self._repeated
+
     def payments(self, *columns: str) -> DataFrame:
         """Payment fact rows restricted to ``columns``; ``date`` is the payment's date."""
         if self._silver is not None and "date_id" not in columns:
@@ -158,6 +181,36 @@ class Star:
         return fact.select(*columns)
 
 
+#: Trip columns by which most ride reports group; each report finds its own among the first set that holds them.
+SUMMED = [("start_date",), ("start_time",), ("start_station_id",), ("end_station_id",), ("rider_age",), ("rider_id", "start_date", "trip_duration")]
+
+
+class SummedStar(Star):
+    """A stored star whose ride reports share one pass over the trip fact.
+
+    All of their groups are summed in that pass and kept; a report then reads
+    one row for each group instead of each trip.
+    """
+
+    def __init__(self, star: Star):
+        super().__init__(star.tables(), star.dim_rows)
+        columns = list(dict.fromkeys(name for names in SUMMED for name in names))
+        rows = self.trips(*columns).withColumn("__minutes", F.col("trip_duration"))  # a grouped column is NULL in other sets
+        sums = [F.count(F.lit(1)).alias("rides"), F.sum("__minutes").alias("total"), F.count("__minutes").alias("n")]
+        grouped = rows.groupingSets([[F.col(name) for name in names] for names in SUMMED], *columns).agg(F.grouping_id().alias("__set"), *sums)
+        checkpoint_root(rows.sparkSession)
+        self._sums = grouped.checkpoint()
+        self._set_ids = {names: sum(1 << len(columns) - 1 - at for at, name in enumerate(columns) if name not in names) for names in SUMMED}
+
+    def trip_sums(self, *columns: str, by_age: bool = False, **labels: Column) -> DataFrame:
+        needed = {"rider_age"} if by_age else {*columns} | ({"trip_duration"} & labels.keys())
+        own = next((number for names, number in self._set_ids.items() if needed <= {*names}), None)
+        if own is None or (by_age and labels):
+            return super().trip_sums(*columns, by_age=by_age, **labels)
+        keys = [label.alias(name) for name, label in labels.items()] + [F.col("rider_age")] * by_age
+        return self._sums.where(F.col("__set") == own).groupBy(*keys).agg(*[F.sum(name).alias(name) for name in ("rides", "total", "n")])
+
+
 FACT_NAMES = ("fact_trips", "fact_payments")
 
 

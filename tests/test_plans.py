@@ -120,3 +120,29 @@ def test_trips_are_reduced_before_any_join(spark, report):
             above.append(k)
     kinds = [plan[k].lstrip(" :+-").split(" ")[0] for k in above if plan[k].lstrip(" :+-").startswith(("Join", "Aggregate"))]
     assert kinds[0] == "Aggregate"
+
+
+def test_checks_of_a_stored_warehouse_read_its_trips_once(spark, scratch):
+    from ridemart import jobs
+    from ridemart.plans import refresh, reports
+    from ridemart.plans.star import SummedStar, build_star
+
+    silver = type_feeds(read_feeds(spark, feeds_dir("odd")))
+    refresh.gold_refresh(silver, scratch)
+    plain = refresh.load_star(spark, scratch)
+    summed = SummedStar(plain)
+    for name in ("duration_by_hour", "duration_by_end_station", "duration_by_rider_age", "duration_by_membership", "duration_by_bike_type",
+                 "member_spend_by_ride_month", "member_spend_by_minutes"):
+        report = getattr(reports, name)
+        assert report(summed).collect() == report(plain).collect() == report(build_star(silver)).collect(), name
+    checks = jobs.warehouse_checks(spark, "no feeds are read", scratch)
+    assert checks.count() == 21 and not [path for path in checks.inputFiles() if "fact_trips" in path]
+
+
+def test_ride_reports_shuffle_trips_by_label_only(spark):
+    from ridemart.plans import reports
+    from ridemart.plans.star import build_star
+
+    report = reports.duration_by_end_station(build_star(type_feeds(read_feeds(spark, feeds_dir("odd")))))
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(" in plan and not [line for line in plan.splitlines() if "hashpartitioning(" in line and "rider" in line]
