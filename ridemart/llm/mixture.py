@@ -150,9 +150,11 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
 
     plan = (mixture(docs).where("taken > 0").groupBy(F.col("doc_id").alias("id"), source_key(F.col("source")).alias("key"), F.col("size").alias("n"))
             .agg(F.max("pieces").alias("pieces")))
-    whole = docs.select(F.struct(*[F.col(name) for name in docs.columns if name != "text"]).alias("row"), words.alias("words"))
-    same = F.col("row.doc_id").eqNullSafe(F.col("id")) & (source_key(F.col("row.source")) == F.col("key")) & (F.size("words") == F.col("n"))
+    whole = docs.select(F.struct(*[F.col(name) for name in docs.columns if name != "text"]).alias("row"), "text",
+                        F.regexp_count("text", F.lit(WORD)).alias("size"))
+    same = F.col("row.doc_id").eqNullSafe(F.col("id")) & (source_key(F.col("row.source")) == F.col("key")) & (F.col("size") == F.col("n"))
     text = F.concat_ws("\n", *[copy(turn) for turn in range(1, MOST_REPEATS + 1)])
     new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
-    return whole.join(plan, same).select("row", text.alias("text")).select(
+    # Texts are cut into words after the join, since they take half the room of their words.
+    return whole.join(plan, same).select("row", "pieces", words.alias("words")).select("row", text.alias("text")).select(
         *[new.get(name, F.col("row")[name]).alias(name) for name in docs.columns])
