@@ -33,7 +33,7 @@ def numbered(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, str]:
     since a number must stay with its row.
     """
     path, row = f"{new_run_folder(spark, 'numbered')}/documents", spare_name(docs)
-    docs.withColumn(row, F.monotonically_increasing_id()).write.parquet(path)
+    docs.withColumn(row, F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
     return spark.read.parquet(path), row
 
 
