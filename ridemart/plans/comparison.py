@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ridemart.model import LAYERS, SCHEMAS
-from ridemart.sources.tables import table_scan
+from ridemart.sources.tables import scan_tables
 
 #: The key column of each gold table.
 OWN_KEYS = {
@@ -45,8 +45,10 @@ def changed_rows(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def compare_warehouses(spark: SparkSession, old_root: str, new_root: str, fmt: str = "parquet") -> DataFrame:
     """``(layer, table_name, old_rows, new_rows, removed_rows, added_rows)`` for each of the fifteen tables."""
-    compared = [changed_rows(table_scan(spark, old_root, layer, name, fmt), table_scan(spark, new_root, layer, name, fmt))
-                .select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "*") for layer in LAYERS for name in SCHEMAS[layer]]
+    compared = []
+    for layer in LAYERS:
+        old, new = (scan_tables(spark, root, layer, SCHEMAS[layer], fmt) for root in (old_root, new_root))
+        compared += [changed_rows(old[name], new[name]).select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "*") for name in SCHEMAS[layer]]
     return reduce(DataFrame.unionByName, compared)
 
 
@@ -57,11 +59,12 @@ def audit_keys(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFram
     counts, so very frequent riders or stations are one row each when they are
     looked up.
     """
+    tables = scan_tables(spark, root, "gold", OWN_KEYS, fmt)
     columns = {name: [key, *(column for table, column in REFERENCES if table == name)] for name, key in OWN_KEYS.items()}
     counted = []
     for name, own in columns.items():
         values = F.inline(F.array(*[F.struct(F.lit(column).alias("column_name"), F.col(column).cast("string").alias("value")) for column in own]))
-        counted.append(table_scan(spark, root, "gold", name, fmt).select(F.lit(name).alias("table_name"), values)
+        counted.append(tables[name].select(F.lit(name).alias("table_name"), values)
                        .groupBy("table_name", "column_name", "value").agg(F.count("*").alias("rows")))
     expected = spark.createDataFrame([(table, column, REFERENCES.get((table, column))) for table, own in columns.items() for column in own],
                                      "table_name string, column_name string, dimension string")

@@ -18,7 +18,7 @@ from ridemart.model import DIMENSIONS, FEEDS, GOLD_TABLES, LAYERS, SCHEMAS
 from ridemart.operators import conform, dimensional
 from ridemart.plans.ingest import REJECTED, REJECTS, feed_records, rejected_archives, stage_archive_records
 from ridemart.plans.star import Feeds, Star, facts, materialized_dimensions
-from ridemart.sources.tables import empty_table, overwrite_all, row_counts, table_overwrite, table_scan
+from ridemart.sources.tables import empty_table, overwrite_all, row_counts, scan_tables, table_overwrite
 
 
 def warehouse_reset(spark: SparkSession, root: str, fmt: str = "parquet") -> None:
@@ -35,7 +35,7 @@ def bronze_load(raw: Feeds, root: str, fmt: str = "parquet") -> DataFrame:
 
 def read_layer(spark: SparkSession, root: str, layer: str, fmt: str = "parquet") -> Feeds:
     """The four stored feed tables of the bronze or silver layer."""
-    return Feeds(*[table_scan(spark, root, layer, name, fmt) for name in FEEDS])
+    return Feeds(**scan_tables(spark, root, layer, FEEDS, fmt))
 
 
 def silver_refresh(bronze: Feeds, root: str, fmt: str = "parquet") -> DataFrame:
@@ -52,14 +52,14 @@ def gold_refresh(silver: Feeds, root: str, fmt: str = "parquet") -> DataFrame:
     writes += [(dimensional.dim_riders(silver.riders), "gold", "dim_riders"),
                (dimensional.dim_stations(silver.stations), "gold", "dim_stations")]
     overwrite_all(writes, root, fmt)
-    stored = {name: table_scan(spark, root, "gold", name, fmt) for name in dims}
+    stored = scan_tables(spark, root, "gold", dims, fmt)
     overwrite_all([(df, "gold", name) for name, df in facts(silver, stored, sizes).items()], root, fmt)
     return row_counts(spark, root, [("gold", n) for n in GOLD_TABLES], fmt)
 
 
 def load_star(spark: SparkSession, root: str, fmt: str = "parquet") -> Star:
     """The stored gold tables, with the row counts of the numbered dimensions."""
-    tables = {name: table_scan(spark, root, "gold", name, fmt) for name in GOLD_TABLES}
+    tables = scan_tables(spark, root, "gold", GOLD_TABLES, fmt)
     rows = {name: tables[name].count() for name in ("dim_bikes", "dim_dates", "dim_times")}
     return Star(tables=tables, dim_rows=rows)
 

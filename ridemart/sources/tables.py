@@ -68,6 +68,12 @@ def table_scan(spark: SparkSession, root: str, layer: str, name: str, fmt: str =
     return spark.read.format(fmt).load(part_paths(table_states(spark, root), root, layer, name))
 
 
+def scan_tables(spark: SparkSession, root: str, layer: str, names: Iterable[str], fmt: str = "parquet") -> dict[str, DataFrame]:
+    """Read several stored tables of a layer, all as they are at this moment."""
+    states = table_states(spark, root)
+    return {name: spark.read.format(fmt).load(part_paths(states, root, layer, name)) for name in names}
+
+
 class Change:
     """New parts for some tables, to be seen together once ``commit`` has run."""
 
