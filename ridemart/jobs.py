@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridemart.model import BRONZE
 from ridemart.operators import conform, dimensional
-from ridemart.plans import answers, comparison, erasure, landing, membership, operations, ingest, quality, refresh, reports, spending
+from ridemart.plans import answers, cleansing, comparison, erasure, landing, membership, operations, ingest, people, quality, rebalancing, refresh, reports, spending
 from ridemart.plans.star import read_feeds, star_from_feeds, type_feeds
 from ridemart.session import configure, new_run_folder
 from ridemart.sources import archives
@@ -398,6 +398,19 @@ def duration_by_weekday_and_hour(spark: SparkSession, feeds_dir: str) -> DataFra
     return reports.duration_by_weekday_and_hour(type_feeds(read_feeds(spark, feeds_dir)).trips)
 
 
+def trip_feed_cleansing(spark: SparkSession, feeds_dir: str, warehouse: str | None = None) -> DataFrame:
+    """One row per ride with all spellings unified; clean rides and those set aside are stored as two tables of a warehouse."""
+    return cleansing.store_clean_trips(spark, read_feeds(spark, feeds_dir).trips, warehouse or _warehouse_root(spark))
+
+
+def rider_accounts_per_person(spark: SparkSession, feeds_dir: str, warehouse: str | None = None) -> DataFrame:
+    """The person behind each rider id of a warehouse; without one named, of the feed and all uploaded archives."""
+    if warehouse:
+        return people.rider_accounts_per_person(table_scan(configure(spark), warehouse, "silver", "riders"))
+    uploaded = ingest.feed_records(ingest.stage_archive_records(_archives(spark, feeds_dir), _warehouse_root(spark)), "riders")
+    return people.rider_accounts_per_person(conform.silver_riders(read_feeds(spark, feeds_dir).riders.unionByName(uploaded)))
+
+
 def trip_membership_at_ride(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Whether each ride's rider was a member on that day."""
     silver = type_feeds(read_feeds(spark, feeds_dir))
@@ -432,3 +445,9 @@ def station_route_times(spark: SparkSession, feeds_dir: str) -> DataFrame:
 def station_demand_forecast(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Forecast of the rides starting at each station on each day of the coming month."""
     return operations.station_demand_forecast(type_feeds(read_feeds(spark, feeds_dir)).trips)
+
+
+def station_rebalancing_plan(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Bikes to carry between stations each night over the shortest total distance."""
+    silver = type_feeds(read_feeds(spark, feeds_dir))
+    return rebalancing.station_rebalancing_plan(operations.station_bike_need(silver.trips), silver.stations)
