@@ -13,7 +13,9 @@ its slices' partial scores.
    computed from the vectors.
 
 Queries and vectors meet in packed blocks: a block of queries is copied to every
-lane, and each block of vectors lies in one lane.
+lane, and each block of vectors lies in one lane. Equal vectors are searched for
+once, under their smallest id: a large group of copies would otherwise fill the
+lists of all its members with each other.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ridemart.llm.common import cut_lineage
+from ridemart.llm.common import cut_lineage, join_counted
 
 SLICES = 2
 #: Entries that a slice lists per query in the first phase.
@@ -83,16 +85,13 @@ def partial_scores(queries: DataFrame, vectors: DataFrame, width: int, listed: i
                     scores = (a.astype(np.float64) @ b.T.astype(np.float64)).astype(np.int64)
                 else:
                     scores = a @ b.T
-                other = ids[:, None] != own
                 if listed is None:
-                    kept = other & (scores >= -(-cutoffs // SLICES)[:, None])
+                    kept = scores >= -(-cutoffs // SLICES)[:, None]
                 elif listed < len(own):
-                    kept = np.zeros_like(other)
-                    best = np.argpartition(np.where(other, scores, np.iinfo(np.int64).min), -listed, axis=1)[:, -listed:]
-                    np.put_along_axis(kept, best, True, axis=1)
-                    kept &= other
+                    kept = np.zeros(scores.shape, bool)
+                    np.put_along_axis(kept, np.argpartition(scores, -listed, axis=1)[:, -listed:], True, axis=1)
                 else:
-                    kept = other
+                    kept = np.ones(scores.shape, bool)
                 q, c = np.nonzero(kept)
                 yield pa.RecordBatch.from_arrays([pa.array(ids[q]), pa.array(np.full(len(q), row["slice"]), pa.int32()), pa.array(own[c]),
                                                   pa.array(scores[q, c])], names=["query_id", "slice", "id", "partial"])
@@ -114,6 +113,26 @@ def best(scores: DataFrame, k: int, by: list[str], order: str) -> DataFrame:
     return scores.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
+def distinct_vectors(vectors: DataFrame, ids: int) -> DataFrame:
+    """(id, v, ids): every different vector with its smallest ids, and the least of them as its own."""
+    first = vectors.withColumn("place", F.row_number().over(Window.partitionBy("v").orderBy("id"))).where(F.col("place") <= ids)
+    return first.groupBy("v").agg(F.sort_array(F.collect_list("id")).alias("ids")).select(F.col("ids")[0].alias("id"), "v", "ids")
+
+
+def best_vectors(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
+    """(query_id, id, score, rank): the k vectors with the highest scores for each query, itself included."""
+    width = vectors.agg(F.max(F.size("v"))).first()[0] or 0
+    lists = best(partial_scores(queries.withColumn("cutoff", F.lit(0).cast("long")), vectors, width, LISTED), LISTED, ["query_id", "slice"], "partial")
+    listed = true_scores(lists.select("query_id", "id").distinct(), queries, vectors)
+    cutoffs = best(listed, k, ["query_id"], "score").where(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").alias("cutoff"))
+    lowest = F.lit(-(2**63) + SLICES)  # fewer than k candidates: everything is collected
+    with_cutoff = queries.join(cutoffs, "id", "left").withColumn("cutoff", F.coalesce("cutoff", lowest))
+    entries = cut_lineage(partial_scores(with_cutoff, vectors, width, None).groupBy("query_id", "id").agg(F.sum("partial").alias("score"), F.count("*").alias("known")))
+    complete = entries.where(F.col("known") == SLICES).select("query_id", "id", "score")
+    rest = true_scores(entries.where(F.col("known") < SLICES), queries, vectors)
+    return best(complete.union(rest), k, ["query_id"], "score")
+
+
 def top_scores(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256) -> DataFrame:
     """(query_id, rank, vec_id, score): the k vectors with the highest integer inner product for each query.
 
@@ -125,14 +144,15 @@ def top_scores(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 25
     the least vector is used. Scores must fit a long. Other columns are not read.
     """
     own = cut_lineage(whole_vectors(vectors, scale))
-    width = own.agg(F.max(F.size("v"))).first()[0] or 0
-    queries = own.where(is_query)
-    lists = best(partial_scores(queries.withColumn("cutoff", F.lit(0).cast("long")), own, width, LISTED), LISTED, ["query_id", "slice"], "partial")
-    listed = true_scores(lists.select("query_id", "id").distinct(), queries, own)
-    cutoffs = best(listed, k, ["query_id"], "score").where(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").alias("cutoff"))
-    lowest = F.lit(-(2**63) + SLICES)  # fewer than k candidates: everything is collected
-    with_cutoff = queries.join(cutoffs, "id", "left").withColumn("cutoff", F.coalesce("cutoff", lowest))
-    entries = cut_lineage(partial_scores(with_cutoff, own, width, None).groupBy("query_id", "id").agg(F.sum("partial").alias("score"), F.count("*").alias("known")))
-    complete = entries.where(F.col("known") == SLICES).select("query_id", "id", "score")
-    rest = true_scores(entries.where(F.col("known") < SLICES), queries, own)
-    return best(complete.union(rest), k, ["query_id"], "score").select("query_id", F.col("rank").cast("int"), F.col("id").alias("vec_id"), "score")
+    asking = own.where(is_query)
+    # One place more than asked for: a query leaves itself out at the end.
+    distinct = cut_lineage(distinct_vectors(own, k + 1))
+    queries = cut_lineage(asking.groupBy("v").agg(F.count("*").alias("n")).join(distinct.select("v", "id"), "v"))
+    ranked = best_vectors(queries.select("id", "v"), distinct.select("id", "v"), k + 1)
+    copies = ranked.select("query_id", "id", "score").join(distinct.select("id", "ids"), "id").select("query_id", "score", F.explode("ids").alias("id"))
+    lists = best(copies, k + 1, ["query_id"], "score").groupBy("query_id").agg(
+        F.sort_array(F.collect_list(F.struct("rank", "id", "score"))).alias("found"))
+    answers = queries.join(lists, queries.id == lists.query_id).select("v", "n", "found")
+    others = F.slice(F.filter("found", lambda entry: entry["id"] != F.col("id")), 1, k)
+    rows = join_counted(asking, answers, "v").select(F.col("id").alias("query_id"), F.posexplode(others).alias("place", "entry"))
+    return rows.select("query_id", (F.col("place") + 1).alias("rank"), F.col("entry.id").alias("vec_id"), "entry.score")

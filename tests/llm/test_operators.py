@@ -157,6 +157,7 @@ def test_top_scores_are_exact(spark):
     rng = np.random.default_rng(3)
     rows = [(k, [float(x) for x in rng.normal(size=9 - k % 2)]) for k in range(300)] + [(400, None), (401, [1.0, None]), (402, [float("nan")]), (403, []), (7, [9.0])]
     rows += [(500 + k, rows[3][1]) for k in range(8)]  # ties
+    rows += [(600 + k, rows[100][1]) for k in range(120)]  # copies of a query, queries among them
     found = {tuple(row) for row in top_scores.top_scores(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.col("id") % 50 == 0).collect()}
     whole = defaultdict(list)
     for k, v in rows:
