@@ -35,7 +35,8 @@ SLICES = 2
 #: Entries that a slice lists per query in the first phase.
 LISTED = 50
 BLOCK_ROWS, QUERY_ROWS = 16_384, 512
-LANES = 64
+#: Lanes are as many as blocks, up to this number; very many vectors get a lane for every LANE_ROWS of them.
+LANES, LANE_ROWS = 64, 1 << 20
 EXACT = 2**53
 
 
@@ -68,36 +69,45 @@ def packed(rows: DataFrame, width: int, size: int) -> DataFrame:
     return rows.select("id", "v", "cutoff").mapInArrow(pack, "slice int, block long, ids binary, matrix binary, cutoffs binary")
 
 
-def partial_scores(queries: DataFrame, vectors: DataFrame, width: int, listed: int | None) -> DataFrame:
-    """(query_id, slice, id, partial): each slice's ``listed`` highest entries of a block, or all from its share of the cutoff on."""
-    left = packed(queries, width, QUERY_ROWS).withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(LANES - 1))))
+def partial_scores(queries: DataFrame, vectors: DataFrame, width: int, lanes: int, listed: int | None) -> DataFrame:
+    """(query_id, slice, id, partial): each slice's ``listed`` highest entries of a lane, or all from its share of the cutoff on."""
+    left = packed(queries, width, QUERY_ROWS).withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
     right = packed(vectors.withColumn("cutoff", F.lit(0).cast("long")), width, BLOCK_ROWS).select(
-        "slice", F.pmod(F.xxhash64("block"), F.lit(LANES)).cast("int").alias("lane"), F.col("ids").alias("own_ids"), F.col("matrix").alias("own_matrix"))
+        "slice", F.pmod(F.xxhash64("block"), F.lit(lanes)).cast("int").alias("lane"), F.col("ids").alias("own_ids"), F.col("matrix").alias("own_matrix"))
+
+    def entries(part: int, query_ids: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(query_ids), pa.array(np.full(len(ids), part), pa.int32()), pa.array(ids), pa.array(scores)],
+                                          names=["query_id", "slice", "id", "partial"])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place, highest = None, None  # the highest entries so far of one block of queries, which meets its lane's vectors in turn
         for batch in batches:
             for at in range(batch.num_rows):
                 row = batch.slice(at, 1).to_pylist()[0]
                 ids, own = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["own_ids"], np.int64)
-                cutoffs = np.frombuffer(row["cutoffs"], np.int64)
                 a, b = (np.frombuffer(row[name], np.int64).reshape(n, -1) for name, n in (("matrix", len(ids)), ("own_matrix", len(own))))
                 if a.shape[1] and float(np.abs(a).max()) * float(np.abs(b).max()) * a.shape[1] < EXACT:
                     scores = (a.astype(np.float64) @ b.T.astype(np.float64)).astype(np.int64)
                 else:
                     scores = a @ b.T
                 if listed is None:
-                    kept = scores >= -(-cutoffs // SLICES)[:, None]
-                elif listed < len(own):
-                    kept = np.zeros(scores.shape, bool)
-                    np.put_along_axis(kept, np.argpartition(scores, -listed, axis=1)[:, -listed:], True, axis=1)
-                else:
-                    kept = np.ones(scores.shape, bool)
-                q, c = np.nonzero(kept)
-                yield pa.RecordBatch.from_arrays([pa.array(ids[q]), pa.array(np.full(len(q), row["slice"]), pa.int32()), pa.array(own[c]),
-                                                  pa.array(scores[q, c])], names=["query_id", "slice", "id", "partial"])
-
-    return left.join(right.hint("merge"), ["slice", "lane"]).select("slice", "ids", "matrix", "cutoffs", "own_ids", "own_matrix").mapInArrow(
-        score, "query_id long, slice int, id long, partial long")
+                    cutoffs = np.frombuffer(row["cutoffs"], np.int64)
+                    q, c = np.nonzero(scores >= -(-cutoffs // SLICES)[:, None])
+                    yield entries(row["slice"], ids[q], own[c], scores[q, c])
+                    continue
+                own = np.broadcast_to(own, scores.shape)
+                if place == (row["slice"], row["block"]):
+                    own, scores = np.hstack([highest[1], own]), np.hstack([highest[2], scores])
+                elif place:
+                    yield entries(place[0], *[part.ravel() for part in highest])
+                if listed < scores.shape[1]:
+                    kept = np.argpartition(scores, -listed, axis=1)[:, -listed:]
+                    own, scores = np.take_along_axis(own, kept, axis=1), np.take_along_axis(scores, kept, axis=1)
+                place, highest = (row["slice"], row["block"]), (np.broadcast_to(ids[:, None], scores.shape), own, scores)
+        if place:
+            yield entries(place[0], *[part.ravel() for part in highest])
+
+    return left.join(right.hint("merge"), ["slice", "lane"]).drop("lane").mapInArrow(score, "query_id long, slice int, id long, partial long")
 
 
 def true_scores(pairs: DataFrame, queries: DataFrame, vectors: DataFrame) -> DataFrame:
@@ -121,13 +131,14 @@ def distinct_vectors(vectors: DataFrame, ids: int) -> DataFrame:
 
 def best_vectors(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
     """(query_id, id, score, rank): the k vectors with the highest scores for each query, itself included."""
-    width = vectors.agg(F.max(F.size("v"))).first()[0] or 0
-    lists = best(partial_scores(queries.withColumn("cutoff", F.lit(0).cast("long")), vectors, width, LISTED), LISTED, ["query_id", "slice"], "partial")
+    width, rows = vectors.agg(F.coalesce(F.max(F.size("v")), F.lit(0)), F.count("*")).first()
+    lanes = max(min(-(-rows // BLOCK_ROWS), LANES), rows // LANE_ROWS, 1)
+    lists = best(partial_scores(queries.withColumn("cutoff", F.lit(0).cast("long")), vectors, width, lanes, LISTED), LISTED, ["query_id", "slice"], "partial")
     listed = true_scores(lists.select("query_id", "id").distinct(), queries, vectors)
     cutoffs = best(listed, k, ["query_id"], "score").where(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").alias("cutoff"))
     lowest = F.lit(-(2**63) + SLICES)  # fewer than k candidates: everything is collected
     with_cutoff = queries.join(cutoffs, "id", "left").withColumn("cutoff", F.coalesce("cutoff", lowest))
-    entries = cut_lineage(partial_scores(with_cutoff, vectors, width, None).groupBy("query_id", "id").agg(F.sum("partial").alias("score"), F.count("*").alias("known")))
+    entries = cut_lineage(partial_scores(with_cutoff, vectors, width, lanes, None).groupBy("query_id", "id").agg(F.sum("partial").alias("score"), F.count("*").alias("known")))
     complete = entries.where(F.col("known") == SLICES).select("query_id", "id", "score")
     rest = true_scores(entries.where(F.col("known") < SLICES), queries, vectors)
     return best(complete.union(rest), k, ["query_id"], "score")

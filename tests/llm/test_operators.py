@@ -153,7 +153,8 @@ def test_documents_shorter_than_an_item_are_compared_as_a_whole(spark):
         (0, round(45 / 46, 3), 0, 49), (1, round(45 / 46, 3), 0, 49), (3, round(44 / 47, 3), 0, 49), (4, 1.0, 0, 50)}
 
 
-def test_top_scores_are_exact(spark):
+def test_top_scores_are_exact(spark, monkeypatch):
+    monkeypatch.setattr(top_scores, "BLOCK_ROWS", 60)  # several blocks and lanes
     rng = np.random.default_rng(3)
     rows = [(k, [float(x) for x in rng.normal(size=9 - k % 2)]) for k in range(300)] + [(400, None), (401, [1.0, None]), (402, [float("nan")]), (403, []), (7, [9.0])]
     rows += [(500 + k, rows[3][1]) for k in range(8)]  # ties
