@@ -6,10 +6,11 @@ import os
 import random
 import re
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -121,6 +122,38 @@ def test_groups_follow_linked_fingerprints(spark):
     assert len(set(group)) < len(set(prints.tolist()))
 
 
+def test_fingerprints_take_the_majority_of_shingle_hashes(docs):
+    """Bit by bit, from the documented hash of every shingle."""
+    found = near_duplicates.fingerprints(docs).collect()
+    assert len(found) == len(TEXTS) + 1
+    for row in found:
+        words = [word for word in re.split("[ \t-\r]+", lower(TEXTS[row.doc_id])) if word]
+        hashes = [xxhash.xxh64_intdigest(" ".join(words[k:k + 4]), 42) for k in range(max(1, len(words) - 3))] if words else []
+        bits = sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+        assert row.fingerprint % 2**64 == bits
+
+
+def test_more_segments_find_the_same_groups(spark):
+    rng = random.Random(6)
+    prints = [rng.getrandbits(64) for _ in range(200)]
+    prints += [own ^ (1 << rng.randrange(64)) ^ (1 << rng.randrange(64)) for own in prints for _ in range(4)]
+    frame = spark.createDataFrame([(own - (own >> 63 << 64),) for own in prints], "fingerprint long")
+    groups = [sorted(map(tuple, components(near_duplicates.fingerprint_links(frame, 4, segments)).collect())) for segments in (5, 6, 7)]
+    assert groups[0] and groups[0] == groups[1] == groups[2]
+    assert [near_duplicates.segments_for(n, 4) for n in (0, 10**6, 10**9)] == [6, 6, 7]
+
+
+def test_a_bucket_may_span_many_batches(spark):
+    """All fingerprints agree in most segments, so that buckets are longer than a batch."""
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    try:
+        found = components(near_duplicates.fingerprint_links(spark.range(300).toDF("fingerprint"), 4)).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert {tuple(row) for row in found} == {(k, 0) for k in range(300)}
+
+
 def test_large_buckets_stay_connected_with_few_links():
     prints = np.unique(np.random.default_rng(2).integers(0, 2**12, 900, np.uint64))
     a, b = near_duplicates.search_bucket(prints, 4)
@@ -144,6 +177,36 @@ def test_benchmark_items_are_found_in_place(spark):
     assert {r.doc_id: round(r.similarity, 3) for r in found} == {2: 1.0, 3: 1.0, 4: round(25 / 27, 3)}
 
 
+def test_leaks_equal_those_of_comparing_every_window(spark):
+    """Items with repeated words, planted with more and more words replaced, against all windows of every text."""
+    def counted(words):
+        width = min(5, len(words))
+        return Counter(tuple(words[k:k + width]) for k in range(len(words) - width + 1))
+
+    rng = random.Random(8)
+    items = {k: [rng.choice("abcdefgh") + str(rng.randrange(3)) for _ in range(size)] for k, size in enumerate([4, 12, 30, 30, 60])}
+    texts = []
+    for k in range(90):
+        own = list(items[k % 5])
+        for _ in range(k // 5 % 6):
+            own[rng.randrange(len(own))] = "other"
+        around = [rng.choice("abcdefgh") + str(rng.randrange(3)) for _ in range(rng.randrange(40))]
+        at = rng.randrange(len(around) + 1)
+        texts.append(around[:at] + own * (1 + k % 2) + around[at:])
+    wanted = {}
+    for doc, words in enumerate(texts):
+        for item, own in items.items():
+            sought, size = counted(own), min(len(own), len(words))
+            best = max((sum((counted(words[at:at + size]) & sought).values()) / sum((counted(words[at:at + size]) | sought).values()), -at)
+                       for at in range(len(words) - size + 1))
+            if best[0] >= 0.8:
+                wanted[doc, item] = (round(best[0], 9), -best[1], size)
+    found = contamination.contaminated(spark.createDataFrame([(k, " ".join(words)) for k, words in enumerate(texts)], "doc_id long, text string"),
+                                       spark.createDataFrame([(k, " ".join(words)) for k, words in items.items()], "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id): (round(r.similarity, 9), r.first_word, r.n_words) for r in found} == wanted
+    assert len({similarity for similarity, _, _ in wanted.values()}) > 3
+
+
 def test_documents_shorter_than_an_item_are_compared_as_a_whole(spark):
     item = [f"q{k}" for k in range(50)]
     texts = [item[:49], item[1:], item[:30], item[:48] + ["other"], item, item[:3]]
@@ -241,6 +304,33 @@ def test_notices_keep_their_label_with_a_replaced_word(spark):
     assert {row.doc_id: round(row.score, 3) for row in found if row.doc_id in (0, 1, 5)} == {0: round(12 / 13, 3), 1: round(10 / 11, 3), 5: 1.0}
 
 
+def test_whole_licence_texts_are_told_from_sentences(spark):
+    texts = {k: f"Copyright someone. {text} And more." for k, text in enumerate(licenses.TEXTS.values())}
+    found = {row.doc_id: row for row in licenses.scan_licenses(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
+    for k, label in enumerate(licenses.TEXTS):
+        assert label in found[k].labels.split(",") and found[k].score == 1.0
+        assert not set(found[k].labels.split(",")) & (set(licenses.TEXTS) - {label})
+
+
+def test_templates_may_be_given_as_a_table(spark, monkeypatch):
+    own = [("Shared by the Harbour Archive, all uses welcome.", "harbour", False), ("Harbour Licence", "hl", True), ("harbour  licence", "hl", True), ("short", "no", True),
+           (None, "no", True), ("a NULL label is never found", None, False)]
+    templates = spark.createDataFrame(own, "template string, label string, is_phrase boolean")
+    texts = ["The harbour licence: shared by the HARBOUR archive, all uses welcome", "MIT License short", None, "a null label is never found"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for most in (licenses.RUNS_TO_SEND, 0):  # sent to every task, or joined by shuffles
+        monkeypatch.setattr(licenses, "RUNS_TO_SEND", most)
+        found = {row.doc_id: (row.n_base, row.first_word, row.base_labels, row.labels) for row in licenses.scan_licenses(docs, templates).collect()}
+        assert found == {0: (1, 1, "hl", "harbour,hl"), 1: (0, None, "", ""), 2: (0, None, "", ""), 3: (0, None, "", "")}
+
+
+def test_archives_hold_a_limited_number_of_pages(spark):
+    pages = spark.createDataFrame([(k, "http://a/", f"page {k % 40}") for k in range(50)], "page_id long, url string, html string").coalesce(1)
+    found = warc.archive_pages(pages, new_run_folder(spark, "test"), pages_per_archive=7)
+    assert found.count() == 50 and found.select("page_id").distinct().count() == 50
+    assert spark.read.format("binaryFile").load(found.inputFiles()[0].rsplit("/", 2)[0] + "/streams").where("length > 0").count() >= 8
+
+
 def test_archives_return_every_page(spark):
     html = [None, "", "<p>é</p>\r\n\r\n", "<p>é</p>\r\n\r\n", "x" * 17_000_000, "<p>a</p>", ""]
     pages = spark.createDataFrame([(k, "http://a/\r\nX: 1", text) for k, text in enumerate(html)], "page_id long, url string, html string")
