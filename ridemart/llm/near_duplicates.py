@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,8 @@ from ridemart.llm.simhash import SEED, fingerprint, shingle_hashes, words_of
 PIVOTS = 16
 #: Buckets up to this size are compared many at a time; larger ones are searched one by one.
 SMALL_BUCKET = 32
+#: Moving a fingerprint to one more bucket takes about as long as comparing it with so many others.
+COPY_COST = 50
 
 
 def pivot_table(prints: np.ndarray) -> np.ndarray:
@@ -96,6 +99,14 @@ def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(compute, f"doc_id {type_of(docs, 'doc_id')}, fingerprint long")
 
 
+def segments_for(n: int, radius: int) -> int:
+    """The number of segments that costs least for n fingerprints: more of them mean more copies, but smaller buckets."""
+    def cost(segments: int) -> float:
+        return comb(segments, radius) * (COPY_COST + n / 2 ** (64 * (segments - radius) / segments))
+
+    return min(range(radius + 2, radius + 6), key=cost)
+
+
 def fingerprint_links(prints: DataFrame, radius: int = 4, segments: int = 6) -> DataFrame:
     """(a, b): links between distinct fingerprints that differ in at most ``radius`` bits.
 
@@ -110,38 +121,41 @@ def fingerprint_links(prints: DataFrame, radius: int = 4, segments: int = 6) ->
     column = F.col("fingerprint")
     bucket = F.explode(F.array(*[F.xxhash64(F.lit(k), column.bitwiseAND(F.lit(mask))) for k, mask in enumerate(signed)]))
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, prints = np.empty(0, np.int64), np.empty(0, np.uint64)
-
-        def links(whole: int) -> pa.RecordBatch:
-            a, b = search_buckets(keys[:whole], prints[:whole], radius)
-            return pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)), pa.array(b.view(np.int64))], names=["a", "b"])
+    def links(keys: np.ndarray, prints: np.ndarray) -> pa.RecordBatch:
+        a, b = search_buckets(keys, prints, radius)
+        return pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)), pa.array(b.view(np.int64))], names=["a", "b"])
 
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[np.ndarray, np.ndarray]] = []  # pieces of one bucket that may go on
         for batch in batches:
-            keys = np.concatenate([keys, batch.column("bucket").to_numpy()])
-            prints = np.concatenate([prints, batch.column("fingerprint").to_numpy().view(np.uint64)])
-            if len(keys) and (whole := int(np.searchsorted(keys, keys[-1]))):  # the last bucket may go on
-                yield links(whole)
-                keys, prints = keys[whole:], prints[whole:]
-        if len(keys):
-            yield links(len(keys))
+            if not batch.num_rows:
+                continue
+            held.append((batch.column("bucket").to_numpy(), batch.column("fingerprint").to_numpy().view(np.uint64)))
+            if held[0][0][0] != held[-1][0][-1]:
+                keys, prints = map(np.concatenate, zip(*held))
+                whole = int(np.searchsorted(keys, keys[-1]))
+                yield links(keys[:whole], prints[:whole])
+                held = [(keys[whole:], prints[whole:])]
+        if held:
+            yield links(*map(np.concatenate, zip(*held)))
 
     return (prints.select("fingerprint").distinct().select(bucket.alias("bucket"), "fingerprint")
             .repartition("bucket").sortWithinPartitions("bucket", "fingerprint")
             .mapInArrow(search, "a long, b long").distinct())
 
 
-def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, radius: int = 4, segments: int = 6) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, radius: int = 4, segments: int | None = None) -> DataFrame:
     """(doc_id, fingerprint, component_id) for every row; component_id is the least doc_id of its group.
 
     Fingerprints link at ``radius`` or fewer differing bits, and links carry
     over. NULL and empty texts have fingerprint 0 and are linked like any other.
     Repeated rows keep their ids and share a group. A NULL doc_id counts as the
     greatest: it names a group only if all its ids are NULL. Other columns are
-    not read; an empty table gives no rows.
+    not read; an empty table gives no rows. ``segments`` follows from the number
+    of rows unless given; it changes the work, not the groups.
     """
     prints = cut_lineage(fingerprints(docs, shingle_words))
-    linked = components(fingerprint_links(prints, radius, segments))
+    linked = components(fingerprint_links(prints, radius, segments or segments_for(prints.count(), radius)))
     least = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least"))
     named = least.join(linked, least.fingerprint == linked.node, "left").select(
         "fingerprint", "least", F.coalesce("component", "fingerprint").alias("component"))
