@@ -32,6 +32,8 @@ EMPTY = b"\x03\x00"
 INFLATE_STEP = 1 << 20
 #: Rewritten members are handed on to the writer once they have so many bytes.
 BYTES_TOGETHER = 1 << 20
+#: Pages in one archive at most. An archive is read back whole, so it must stay below 2 GiB.
+PAGES_PER_ARCHIVE = 50_000
 
 
 def base32_sha1(content: Column) -> Column:
@@ -180,7 +182,7 @@ def read_archives(spark: SparkSession, path: str, id_type: str = "long") -> Data
     return found.withColumns({name: F.col(name).cast(id_type) for name in ("page_id", "refers_to")})
 
 
-def archive_pages(pages: DataFrame, path: str, least_bytes: int = 0) -> DataFrame:
+def archive_pages(pages: DataFrame, path: str, least_bytes: int = 0, pages_per_archive: int = PAGES_PER_ARCHIVE) -> DataFrame:
     """Store pages under ``path``, a new folder, and return the index read back from the archives.
 
     ``path`` then holds ``streams`` (one gzip stream per archive), ``records``
@@ -189,10 +191,12 @@ def archive_pages(pages: DataFrame, path: str, least_bytes: int = 0) -> DataFram
     html is an empty payload. Rows that share a page_id and a payload have the
     same type; a NULL page_id only names a response where no other page has its
     payload. Other columns are not read; an empty table gives an empty index.
+    A task begins a new archive after ``pages_per_archive`` pages; ask for fewer
+    where pages are very long.
     """
     spark = pages.sparkSession
     records = page_records(pages.select("page_id", "url", "html"), least_bytes)
-    records.write.option("compression", "gzip").option("lineSep", LINE * 2).text(f"{path}/streams")
+    records.write.option("compression", "gzip").option("lineSep", LINE * 2).option("maxRecordsPerFile", pages_per_archive).text(f"{path}/streams")
     normalise_archives(spark, f"{path}/streams", f"{path}/records")
     index = read_archives(spark, f"{path}/records", type_of(pages, "page_id"))
     index.write.parquet(f"{path}/index")
