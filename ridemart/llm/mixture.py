@@ -118,7 +118,7 @@ def mixture(docs: DataFrame) -> DataFrame:
     stretches = stretches.withColumn("first", begin - F.col("start")).withColumn(
         "words", F.least("end", (F.col("block") + 1) * F.col("block_words")) - begin)
     draws = mixed_blocks(targets).groupBy("key", "block").agg(F.sort_array(F.collect_list("shard")).alias("shards")).hint("merge")  # as long as the mix
-    shards = F.coalesce("shards", F.array().cast("array<long>"))
+    shards = F.coalesce(F.when(F.col("words") > 0, F.col("shards")), F.array().cast("array<long>"))
     piece = F.struct("first", "words", F.size(shards).alias("draws"), shards.alias("shards"))
     taken = (stretches.join(draws, ["key", "block"], "left").groupBy("key", "part", "row", "doc_id", "source", "size")
              .agg(F.sum(F.col("words") * F.size(shards)).alias("taken"), F.sort_array(F.collect_list(piece)).alias("pieces")))
