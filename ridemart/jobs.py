@@ -350,6 +350,11 @@ def orphan_trip_references(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- archives and streams
 
+def _feed_files(feeds_dir: str, feed: str) -> str:
+    """The path to stream a feed from, which may be one file or a folder of files; as a pattern, since a stream's plain path must be a folder."""
+    return f"{feeds_dir.rstrip('/')}/{feed}.parque[t]"
+
+
 def _archives(spark: SparkSession, feeds_dir: str) -> DataFrame:
     configure(spark)
     return spark.read.parquet(f"{feeds_dir.rstrip('/')}/feed_archives.parquet")
@@ -369,15 +374,14 @@ def trip_feed_stream_ingest(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Type the trips feed as a stream into a silver table and return the table."""
     configure(spark)
     root = new_run_folder(spark, "trip-stream")
-    return stream_trips.ingest_available_trips(spark, feeds_dir, f"{root}/silver/trips", f"{root}/_checkpoint",
-                                               file_glob="trips.parquet")
+    return stream_trips.ingest_available_trips(spark, _feed_files(feeds_dir, "trips"), f"{root}/silver/trips", f"{root}/_checkpoint")
 
 
 def live_daily_activity(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Rides, active riders and minutes of each day, counted while the trips feed streams in; returns the stored report."""
     configure(spark)
     root = new_run_folder(spark, "activity")
-    trips = stream_trips.trip_feed_stream(spark, feeds_dir, file_glob="trips.parquet")
+    trips = stream_trips.trip_feed_stream(spark, _feed_files(feeds_dir, "trips"))
     activity.start_counting(trips, root, f"{root}/_checkpoint").awaitTermination()
     return activity.daily_activity(spark, root)
 
@@ -386,7 +390,7 @@ def archive_stream_ingest(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Load uploaded archives as a stream into bronze, each once; returns row counts."""
     configure(spark)
     root = new_run_folder(spark, "archive-stream")
-    uploads = stream_archives.archive_upload_stream(spark, feeds_dir, file_glob="feed_archives.parquet")
+    uploads = stream_archives.archive_upload_stream(spark, _feed_files(feeds_dir, "feed_archives"))
     stream_archives.start_archive_loading(uploads, root, f"{root}/_checkpoint").awaitTermination()
     return stream_archives.bronze_feed_counts(spark, root)
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ridemart.model import BRONZE
+from ridemart.model import BRONZE, SILVER
 from ridemart.operators.conform import silver_trips
 from ridemart.sources.delimited import CSV_OPTIONS
 
@@ -46,4 +46,4 @@ def ingest_available_trips(spark: SparkSession, source_dir: str, silver_path: st
     """Type every trip file not yet ingested, wait until done, return the silver table."""
     query = start_trip_typing(trip_feed_stream(spark, source_dir, file_glob, fmt), silver_path, checkpoint_path)
     query.awaitTermination()
-    return spark.read.parquet(silver_path)
+    return spark.read.schema(SILVER["trips"]).parquet(silver_path)

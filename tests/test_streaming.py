@@ -6,8 +6,10 @@ import os
 import zipfile
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
+from ridemart import jobs
 from ridemart.model import BRONZE
 from ridemart.operators.conform import silver_trips
 from ridemart.streaming import archives as stream_archives
@@ -105,3 +107,21 @@ def test_daily_activity_ignores_copies_stops_and_order(spark, scratch, monkeypat
     activity.count_batch(spark.createDataFrame([late], BRONZE["trips"]), 0, root)  # a batch from before changes nothing
     day = datetime.date
     assert {tuple(row) for row in activity.daily_activity(spark, root).collect()} == {(day(2021, 7, 1), 3, 1, 0), (day(2021, 8, 2), 1, 0, 60)}
+
+
+def test_feeds_stream_from_a_file_and_from_a_folder_of_files(spark, scratch):
+    """Made-up trips and one made-up upload, each stored as several files in a folder and as a single file."""
+    trips = spark.createDataFrame(TRIPS, BRONZE["trips"])
+    uploads = spark.createDataFrame([("t1.zip", "trips.csv", None, _zip("trips.csv", "A,classic,x,y,S1,S2,1\n"))], stream_archives.ARCHIVE_SCHEMA)
+    folder, single = f"{scratch}/folder", f"{scratch}/single"
+    os.makedirs(single)
+    for name, df in (("trips", trips), ("feed_archives", uploads)):
+        df.repartition(3).write.parquet(f"{folder}/{name}.parquet")
+        pq.write_table(df.toArrow(), f"{single}/{name}.parquet")
+    for feeds in (folder, single):
+        assert Counter(map(tuple, jobs.trip_feed_stream_ingest(spark, feeds).collect())) == Counter(map(tuple, silver_trips(trips).collect()))
+        assert not jobs.live_daily_activity(spark, feeds).isEmpty()
+        assert [tuple(row) for row in jobs.archive_stream_ingest(spark, feeds).collect()] == [("trips", 1)]
+    os.makedirs(f"{scratch}/nothing")
+    none = stream_trips.ingest_available_trips(spark, f"{scratch}/nothing", f"{scratch}/silver", f"{scratch}/checkpoint")
+    assert none.schema == silver_trips(trips).schema and none.isEmpty()
