@@ -1,7 +1,7 @@
 """Which bikes to carry each night from stations that gained some to stations that lost some.
 
-Every date is a transport problem of its own, solved in one task. Its size is
-bounded by the number of stations, however many rides there were.
+Every date is a transport problem of its own, solved in one task. Its size and
+time are bounded by the number of stations, however many rides there were.
 """
 
 from __future__ import annotations
@@ -25,43 +25,81 @@ def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def cheapest_transport(cost: np.ndarray, supply: np.ndarray, room: np.ndarray) -> np.ndarray:
     """Units carried from each row to each column at the least total cost; ``room`` must hold all of ``supply``.
 
-    Rows are served one after another. Each takes the shortest path to a column
-    with room, on which rows served before may move to other columns. Row and
-    column prices keep all step lengths at zero or more.
+    A transport simplex: the pairs that carry something form a tree, and as long
+    as a pair outside of it is cheaper than the way through the tree, it takes the
+    place of one on that way. Units are moved at once, so time depends on the
+    number of rows and columns, not on the number of units.
     """
-    carried, room = np.zeros(cost.shape, np.int64), room.copy()
-    row_price, column_price = np.zeros(len(supply)), np.zeros(len(room))
-    for row, left in enumerate(supply):
-        while left:
-            length, source = np.full(len(room), np.inf), np.zeros(len(room), np.int64)
-            closed = np.zeros(len(room), bool)
-            reached, came_by, waiting = {row: 0.0}, {}, [row]
-            while True:
-                for at in waiting:
-                    through = reached[at] + cost[at] - row_price[at] - column_price
-                    shorter = ~closed & (through < length)
-                    length[shorter], source[shorter] = through[shorter], at
-                end = int(np.where(closed, np.inf, length).argmin())
-                closed[end] = True
-                if room[end]:
-                    break
-                waiting = [at for at in np.flatnonzero(carried[:, end]).tolist() if at not in reached]
-                reached |= dict.fromkeys(waiting, length[end])
-                came_by |= dict.fromkeys(waiting, end)
-            for at, far in reached.items():
-                row_price[at] += length[end] - far
-            column_price[closed] -= length[end] - length[closed]
-            path, column = [], end
-            while (at := int(source[column])) != row:
-                path.append((at, column, came_by[at]))
-                column = came_by[at]
-            units = min(left, room[end], *[carried[at, old] for at, _, old in path])
-            for at, new, old in path:
-                carried[at, new] += units
-                carried[at, old] -= units
-            carried[row, column] += units
-            room[end] -= units
-            left -= units
+    carried, columns = np.zeros(cost.shape, np.int64), np.flatnonzero(room)
+    if not supply.any():
+        return carried
+    cost = np.vstack([cost[:, columns], np.zeros(len(columns))])  # the last row fills the room that stays free
+    # One part of a unit more in every row keeps all pairs of the tree above zero, so each exchange lowers the cost.
+    rows, parts = len(cost), 2 * len(cost) + 1
+    left, free = [*(supply * parts + 1).tolist(), int(room.sum() - supply.sum()) * parts + 1], (room[columns] * parts).tolist()
+    free[-1] += rows
+    links, flow = [set() for _ in range(rows + len(free))], {}
+
+    def link(row: int, column: int, units: int) -> None:
+        flow[row, column] = units
+        links[row].add(column)
+        links[column].add(row)
+
+    for pair in np.argsort(cost, axis=None, kind="stable").tolist():  # the first plan fills the cheapest pairs first
+        row, column = divmod(pair, len(free))
+        if units := min(left[row], free[column]):
+            left[row] -= units
+            free[column] -= units
+            link(row, rows + column, units)
+
+    above, depth, price = [-1] * len(links), [0] * len(links), np.zeros(len(links))
+
+    def hang(top: int) -> list[int]:
+        """Put all nodes below ``top`` in their places and return them with it."""
+        nodes = [top]
+        for node in nodes:
+            for other in links[node]:
+                if other != above[node]:
+                    above[other], depth[other] = node, depth[node] + 1
+                    nodes.append(other)
+        return nodes
+
+    for node in hang(0)[1:]:
+        up = above[node]
+        price[node] = price[up] + (cost[up, node - rows] if node >= rows else -cost[node, up - rows])
+    enough = -1e-9 * (1 + cost.max())
+    while True:
+        saved = cost + price[:rows, None] - price[rows:]
+        best = saved.argmin(axis=1)
+        saved = saved[np.arange(rows), best]
+        order = np.argsort(saved, kind="stable")[:np.count_nonzero(saved < enough)]
+        if not len(order):
+            break
+        for row, column in zip(order.tolist(), (best[order] + rows).tolist()):
+            change = cost[row, column - rows] + price[row] - price[column]
+            if change >= enough:  # an exchange before has changed the prices
+                continue
+            ends, less, more = [row, column], [], []
+            while ends[0] != ends[1]:  # both ends climb to where their ways meet
+                side = int(depth[ends[1]] > depth[ends[0]])
+                node, up = ends[side], above[ends[side]]
+                (less if (node < rows) == (side == 0) else more).append((min(node, up), max(node, up), side))
+                ends[side] = up
+            units, a, b, side = min((flow[a, b], a, b, side) for a, b, side in less)
+            for a_less, b_less, _ in less:
+                flow[a_less, b_less] -= units
+            for a_more, b_more, _ in more:
+                flow[a_more, b_more] += units
+            del flow[a, b]
+            links[a].remove(b)
+            links[b].remove(a)
+            link(row, column, units)
+            top, up = (column, row) if side else (row, column)
+            above[top], depth[top] = up, depth[up] + 1
+            price[hang(top)] += change if side else -change
+    for (row, column), units in flow.items():
+        if row < len(carried):
+            carried[row, columns[column - rows]] = round(units / parts)
     return carried
 
 
@@ -89,4 +127,5 @@ def station_rebalancing_plan(changes: DataFrame, stations: DataFrame) -> DataFra
         "station_id").agg(F.mean("longitude").alias("longitude"), F.mean("latitude").alias("latitude"))
     moved = changes.where("net_change <> 0").select("date", "station_id", "net_change").join(places, "station_id")
     plan = moved.groupBy("date").applyInPandas(plan_night, "date date, from_station_id string, to_station_id string, bikes long, km double")
-    return sort_by(plan, "date", "from_station_id", "to_station_id")
+    # Sorting looks at its input twice; dealing the rows out first keeps it from planning every night twice.
+    return sort_by(plan.repartition("date"), "date", "from_station_id", "to_station_id")

@@ -8,6 +8,7 @@ from itertools import permutations
 import numpy as np
 import pytest
 
+from ridemart.plans import rebalancing
 from ridemart.plans.operations import station_bike_need
 from ridemart.plans.rebalancing import cheapest_transport, station_rebalancing_plan
 from ridemart.plans.star import read_feeds, type_feeds
@@ -40,6 +41,23 @@ def test_made_up_night(spark):
     assert found == [(day, "S1", "S3", 1, pytest.approx(2 * degree)), (day, "S2", "S3", 2, pytest.approx(degree))]
 
 
+def test_every_night_is_planned_once(spark, monkeypatch):
+    """Made-up nights of two stations each; planning is the costly part, so the sorted result may not repeat it."""
+    planned, plan = spark.sparkContext.accumulator(0), rebalancing.plan_night
+
+    def counted(changes):
+        planned.add(1)
+        return plan(changes)
+
+    monkeypatch.setattr(rebalancing, "plan_night", counted)
+    days = [datetime.date(2021, 3, day) for day in range(1, 21)]
+    changes = spark.createDataFrame([(station, day, change) for day in days for station, change in (("S1", 3), ("S2", -2))],
+                                    "station_id string, date date, net_change long")
+    stations = spark.createDataFrame([("S1", 0.0, 1.0), ("S2", 0.0, 2.0)], "station_id string, longitude float, latitude float")
+    assert [(row.date, row.bikes) for row in station_rebalancing_plan(changes, stations).collect()] == [(day, 2) for day in days]
+    assert planned.value == len(days)
+
+
 def test_feed_moves_all_it_can(spark):
     silver = type_feeds(read_feeds(spark, feeds_dir("odd")))
     need = station_bike_need(silver.trips)
