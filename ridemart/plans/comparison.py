@@ -32,12 +32,15 @@ def total(amount: Column) -> Column:
 def changed_rows(old: DataFrame, new: DataFrame) -> DataFrame:
     """One row ``(old_rows, new_rows, removed_rows, added_rows)`` for two versions of a table.
 
-    Rows are equal if all columns are, NULL to NULL. Repeats are reduced to
-    counts before rows are shuffled, and each row counts as often as it stands
-    in one version more than in the other.
+    Rows are equal if all columns are, NULL to NULL. Each row counts as often as
+    it stands in one version more than in the other. Rows are shuffled as
+    digests of 128 bits, which a billion different rows share with a chance
+    below one in 10^20.
     """
-    both = old.withColumn("__change", F.lit(-1)).unionByName(new.withColumn("__change", F.lit(1)))
-    counted = both.groupBy(*old.columns).agg(F.count_if(F.col("__change") < 0).alias("__old"), F.count_if(F.col("__change") > 0).alias("__new"))
+    parts = [part for name in old.columns for part in (F.col(name), F.col(name).isNull())]  # a NULL alone leaves a hash as it is
+    digest = [F.xxhash64(*parts).alias("__first"), F.xxhash64(F.lit(1), *parts).alias("__second")]
+    both = old.select(*digest, F.lit(-1).alias("__change")).union(new.select(*digest, F.lit(1).alias("__change")))
+    counted = both.groupBy("__first", "__second").agg(F.count_if(F.col("__change") < 0).alias("__old"), F.count_if(F.col("__change") > 0).alias("__new"))
     more = F.col("__new") - F.col("__old")
     return counted.agg(total(F.col("__old")).alias("old_rows"), total(F.col("__new")).alias("new_rows"),
                        total(F.greatest(-more, F.lit(0))).alias("removed_rows"), total(F.greatest(more, F.lit(0))).alias("added_rows"))

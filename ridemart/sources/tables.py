@@ -98,7 +98,8 @@ class Change:
         if problem:
             raise SchemaMismatch(f"{layer}.{name}: {problem}")
         path = f"{table_path(self.root, layer, name)}/{self.part}"
-        df.write.format(self.fmt).partitionBy(*partition_by).save(path)
+        packed = {"compression": "zstd"} if self.fmt == "parquet" else {}  # a third smaller than the default where ids are random text
+        df.write.format(self.fmt).options(**packed).partitionBy(*partition_by).save(path)
         self.parts[layer, name] = [*keep, self.part]
         self.written.add((layer, name))
         return self.spark.read.format(self.fmt).load(path)

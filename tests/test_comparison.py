@@ -28,6 +28,16 @@ def test_one_changed_cent_and_one_repeated_row_are_found(spark, scratch):
     assert changes(spark, new, old) == {table: (after, before, added, removed) for table, (before, after, removed, added) in found.items()}
 
 
+def test_rows_are_compared_without_moving_their_texts(spark, capsys):
+    rows = [("a", None, 1), (None, "a", 1), ("", None, 1), (None, None, 1), (None, None, 1), ("a", "", None)]
+    old, new = (spark.createDataFrame(part, "left string, right string, number int") for part in (rows[:4], rows[1:]))
+    compared = comparison.changed_rows(old, new)
+    assert tuple(compared.first()) == (4, 5, 1, 2)
+    compared.explain()
+    shuffles = [line for line in capsys.readouterr().out.splitlines() if "hashpartitioning" in line]
+    assert shuffles and not any(name in line for line in shuffles for name in ("left#", "right#", "number#"))
+
+
 def test_key_audit_equals_plain_counting(spark, scratch):
     refresh.gold_refresh(refresh.Feeds(**{name: refresh.conform.SILVER_TYPERS[name](df) for name, df in raw_feeds(spark).items()}), scratch)
     riders = [tuple(row) for row in table_scan(spark, scratch, "gold", "dim_riders").collect()]
