@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ridemart.plans import reports
@@ -21,13 +23,21 @@ def store_reports(spark: SparkSession, root: str, fmt: str = "parquet") -> DataF
     """Answer every report from the gold tables under ``root`` and store it as ``reports/<name>``.
 
     Returns ``(report, rider_id, label, value, minutes)``: the stored rows of all
-    reports, group values as text. A rerun replaces the stored reports.
+    reports, group values as text. A rerun replaces the stored reports. Reports
+    are written by concurrent jobs, the largest first, so small ones do not leave
+    the cluster idle.
     """
     star = SummedStar(load_star(spark, root, fmt))
+    names = [*BY_LABEL, *BY_MEMBER]
+
+    def store(name: str) -> None:
+        getattr(reports, name)(star).write.mode("overwrite").format(fmt).save(table_path(root, "reports", name))
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        list(pool.map(store, reversed(names)))
     gathered = None
-    for name in [*BY_LABEL, *BY_MEMBER]:
+    for name in names:
         path = table_path(root, "reports", name)
-        getattr(reports, name)(star).write.mode("overwrite").format(fmt).save(path)
         stored = spark.read.format(fmt).load(path)
         member = name in BY_MEMBER
         label, value = stored.columns[member:member + 2]

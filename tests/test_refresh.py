@@ -1,9 +1,11 @@
 """Refreshes write every layer with the declared schemas, and a rerun changes nothing."""
 
+import threading
 from collections import Counter
 
 from ridemart.model import FEEDS, GOLD_TABLES, SCHEMAS
-from ridemart.plans import refresh
+from ridemart.plans import answers, refresh
+from ridemart.plans.star import type_feeds
 from ridemart.sources.tables import schema_text, table_scan
 
 from .fixture import raw_feeds
@@ -83,3 +85,19 @@ def test_archives_to_reports_twice(spark, scratch):
     assert {r.report for r in answers} == {*BY_LABEL, "member_spend_by_ride_month", "member_spend_by_minutes"}
     by_year = spark.read.parquet(f"{scratch}/reports/spend_by_year").collect()
     assert {(r.label, r.value) for r in answers if r.report == "spend_by_year"} == {tuple(r) for r in by_year}
+
+
+def test_stored_reports_are_written_at_the_same_time(spark, scratch, monkeypatch):
+    """Two reports each wait for the other to begin."""
+    both = threading.Barrier(2, timeout=60)
+
+    def meeting(report):
+        def begin(star):
+            both.wait()
+            return report(star)
+        return begin
+
+    refresh.gold_refresh(type_feeds(raw_feeds(spark)), scratch)
+    for name in answers.BY_MEMBER:
+        monkeypatch.setattr(answers.reports, name, meeting(getattr(answers.reports, name)))
+    assert {row.report for row in answers.store_reports(spark, scratch).select("report").distinct().collect()} == {*answers.BY_LABEL, *answers.BY_MEMBER}
