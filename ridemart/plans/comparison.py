Key audit: read and group each fact once

Symptom: warehouse_key_audit scanned both fact tables twice and shuffled every trip id again for a look-up that only references need.
Evidence: The look-up's key side was filtered out of the counts of all tables, so the plan held a second scan and grouping of each fact. At 301,200 trips, building the warehouse included: 2,150,100 rows read, 27 MB shuffled, 24 exchanges.
Fix: Known keys come from the dimension tables alone, and own keys are summed before references are looked up.
Effect: at 1 GB of input CPU 1566 -> 1209 s, shuffle 2.67 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 2.47 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 805 -> 889 MB; at 6 GB of input CPU 6954 -> 4956 s, shuffle 27.58 -> 16.26 GB, spill 0.00 -> 0.00 GB, read 18.34 -> 14.87 GB, longest task 29 -> 31 s, peak JVM execution memory of a task 906 -> 990 MB; with hot keys, at 1 GB of input CPU 1641 -> 1119 s, shuffle 2.66 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 3.00 -> 2.45 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 805 -> 889 MB.

@@ -58,9 +58,10 @@ def compare_warehouses(spark: SparkSession, old_root: str, new_root: str, fmt: s
 def audit_keys(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
     """``(table_name, column_name, null_rows, repeated_rows, unmatched_rows)`` for every key and reference of the stored star.
 
-    Each table is read once and reduced to its distinct values with their
-    counts, so very frequent riders or stations are one row each when they are
-    looked up.
+    Each table is reduced to its distinct values with their counts, so very
+    frequent riders or stations are one row each when they are looked up. Own
+    keys, nearly as many as rows, are summed before that, and only dimensions
+    are read again for the values that references may have.
     """
     tables = scan_tables(spark, root, "gold", OWN_KEYS, fmt)
     columns = {name: [key, *(column for table, column in REFERENCES if table == name)] for name, key in OWN_KEYS.items()}
@@ -71,14 +72,19 @@ def audit_keys(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFram
                        .groupBy("table_name", "column_name", "value").agg(F.count("*").alias("rows")))
     expected = spark.createDataFrame([(table, column, REFERENCES.get((table, column))) for table, own in columns.items() for column in own],
                                      "table_name string, column_name string, dimension string")
-    values = reduce(DataFrame.unionByName, counted).join(F.broadcast(expected), ["table_name", "column_name"])
-    keys = values.where("dimension IS NULL AND value IS NOT NULL").select(F.col("table_name").alias("dimension"), F.col("value").alias("known"))
-    looked_up = values.join(keys, (values["dimension"] == keys["dimension"]) & (F.col("value") == F.col("known")), "left").drop(keys["dimension"])
     is_key = F.col("dimension").isNull()
-    sums = looked_up.groupBy("table_name", "column_name").agg(
+    reference = F.when(~is_key, F.col("value")).alias("reference")
+    values = reduce(DataFrame.unionByName, counted).join(F.broadcast(expected), ["table_name", "column_name"])
+    summed = values.groupBy("table_name", "column_name", "dimension", reference).agg(
         total(F.when(F.col("value").isNull(), F.col("rows"))).alias("null_rows"),
-        total(F.when(F.col("value").isNotNull() & (F.col("rows") > 1), F.col("rows"))).alias("repeated"),
-        total(F.when(F.col("value").isNotNull() & F.col("known").isNull(), F.col("rows"))).alias("unmatched"))
+        total(F.when(F.col("value").isNotNull(), F.col("rows"))).alias("filled_rows"),
+        total(F.when(F.col("value").isNotNull() & (F.col("rows") > 1), F.col("rows"))).alias("repeated"))
+    keys = reduce(DataFrame.unionByName, [tables[name].select(F.lit(name).alias("dimension"), F.col(OWN_KEYS[name]).cast("string").alias("reference")).distinct()
+                                          for name in dict.fromkeys(REFERENCES.values())])
+    looked_up = summed.join(keys.withColumn("known", F.lit(True)), ["dimension", "reference"], "left")
+    sums = looked_up.groupBy("table_name", "column_name").agg(
+        total(F.col("null_rows")).alias("null_rows"), total(F.col("repeated")).alias("repeated"),
+        total(F.when(F.col("known").isNull(), F.col("filled_rows"))).alias("unmatched"))
 
     def filled(name: str) -> Column:
         return F.coalesce(name, F.lit(0).cast("long"))

@@ -60,3 +60,16 @@ def test_key_audit_equals_plain_counting(spark, scratch):
     assert got.columns == ["table_name", "column_name", "null_rows", "repeated_rows", "unmatched_rows"]
     # rider_id is both the key of a dimension and a reference of two facts
     assert got.count() == len(want) == 17 and {tuple(row) for row in got.collect()} == want
+
+
+def test_key_audit_reads_each_fact_once(spark, scratch, capsys):
+    refresh.gold_refresh(refresh.Feeds(**{name: refresh.conform.SILVER_TYPERS[name](df) for name, df in raw_feeds(spark).items()}), scratch)
+    comparison.audit_keys(spark, scratch).explain()
+    scans = [line for line in capsys.readouterr().out.splitlines() if "FileScan" in line]
+    assert sum("trip_id#" in line for line in scans) == sum("payment_id#" in line for line in scans) == 1
+
+
+def test_key_audit_of_empty_tables_counts_nothing(spark, scratch):
+    refresh.warehouse_reset(spark, scratch)
+    rows = comparison.audit_keys(spark, scratch).collect()
+    assert len(rows) == 17 and all(row.null_rows == 0 and {row.repeated_rows, row.unmatched_rows} == {0, None} for row in rows)
