@@ -89,6 +89,16 @@ def with_moved_ids(fact: DataFrame, moved: dict[str, DataFrame], rows: dict[str,
     return fact.select(*names)
 
 
+def rides_of(riders: DataFrame, trips: DataFrame) -> DataFrame:
+    """The trips of some riders, given by their ids.
+
+    New riders mostly have higher ids than those before them. With the range of
+    their ids, parts of stored trips that hold other riders only are not read.
+    """
+    lowest, highest = riders.agg(F.min("rider_id"), F.max("rider_id")).first()
+    return trips.where(F.col("rider_id").between(lowest, highest)).join(riders, "rider_id", "left_semi")
+
+
 def update_star(fresh: Feeds, change: Change) -> None:
     """Bring the gold tables up to date with rows that are new in silver."""
     before = {name: change.scan("gold", name) for name in GOLD_TABLES if change.parts["gold", name]}
@@ -113,7 +123,7 @@ def update_star(fresh: Feeds, change: Change) -> None:
     arrived = fresh.riders.where("rider_id IS NOT NULL").select("rider_id").distinct()
     again = [part for part in change.parts["silver", "trips"] if part != change.part]
     path = f"{change.root}/silver/trips"
-    earlier = change.spark.read.format(change.fmt).load([f"{path}/{part}" for part in again]).join(arrived, "rider_id", "left_semi")
+    earlier = rides_of(arrived, change.spark.read.format(change.fmt).load([f"{path}/{part}" for part in again]))
     touched = not earlier.isEmpty()
     trips = fresh.trips.unionByName(earlier) if touched else fresh.trips
     built = facts(Feeds(trips, fresh.payments, riders, fresh.stations), dims, rows)

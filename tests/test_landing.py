@@ -103,3 +103,19 @@ def test_later_rows_alone_are_only_added(spark, scratch):
     assert landing.refresh_from_landing(spark, folder, root) == 1
     assert landing.Change(spark, root, []).states["gold", "fact_trips"].parts[:-1] == before
     assert table_scan(spark, root, "gold", "fact_trips").count() == len(TRIPS) + 1
+
+
+def test_rides_of_new_riders_are_sought_among_their_ids_only(spark, scratch, capsys):
+    rows = [("A", 1), ("B", 5), ("C", None), ("D", 5), ("E", 9), ("F", 7)]
+    spark.createDataFrame(rows, "trip_id string, rider_id int").write.parquet(f"{scratch}/trips")
+    trips = spark.read.parquet(f"{scratch}/trips")
+
+    def found(*ids):
+        riders = spark.createDataFrame([(number,) for number in ids], "rider_id int")
+        return landing.rides_of(riders, trips)
+
+    assert sorted(row.trip_id for row in found(5, 9, 5, None).collect()) == ["B", "D", "E"]
+    assert found().isEmpty() and found(None).isEmpty() and found(12, 10).isEmpty()
+    found(12, 10).explain()
+    scan = next(line for line in capsys.readouterr().out.splitlines() if "FileScan" in line)
+    assert "GreaterThanOrEqual(rider_id,10)" in scan and "LessThanOrEqual(rider_id,12)" in scan
